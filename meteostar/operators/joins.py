@@ -1,0 +1,19 @@
+"""Join helpers with a checked broadcast side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may have to be broadcast to every task; larger sides are shuffled instead.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when the frame has at most max_rows rows, else leave it to a shuffle join.
+
+    The count is one cheap job on a stored table (Parquet answers it from footers). Sides whose size
+    is not known up front are left unhinted; adaptive execution still broadcasts them at run time
+    when their measured size is under spark.sql.adaptive.autoBroadcastJoinThreshold.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
