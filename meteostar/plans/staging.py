@@ -66,13 +66,17 @@ OBSERVATION_TIES = [c for c in S.RAW_OBSERVATION_TEXT if c != "last_updated"] +
 OBSERVATION_HASH = ["temp_c", "humidity", "precip_mm", "uv", "wind_kph", "pressure_mb", "vis_km", "is_day"]
 
 
-def latest_observations(snap: DataFrame) -> DataFrame:
-    """The winning raw observation per (station, update time): latest batch, then smallest texts."""
-    obs = raw.raw_observation(snap, with_condition=True)
-    return latest_per_key(obs, ["location_name", "last_updated"], [batch_desc(), *text_asc(OBSERVATION_TIES)])
+def latest_observations(snap: DataFrame, per: list[str] = ()) -> DataFrame:
+    """The winning raw observation per (station, update time): latest batch, then smallest texts.
+
+    `per` adds grouping columns (such as the file) so that each group is staged on its own.
+    """
+    obs = raw.raw_observation(snap, with_condition=True, keep=list(per))
+    keys = [*per, "location_name", "last_updated"]
+    return latest_per_key(obs, keys, [batch_desc(), *text_asc(OBSERVATION_TIES)])
 
 
-def type_observations(win: DataFrame) -> DataFrame:
+def type_observations(win: DataFrame, per: list[str] = ()) -> DataFrame:
     """Type winning raw observations; a humidity or cloud that is not a smallint rejects the key."""
     humidity, humidity_ok = strict_small_int("humidity")
     cloud, cloud_ok = strict_small_int("cloud")
@@ -88,14 +92,14 @@ def type_observations(win: DataFrame) -> DataFrame:
         int_flag_to_boolean("is_day").alias("is_day"), humidity.alias("humidity_pct"),
         cloud.alias("cloud_pct"), guarded_int("wind_degree").alias("wind_deg"), "wind_dir", *measures,
         PENDING, concat_md5(*OBSERVATION_HASH).alias("hash_key"), "source_system", "batch_id",
-        reason.alias("reject_reason"), "last_updated",
+        reason.alias("reject_reason"), "last_updated", *per,
     )
-    return typed.select(*S.STG_OBSERVATION_COLUMNS, "reject_reason", "last_updated")
+    return typed.select(*S.STG_OBSERVATION_COLUMNS, "reject_reason", "last_updated", *per)
 
 
-def stg_observation_all(snap: DataFrame) -> DataFrame:
+def stg_observation_all(snap: DataFrame, per: list[str] = ()) -> DataFrame:
     """Staged observations with reject_reason (NULL for accepted keys) and the raw update text."""
-    return type_observations(latest_observations(snap))
+    return type_observations(latest_observations(snap, per), per)
 
 
 def stg_observation(snap: DataFrame) -> DataFrame:
