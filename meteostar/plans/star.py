@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meteostar import schemas as S
 from meteostar.functions import date_key
+from meteostar.operators.dedup import batch_desc, latest_per_key, text_asc
 from meteostar.operators.joins import broadcast_if_small
 from meteostar.operators.keys import assign_surrogate_keys
 from meteostar.operators.merge import replace_days, upsert
@@ -115,24 +116,44 @@ WEATHER_UPDATE = ["condition_sk", *S.WEATHER_COLUMNS, "batch_id", "loaded_at"]
 AIR_UPDATE = [*S.POLLUTANTS, *S.AQ_INDEXES, "batch_id", "loaded_at"]
 
 
-def _touched_upsert(target: DataFrame, source: DataFrame, day_of, keys, watch, update,
-                    source_flag: str | None = None) -> DataFrame:
-    """Upsert only the target days the source touches; other days pass through unshuffled.
+def merge_touched_days(target: DataFrame, source: DataFrame, day_of, keys, watch, update,
+                       source_flag: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(merged rows of the touched days, untouched target rows, touched days).
 
     A key contains its observation time, so rows of different days never match; splitting the target
-    by the source's (calendar-bounded, broadcast) set of days keeps the full outer join to those days.
+    by the source's (calendar-bounded, broadcast) set of days keeps the full outer join to those days
+    and lets a day-partitioned store rewrite only them.
     """
     days = F.broadcast(source.select(day_of(source).alias("_day")).distinct())
     marked = target.withColumn("_day", day_of(target))
     touched = marked.join(days, "_day", "left_semi").drop("_day")
     untouched = marked.join(days, "_day", "left_anti").drop("_day")
     merged = upsert(touched, source, keys=keys, watch=watch, update=update, source_flag=source_flag)
+    return merged, untouched, days
+
+
+def _touched_upsert(target: DataFrame, source: DataFrame, day_of, keys, watch, update,
+                    source_flag: str | None = None) -> DataFrame:
+    """Upsert only the target days the source touches; other days pass through unshuffled."""
+    merged, untouched, _ = merge_touched_days(target, source, day_of, keys, watch, update, source_flag)
     untouched = untouched.withColumn("action", F.lit("unchanged"))
     if source_flag:
         untouched = untouched.withColumn(source_flag, F.lit(False))
     return untouched.unionByName(merged)
 
 
+WEATHER_MERGE = dict(day_of=lambda df: F.to_date(df["observation_time"]), keys=["location_sk", "observation_time"],
+                     watch=["temp_c", "condition_sk", "pressure_mb", "wind_kph"], update=WEATHER_UPDATE)
+AIR_MERGE = dict(day_of=lambda df: F.to_date(df["observation_time"]), keys=["location_sk", "observation_time"],
+                 watch=["pm2_5", "co"], update=AIR_UPDATE)
+
+
+def latest_batch_per_key(source: DataFrame, keys: list[str]) -> DataFrame:
+    """Resolve repeated fact keys from several batches: the greatest batch_id wins, then smallest values."""
+    others = [c for c in source.columns if c not in keys and c != "batch_id"]
+    return latest_per_key(source, keys, [batch_desc(), *text_asc(others)])
+
+
 def fact_weather_upsert(target: DataFrame, source: DataFrame, source_flag: str | None = None) -> DataFrame:
     """Upsert weather facts on (location_sk, observation_time), updating when a watched measure differs."""
     return _touched_upsert(
