@@ -25,7 +25,8 @@ from meteostar.functions import (
 from meteostar.operators.dedup import batch_desc, latest_per_key, text_asc
 from meteostar.plans import raw
 
-PENDING = F.lit(S.PENDING).alias("record_status")
+def _pending() -> Column:
+    return F.lit(S.PENDING).alias("record_status")
 
 
 def accepted(staged: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def stg_location(snap: DataFrame, zone: str) -> DataFrame:
     return win.select(
         F.col("name").alias("location_id"), F.col("name").alias("city"), "region", "country", "lat",
         "lon", "tz_id", epoch_to_wallclock(epoch, zone).alias("localtime"),
-        epoch.alias("localtime_epoch"), PENDING,
+        epoch.alias("localtime_epoch"), _pending(),
         concat_md5("name", "region", "country", "lat_text", "lon_text", "localtime").alias("hash_key"),
         "source_system", "batch_id",
     )
@@ -57,7 +58,7 @@ def stg_condition(snap: DataFrame) -> DataFrame:
     win = latest_per_key(cond, ["code"], [batch_desc(), *text_asc(["text", "icon"])])
     return win.select(
         F.col("code").alias("condition_id"), F.col("code").try_cast("int").alias("code"), "text",
-        "icon", PENDING, concat_md5("code", "text", "icon").alias("hash_key"), "source_system",
+        "icon", _pending(), concat_md5("code", "text", "icon").alias("hash_key"), "source_system",
         "batch_id",
     )
 
@@ -91,7 +92,7 @@ def type_observations(win: DataFrame, per: list[str] = ()) -> DataFrame:
         F.to_date(observed).alias("observation_date"), observed.alias("observation_time"),
         int_flag_to_boolean("is_day").alias("is_day"), humidity.alias("humidity_pct"),
         cloud.alias("cloud_pct"), guarded_int("wind_degree").alias("wind_deg"), "wind_dir", *measures,
-        PENDING, concat_md5(*OBSERVATION_HASH).alias("hash_key"), "source_system", "batch_id",
+        _pending(), concat_md5(*OBSERVATION_HASH).alias("hash_key"), "source_system", "batch_id",
         reason.alias("reject_reason"), "last_updated", *per,
     )
     return typed.select(*S.STG_OBSERVATION_COLUMNS, "reject_reason", "last_updated", *per)
@@ -155,7 +156,7 @@ def stg_air_quality_all(snap: DataFrame, zone: str) -> DataFrame:
     return by_batch.select(
         concat_md5("location_name", "batch_id").alias("aq_id"), F.col("location_name").alias("location_id"),
         epoch_or_sentinel("localtime_epoch", zone).alias("observation_time"),
-        *[typed[c].alias(c) for c in AIR_PICK], PENDING,
+        *[typed[c].alias(c) for c in AIR_PICK], _pending(),
         concat_md5("co", "no2", "pm2_5", "pm10", "us_epa_index").alias("hash_key"), "source_system",
         "batch_id", reason.alias("reject_reason"),
     )
