@@ -115,3 +115,29 @@ def layout_profile(lines: DataFrame) -> DataFrame:
         "file_name", "header_columns", "layout", "has_bom",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["data_lines", "short_lines", "long_lines", "bad_lines"]],
     )
+
+
+def bind_whole_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) for files held whole, one row each (file_name, value): no join is needed because
+    the header travels in the same row as its lines, so this works on streams too."""
+    split = files.select("file_name", F.split("value", "\n", -1).alias("_lines"))
+    head = split.select(
+        "file_name", "_lines",
+        F.transform(split_fields(strip_bom(F.regexp_replace(F.col("_lines")[0], "\r$", ""))), lambda h: F.trim(h)).alias("_header"),
+    )
+    lines = head.select(
+        "file_name", "_header", F.posexplode("_lines").alias("_pos", "text")
+    ).where(F.col("_pos") > 0).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "_header",
+        F.regexp_replace("text", "\r$", "").alias("text"),
+    ).where(F.col("text") != "")
+    ok = well_formed("text")
+    parsed = lines.select("file_name", "line_no", "_header", "text", ok.alias("_ok"),
+                          F.when(ok, split_fields("text")).alias("fields"))
+    values = []
+    for c in S.SNAPSHOT_COLUMNS:
+        pos = F.array_position("_header", F.lit(c)).cast("int")
+        values.append(F.when(pos > 0, F.try_element_at("fields", pos)).alias(c))
+    rows = parsed.where("_ok").select("file_name", "line_no", *values)
+    rejects = parsed.where(~F.col("_ok")).select("file_name", "line_no", "text", F.lit("unsplittable").alias("reason"))
+    return rows, rejects
