@@ -29,7 +29,9 @@ from meteostar.functions import (
 from meteostar.operators.dedup import batch_desc, latest_per_key, text_asc
 from meteostar.operators.keys import rank_dimension
 from meteostar.plans import raw, staging, star
+from meteostar.store import Store
 from meteostar.tables import read_table
+from meteostar.workspace import run_folder
 
 ZONE = "Asia/Ho_Chi_Minh"
 RUN_TS = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -184,11 +186,19 @@ def stg_condition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_observation(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stg_observation(snapshot(spark, root))
+    """Staged observations; keys rejected by typing are written with their reason to quarantine."""
+    staged = staging.stg_observation_all(snapshot(spark, root))
+    store = Store(spark, run_folder(spark, "stg_observation"))
+    store.write("quarantine_observation", staging.rejected(staged))
+    return staging.accepted(staged).drop("last_updated")
 
 
 def stg_air_quality(spark: SparkSession, root: str, zone: str = ZONE) -> DataFrame:
-    return staging.stg_air_quality(snapshot(spark, root), zone)
+    """Staged air quality; keys rejected by typing are written with their reason to quarantine."""
+    staged = staging.stg_air_quality_all(snapshot(spark, root), zone)
+    store = Store(spark, run_folder(spark, "stg_air_quality"))
+    store.write("quarantine_air_quality", staging.rejected(staged))
+    return staging.accepted(staged)
 
 
 def aq_location_join(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,9 @@ from meteostar.operators.joins import broadcast_if_small
 from meteostar.operators.keys import assign_surrogate_keys
 from meteostar.operators.merge import changed, insert_missing
 from meteostar.plans import staging, star
+from meteostar.store import Store
 from meteostar.tables import read_table
+from meteostar.workspace import run_folder
 
 PUBLISH_DAY = dt.date(2025, 11, 25)
 
@@ -118,17 +120,29 @@ def fact_aq_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
 
 
 def fact_replace_day(spark: SparkSession, root: str, run_date: dt.date = PUBLISH_DAY, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Replace one day of the weather facts with that day's upserted rows, in a day-partitioned copy.
+
+    Only the day's partition of the stored copy is rewritten; the returned rows are the stored table.
+    """
     target = read_table(spark, root, "fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS)
     merged = fact_weather_upsert(spark, root, run_ts).drop("action")
-    return star.fact_replace_day(target, merged.where(F.col("observation_date") == F.lit(run_date)), run_date)
+    day_rows = merged.where(F.col("observation_date") == F.lit(run_date))
+    store = Store(spark, run_folder(spark, "fact_replace_day"))
+    store.write("fact_weather_daily", target, partition_by="observation_date")
+    store.replace_days("fact_weather_daily", day_rows.checkpoint(), [run_date], "observation_date")
+    return store.read("fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS)
 
 
 def publish_late_days(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Replace every day the staged facts touch in a day-partitioned copy of the weather facts."""
     target = read_table(spark, root, "fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS)
     staged = fact_weather_upsert(spark, root, run_ts, source_flag="_from_source").where("_from_source")
-    staged = staged.drop("action", "_from_source")
-    days = staged.select("observation_date")
-    return star.replace_touched_days(target, staged, days).drop("loaded_at")
+    staged = staged.drop("action", "_from_source").checkpoint()
+    days = [r[0] for r in staged.select("observation_date").distinct().collect()]
+    store = Store(spark, run_folder(spark, "publish_late_days"))
+    store.write("fact_weather_daily", target, partition_by="observation_date")
+    store.replace_days("fact_weather_daily", staged, days, "observation_date")
+    return store.read("fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS).drop("loaded_at")
 
 
 def day_slice(spark: SparkSession, root: str, run_date: dt.date = PUBLISH_DAY) -> DataFrame:

@@ -56,14 +56,19 @@ class Deployment:
         return done.limit(1).count() > 0
 
     def open_run(self, stage: str, day: dt.date, start: dt.datetime) -> str:
+        """Register the day's process name if new, then log the next run id of that day as running."""
         config = self.ledger.read("process_config")
         name = f"{stage}_{day:%Y%m%d}"
-        requests = self.spark.createDataFrame([(name,)], "process_name string")
-        resolved = ledger.get_or_create(requests, config)
-        created = ledger.registry_entries(resolved, F.lit(STAGE_TYPES[stage]))
-        if created.limit(1).count():
-            self.ledger.append("process_config", created.select(*config.columns))
-        config_id = resolved.first()["config_process_id"]
+        found = config.where(F.col("process_name") == F.lit(name)).agg(
+            F.min("config_process_id").alias("id"), F.max(F.lit(1)).alias("hit")
+        ).first()
+        config_id = found["id"]
+        if config_id is None:
+            config_id = (config.agg(F.max("config_process_id")).first()[0] or 0) + 1
+            entry = self.spark.createDataFrame(
+                [(config_id, name, STAGE_TYPES[stage], "", "", "", True)], S.PROCESS_CONFIG_DDL
+            )
+            self.ledger.append("process_config", entry.select(*config.columns))
         log = self.ledger.read("process_log")
         todays = log.where((F.col("config_process_id") == config_id) & (F.to_date("start_time") == F.lit(day)))
         seq = todays.agg(F.max(ledger.run_sequence("execution_id"))).first()[0] or 0
@@ -162,28 +167,26 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
     Returns per-table counts.
     """
     st, spark = dep.staging, dep.spark
-    staged_obs = staging.stg_observation_all(snap)
-    staged_aq = staging.stg_air_quality_all(snap, zone)
+    snap = snap.persist()
+    staged_obs = staging.stg_observation_all(snap).persist()
+    staged_aq = staging.stg_air_quality_all(snap, zone).persist()
     st.write("stg_location", staging.stg_location(snap, zone))
     st.write("stg_weather_condition", staging.stg_condition(snap))
-    st.write("stg_weather_observation_all", staged_obs)
-    st.write("stg_air_quality_all", staged_aq)
-    obs = staging.accepted(st.read("stg_weather_observation_all")).drop("last_updated")
-    aq = staging.accepted(st.read("stg_air_quality_all"))
-    st.write("stg_weather_observation", obs)
-    st.write("stg_air_quality", aq)
-    st.write("quarantine_observation", staging.rejected(st.read("stg_weather_observation_all")))
-    st.write("quarantine_air_quality", staging.rejected(st.read("stg_air_quality_all")))
+    st.write("stg_weather_observation", staging.accepted(staged_obs).drop("last_updated"))
+    st.write("stg_air_quality", staging.accepted(staged_aq))
+    st.write("quarantine_observation", staging.rejected(staged_obs))
+    st.write("quarantine_air_quality", staging.rejected(staged_aq))
+    for frame in (staged_obs, staged_aq, snap):
+        frame.unpersist()
     obs, aq = st.read("stg_weather_observation"), st.read("stg_air_quality")
 
     dims = {}
     for name, upsert, staged_name in [("dim_location", star.dim_location_upsert, "stg_location"),
                                       ("dim_weather_condition", star.dim_condition_upsert, "stg_weather_condition")]:
-        merged = upsert(dep.table(st, name), st.read(staged_name), run_ts, source_flag="_from_source")
-        st.write(f"{name}__merge", merged)
-        merged = st.read(f"{name}__merge")
+        merged = upsert(dep.table(st, name), st.read(staged_name), run_ts, source_flag="_from_source").persist()
         st.write(name, merged.drop("action", "_from_source"))
-        dims[name] = _counts(merged, name)
+        dims[name] = spark.createDataFrame(_counts(merged, name).collect())
+        merged.unpersist()
 
     loc, cond, cal = dep.table(st, "dim_location"), dep.table(st, "dim_weather_condition"), st.read("dim_date")
     weather_keyed = star.weather_star_lookup(obs, loc, cond, cal)

@@ -13,9 +13,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The shared folder; DataFrame.checkpoint() is pointed at it too when the context has none."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/checkpoints")
     return root.rstrip("/")
 
 
