@@ -45,7 +45,7 @@ def assign_surrogate_keys(existing: DataFrame, names: DataFrame, key: str, sk: s
     Returns one row per distinct name of either side: (key, sk, is_new).
     """
     current = existing.select(key, sk)
-    new = names.select(key).distinct().join(current.select(key), key, "left_anti")
+    new = names.select(key).where(F.col(key).isNotNull()).distinct().join(current.select(key), key, "left_anti")
     top = existing.agg(F.max(sk).alias("_max"))
     ranked = rank_keys(new, key, base=top, out=sk)
     return current.withColumn("is_new", F.lit(False)).unionByName(
@@ -54,5 +54,5 @@ def assign_surrogate_keys(existing: DataFrame, names: DataFrame, key: str, sk: s
 
 
 def rank_dimension(names: DataFrame, key: str, sk: str) -> DataFrame:
-    """A key for every distinct name: its rank (from 1) in UTF-8 byte order."""
-    return rank_keys(names.select(key).distinct(), key, out=sk)
+    """A key for every distinct non-NULL name: its rank (from 1) in UTF-8 byte order."""
+    return rank_keys(names.select(key).where(F.col(key).isNotNull()).distinct(), key, out=sk)
