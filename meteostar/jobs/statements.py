@@ -249,3 +249,143 @@ SELECT stage, CAST(start_time AS DATE) AS run_date, count(*) AS runs,
        arg_min(status, (-epoch_us(start_time), status)) AS last_status
 FROM j WHERE stage IS NOT NULL GROUP BY 1, 2
 """
+
+ZONE_SQL = "'Asia/Ho_Chi_Minh'"
+
+STG_LOCATION_SQL = f"""
+WITH r AS (
+  SELECT {_clean('location_name')} AS name, {_clean('region')} AS region, {_clean('country')} AS country,
+         {_decimal_number(_clean('lat'))} AS lat, {_decimal_number(_clean('lon'))} AS lon, {_clean('tz_id')} AS tz_id,
+         {_clean('"localtime"')} AS lt, {_lenient(_clean('localtime_epoch'), 'BIGINT')} AS epoch,
+         {_clean('lat')} AS lat_text, {_clean('lon')} AS lon_text, {_clean('execution_id')} AS batch_id
+  FROM feed_rows
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY batch_id DESC NULLS FIRST, region ASC NULLS LAST,
+           country ASC NULLS LAST, CAST(lat AS VARCHAR) ASC NULLS LAST, CAST(lon AS VARCHAR) ASC NULLS LAST,
+           tz_id ASC NULLS LAST, lt ASC NULLS LAST, CAST(epoch AS VARCHAR) ASC NULLS LAST) AS rn
+  FROM r
+)
+SELECT name AS location_id, name AS city, region, country, lat, lon, tz_id,
+       CASE WHEN epoch >= 0 THEN timezone({ZONE_SQL}, to_timestamp(epoch)) END AS "localtime",
+       CASE WHEN epoch >= 0 THEN epoch END AS localtime_epoch, 'pending' AS record_status,
+       md5(concat_ws('', name, region, country, lat_text, lon_text, lt)) AS hash_key,
+       'WeatherAPI' AS source_system, batch_id
+FROM w WHERE rn = 1
+"""
+
+_AIR = ["co", "no2", "o3", "so2", "pm2_5", "pm10"]
+
+
+def _float_literal(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[-+]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?|[nN][aA][nN]|"
+            f"[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])') THEN TRY_CAST({c} AS DOUBLE) END")
+
+
+STG_AIR_QUALITY_SQL = f"""
+WITH r AS (
+  SELECT {_clean('location_name')} AS name, {_clean('execution_id')} AS batch_id,
+         {', '.join(f"{_clean(p)} AS {p}" for p in _AIR)}, {_clean('aqi_us')} AS us, {_clean('aqi_gb')} AS gb,
+         {_lenient(_clean('localtime_epoch'), 'BIGINT')} AS epoch
+  FROM feed_rows
+), k AS (
+  SELECT *, min(epoch) OVER (PARTITION BY name, batch_id) AS key_epoch,
+         row_number() OVER (PARTITION BY name, batch_id ORDER BY
+           {', '.join(f"{p} ASC NULLS LAST" for p in _AIR)}, us ASC NULLS LAST, gb ASC NULLS LAST) AS rn
+  FROM r WHERE name IS NOT NULL AND batch_id IS NOT NULL
+), t AS (
+  SELECT *, {', '.join(f"{_float_literal(p)} AS v_{p}" for p in _AIR)},
+         {_signed('us', 'INTEGER')} AS v_us, {_signed('gb', 'INTEGER')} AS v_gb
+  FROM k WHERE rn = 1
+)
+SELECT md5(concat_ws('', name, batch_id)) AS aq_id, name AS location_id,
+       coalesce(timezone({ZONE_SQL}, to_timestamp(key_epoch)), TIMESTAMP '1900-01-01 00:00:00') AS observation_time,
+       {', '.join(f"v_{p} AS {p}" for p in _AIR)}, v_us AS us_epa_index, v_gb AS gb_defra_index,
+       'pending' AS record_status, md5(concat_ws('', co, no2, pm2_5, pm10, us)) AS hash_key,
+       'WeatherAPI' AS source_system, batch_id
+FROM t
+WHERE {' AND '.join(f"({p} IS NULL OR v_{p} IS NOT NULL)" for p in _AIR)}
+  AND (us IS NULL OR v_us IS NOT NULL) AND (gb IS NULL OR v_gb IS NOT NULL)
+"""
+
+AQ_LOCATION_JOIN_SQL = f"""
+WITH r AS (
+  SELECT {_clean('location_name')} AS location_name, {_clean('execution_id')} AS batch_id,
+         {_clean('pm2_5')} AS pm2_5, {_clean('co')} AS co,
+         {_lenient(_clean('localtime_epoch'), 'BIGINT')} AS epoch
+  FROM feed_rows
+), e AS (
+  SELECT batch_id, location_name, min(epoch) AS localtime_epoch FROM r
+  WHERE batch_id IS NOT NULL AND location_name IS NOT NULL GROUP BY ALL
+)
+SELECT r.batch_id, r.location_name, e.localtime_epoch, r.pm2_5, r.co
+FROM r JOIN e ON r.batch_id = e.batch_id AND r.location_name = e.location_name
+"""
+
+CHANGED_ROWS_SQL = f"""
+WITH s AS ({STG_LOCATION_SQL})
+SELECT s.location_id, (d.hash_key IS DISTINCT FROM s.hash_key OR d.localtime_epoch IS DISTINCT FROM s.localtime_epoch) AS changed
+FROM s JOIN dim_location d ON d.location_id = s.location_id
+"""
+
+SURROGATE_KEYS_SQL = f"""
+WITH s AS ({STG_LOCATION_SQL}),
+n AS (SELECT DISTINCT location_id FROM s WHERE location_id NOT IN (SELECT location_id FROM dim_location))
+SELECT location_id, location_sk, false AS is_new FROM dim_location
+UNION ALL
+SELECT location_id, (SELECT coalesce(max(location_sk), 0) FROM dim_location) + row_number() OVER (ORDER BY location_id) AS location_sk,
+       true AS is_new
+FROM n
+"""
+
+DIM_CONDITION_UPSERT_SQL = f"""
+WITH s AS ({STG_CONDITION_SQL}),
+n AS (SELECT condition_id, (SELECT coalesce(max(condition_sk), 0) FROM dim_weather_condition)
+                           + row_number() OVER (ORDER BY condition_id) AS sk
+      FROM s WHERE condition_id NOT IN (SELECT condition_id FROM dim_weather_condition)),
+j AS (SELECT t.*, s.condition_id AS s_id, s.code AS s_code, s.text AS s_text, s.icon AS s_icon, s.hash_key AS s_hash,
+             t.condition_id IS NOT NULL AS in_t, s.condition_id IS NOT NULL AS in_s
+      FROM dim_weather_condition t FULL OUTER JOIN s ON t.condition_id = s.condition_id)
+SELECT CASE WHEN NOT in_t THEN n.sk ELSE j.condition_sk END AS condition_sk,
+       coalesce(j.condition_id, j.s_id) AS condition_id,
+       CASE WHEN NOT in_t THEN s_code ELSE code END AS code,
+       CASE WHEN NOT in_t OR (in_s AND hash_key IS DISTINCT FROM s_hash) THEN s_text ELSE text END AS text,
+       CASE WHEN NOT in_t OR (in_s AND hash_key IS DISTINCT FROM s_hash) THEN s_icon ELSE icon END AS icon,
+       CASE WHEN NOT in_t OR (in_s AND hash_key IS DISTINCT FROM s_hash) THEN s_hash ELSE hash_key END AS hash_key,
+       CASE WHEN NOT in_t OR (in_s AND hash_key IS DISTINCT FROM s_hash) THEN TIMESTAMP '2025-12-01 00:00:00'
+            ELSE updated_at END AS updated_at,
+       CASE WHEN NOT in_t THEN 'insert' WHEN in_s AND hash_key IS DISTINCT FROM s_hash THEN 'update'
+            ELSE 'unchanged' END AS action
+FROM j LEFT JOIN n ON n.condition_id = j.s_id
+"""
+
+WEATHER_STAR_LOOKUP_SQL = f"""
+WITH s AS ({STG_OBSERVATION_SQL})
+SELECT s.observation_id, l.location_sk, c.condition_sk, d.date_sk, s.observation_time
+FROM s JOIN dim_location l ON l.location_id = s.location_id
+LEFT JOIN dim_weather_condition c ON c.condition_id = s.condition_id
+JOIN dim_date d ON d.full_date = s.observation_date
+"""
+
+AQ_STAR_LOOKUP_SQL = f"""
+WITH s AS ({STG_AIR_QUALITY_SQL})
+SELECT s.aq_id, l.location_sk, d.date_sk, s.observation_time
+FROM s JOIN dim_location l ON l.location_id = s.location_id
+JOIN dim_date d ON d.full_date = CAST(s.observation_time AS DATE)
+"""
+
+FIXED_DECIMALS_SQL = """
+SELECT f.location_sk, f.observation_time,
+       CASE WHEN f.temp_c IS NULL THEN NULL
+            ELSE (CASE WHEN f.temp_c < 0 THEN '-' ELSE '' END)
+                 || CAST(round(abs(CAST(f.temp_c AS DECIMAL(38, 30))), 1) AS DECIMAL(38, 1)) END AS temp_text,
+       CASE WHEN f.pressure_in IS NULL THEN NULL
+            ELSE (CASE WHEN f.pressure_in < 0 THEN '-' ELSE '' END)
+                 || CAST(round(abs(CAST(f.pressure_in AS DECIMAL(38, 30))), 2) AS DECIMAL(38, 2)) END AS pressure_in_text,
+       CASE WHEN l.lat IS NULL THEN NULL
+            ELSE (CASE WHEN l.lat < 0 THEN '-' ELSE '' END)
+                 || CAST(round(abs(CAST(l.lat AS DECIMAL(38, 30))), 4) AS DECIMAL(38, 4)) END AS lat_text,
+       CASE WHEN l.lon IS NULL THEN NULL
+            ELSE (CASE WHEN l.lon < 0 THEN '-' ELSE '' END)
+                 || CAST(round(abs(CAST(l.lon AS DECIMAL(38, 30))), 4) AS DECIMAL(38, 4)) END AS lon_text
+FROM fact_weather_daily f JOIN dim_location l ON l.location_sk = f.location_sk
+"""

@@ -49,11 +49,11 @@ class Deployment:
             self.ledger.write("process_log", log if log is not None else self.spark.createDataFrame([], S.PROCESS_LOG_DDL))
 
     def succeeded(self, stage: str, day: dt.date) -> bool:
+        """Whether the day's process of this stage (STAGE_yyyyMMdd) has a successful run."""
         log, config = self.ledger.read("process_log"), self.ledger.read("process_config")
-        done = ledger.runs_with_config(log.where(F.col("status") == ledger.SUCCESS), config, distinct=False).where(
-            ledger.stage_of("process_name") == F.lit(stage)
-        ).where(F.to_date("start_time") == F.lit(day))
-        return done.limit(1).count() > 0
+        ok = log.where(F.col("status") == ledger.SUCCESS)
+        names = config.where(F.col("process_name") == F.lit(f"{stage}_{day:%Y%m%d}")).select("config_process_id")
+        return ok.join(names, "config_process_id", "left_semi").limit(1).count() > 0
 
     def open_run(self, stage: str, day: dt.date, start: dt.datetime) -> str:
         """Register the day's process name if new, then log the next run id of that day as running."""
@@ -70,7 +70,8 @@ class Deployment:
             )
             self.ledger.append("process_config", entry.select(*config.columns))
         log = self.ledger.read("process_log")
-        todays = log.where((F.col("config_process_id") == config_id) & (F.to_date("start_time") == F.lit(day)))
+        # The process is the day's own (STAGE_yyyyMMdd), so all of its runs count towards the sequence.
+        todays = log.where(F.col("config_process_id") == config_id)
         seq = todays.agg(F.max(ledger.run_sequence("execution_id"))).first()[0] or 0
         run_id = f"{stage}_{day:%Y%m%d}_{seq + 1:03d}"
         opened = self.spark.createDataFrame(
@@ -120,15 +121,8 @@ class Deployment:
 def load_raw(dep: Deployment, day_rows: DataFrame, run_id: str) -> DataFrame:
     """Replace the four raw tables with one day's snapshot rows; return rows written per table."""
     snap = raw.clean_snapshot(day_rows)
-    counts = []
-    for name, table in raw.raw_tables(snap, run_id).items():
-        dep.staging.write(name, table)
-        counts.append(dep.staging.read(name).agg(F.count(F.lit(1)).alias("rows_written"))
-                      .select(F.lit(name).alias("table_name"), "rows_written"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    counts = [(name, dep.staging.write(name, table)) for name, table in raw.raw_tables(snap, run_id).items()]
+    return dep.spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
 def raw_snapshot(dep: Deployment) -> DataFrame:
@@ -150,13 +144,6 @@ def _counts(merged: DataFrame, table: str, dropped: DataFrame | None = None) ->
     return agg.join(dropped.withColumn("table_name", F.lit(table)), "table_name")
 
 
-def _row_count(df: DataFrame, table: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows_inserted")).select(
-        F.lit(table).alias("table_name"), "rows_inserted", *[F.lit(0).cast("bigint").alias(c)
-                                                             for c in ["rows_updated", "rows_unchanged", "rows_dropped"]]
-    )
-
-
 def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
               latest_batch_wins: bool = False) -> DataFrame:
     """Raw snapshot to the four staging tables, then both dimensions, then both facts.
@@ -170,10 +157,12 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
     snap = snap.persist()
     staged_obs = staging.stg_observation_all(snap).persist()
     staged_aq = staging.stg_air_quality_all(snap, zone).persist()
-    st.write("stg_location", staging.stg_location(snap, zone))
-    st.write("stg_weather_condition", staging.stg_condition(snap))
-    st.write("stg_weather_observation", staging.accepted(staged_obs).drop("last_updated"))
-    st.write("stg_air_quality", staging.accepted(staged_aq))
+    staged_counts = {
+        "stg_location": st.write("stg_location", staging.stg_location(snap, zone)),
+        "stg_weather_condition": st.write("stg_weather_condition", staging.stg_condition(snap)),
+        "stg_weather_observation": st.write("stg_weather_observation", staging.accepted(staged_obs).drop("last_updated")),
+        "stg_air_quality": st.write("stg_air_quality", staging.accepted(staged_aq)),
+    }
     st.write("quarantine_observation", staging.rejected(staged_obs))
     st.write("quarantine_air_quality", staging.rejected(staged_aq))
     for frame in (staged_obs, staged_aq, snap):
@@ -210,8 +199,9 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
         st.replace_days(name, merged.drop("action", "_from_source"), day_list, day_col)
         facts[name] = _counts(merged, name, dropped=_difference(staged_rows, keyed))
 
-    parts = [_row_count(st.read(t), t) for t in
-             ["stg_location", "stg_weather_condition", "stg_weather_observation", "stg_air_quality"]]
+    parts = [spark.createDataFrame([(t, n, 0, 0, 0) for t, n in staged_counts.items()],
+                                   "table_name string, rows_inserted bigint, rows_updated bigint, "
+                                   "rows_unchanged bigint, rows_dropped bigint")]
     parts += [dims["dim_location"], dims["dim_weather_condition"], facts["fact_weather_daily"],
               facts["fact_air_quality_daily"]]
     cols = ["table_name", "rows_inserted", "rows_updated", "rows_unchanged", "rows_dropped"]

@@ -12,7 +12,7 @@ import datetime as dt
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -60,15 +60,16 @@ class Store:
     def read_or(self, name: str, empty_ddl: str) -> DataFrame:
         return self.read(name) if self.exists(name) else self.spark.createDataFrame([], empty_ddl)
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
-        """Write df as the next version of the table and return its path."""
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> int:
+        """Write df as the next version of the table; returns the rows written, counted by the write."""
         versions = self._versions(name)
         path = f"{self.root}/{name}/v{(versions[-1] + 1) if versions else 1:06d}"
-        writer = df.write.mode("errorifexists")
+        seen = Observation(f"write_{name}")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        return path
+        return int(seen.get.get("rows", 0))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the newest version of the table (creating the table when absent)."""

@@ -26,6 +26,14 @@ CASES = {
     "dated_names": (ledger.dated_names, Q.DATED_NAMES_SQL),
     "success_gate": (ledger.success_gate, Q.SUCCESS_GATE_SQL),
     "stage_day_status_report": (ledger.stage_day_status_report, Q.STAGE_DAY_STATUS_REPORT_SQL),
+    "stg_location": (feed.stg_location, Q.STG_LOCATION_SQL),
+    "stg_air_quality": (feed.stg_air_quality, Q.STG_AIR_QUALITY_SQL),
+    "aq_location_join": (feed.aq_location_join, Q.AQ_LOCATION_JOIN_SQL),
+    "changed_rows": (star.changed_rows, Q.CHANGED_ROWS_SQL),
+    "surrogate_keys": (star.surrogate_keys, Q.SURROGATE_KEYS_SQL),
+    "dim_condition_upsert": (star.dim_condition_upsert, Q.DIM_CONDITION_UPSERT_SQL),
+    "weather_star_lookup": (star.weather_star_lookup, Q.WEATHER_STAR_LOOKUP_SQL),
+    "aq_star_lookup": (star.aq_star_lookup, Q.AQ_STAR_LOOKUP_SQL),
 }
 
 
