@@ -89,9 +89,21 @@ class Deployment:
         )
         self.ledger.write("process_log", ledger.apply_outcomes(self.ledger.read("process_log"), outcome).drop("applied"))
 
-    def run_stage(self, stage: str, day: dt.date, run_ts: dt.datetime, work) -> dict:
-        """Run `work(run_id) -> (rows written, report)` as a gated, recorded stage."""
-        if self.succeeded(stage, day):
+    def done_days(self, stage: str) -> set[dt.date]:
+        """Every day whose process of this stage has a successful run (one small query)."""
+        ok = self.ledger.read("process_log").where(F.col("status") == ledger.SUCCESS).select("config_process_id")
+        config = self.ledger.read("process_config").where(F.col("process_name").startswith(f"{stage}_"))
+        names = config.join(ok.distinct(), "config_process_id", "left_semi").select(
+            F.to_date(F.regexp_extract("process_name", r"_([0-9]{8})\z", 1), "yyyyMMdd").alias("day")
+        )
+        return {r["day"] for r in names.collect() if r["day"] is not None}
+
+    def run_stage(self, stage: str, day: dt.date, run_ts: dt.datetime, work, gated: bool = True) -> dict:
+        """Run `work(run_id) -> (rows written, report)` as a recorded stage, skipped when already done.
+
+        Callers that checked the ledger for many days at once pass gated=False.
+        """
+        if gated and self.succeeded(stage, day):
             return {"stage": stage, "run_date": day, "execution_id": None, "status": "skipped", "records": 0}
         run_id = self.open_run(stage, day, run_ts)
         try:
