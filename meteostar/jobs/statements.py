@@ -373,19 +373,100 @@ FROM s JOIN dim_location l ON l.location_id = s.location_id
 JOIN dim_date d ON d.full_date = CAST(s.observation_time AS DATE)
 """
 
-FIXED_DECIMALS_SQL = """
-SELECT f.location_sk, f.observation_time,
-       CASE WHEN f.temp_c IS NULL THEN NULL
-            ELSE (CASE WHEN f.temp_c < 0 THEN '-' ELSE '' END)
-                 || CAST(round(abs(CAST(f.temp_c AS DECIMAL(38, 30))), 1) AS DECIMAL(38, 1)) END AS temp_text,
-       CASE WHEN f.pressure_in IS NULL THEN NULL
-            ELSE (CASE WHEN f.pressure_in < 0 THEN '-' ELSE '' END)
-                 || CAST(round(abs(CAST(f.pressure_in AS DECIMAL(38, 30))), 2) AS DECIMAL(38, 2)) END AS pressure_in_text,
-       CASE WHEN l.lat IS NULL THEN NULL
-            ELSE (CASE WHEN l.lat < 0 THEN '-' ELSE '' END)
-                 || CAST(round(abs(CAST(l.lat AS DECIMAL(38, 30))), 4) AS DECIMAL(38, 4)) END AS lat_text,
-       CASE WHEN l.lon IS NULL THEN NULL
-            ELSE (CASE WHEN l.lon < 0 THEN '-' ELSE '' END)
-                 || CAST(round(abs(CAST(l.lon AS DECIMAL(38, 30))), 4) AS DECIMAL(38, 4)) END AS lon_text
-FROM fact_weather_daily f JOIN dim_location l ON l.location_sk = f.location_sk
+_CALENDAR = """
+SELECT CAST(strftime(g, '%Y%m%d') AS INTEGER) AS date_sk, CAST(g AS DATE) AS full_date
+FROM (SELECT min(strptime(regexp_extract(file_name, 'weatherapi_([0-9]{8})\\.csv', 1), '%Y%m%d')) AS lo,
+             max(strptime(regexp_extract(file_name, 'weatherapi_([0-9]{8})\\.csv', 1), '%Y%m%d')) AS hi
+      FROM feed_rows) b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS s(g)
+"""
+
+WEATHER_FACT_VIEW_SQL = f"""
+WITH s AS ({STG_OBSERVATION_SQL}),
+l AS (SELECT location_id, row_number() OVER (ORDER BY location_id) AS location_sk
+      FROM (SELECT DISTINCT location_id FROM ({STG_LOCATION_SQL}) WHERE location_id IS NOT NULL)),
+c AS (SELECT condition_id, row_number() OVER (ORDER BY condition_id) AS condition_sk
+      FROM (SELECT DISTINCT condition_id FROM ({STG_CONDITION_SQL}) WHERE condition_id IS NOT NULL)),
+d AS ({_CALENDAR})
+SELECT s.observation_id, s.location_id, l.location_sk, c.condition_sk, d.date_sk, s.observation_date,
+       s.observation_time, s.is_day, s.humidity_pct, s.cloud_pct, s.wind_deg, s.wind_dir, s.temp_c, s.temp_f,
+       s.feelslike_c, s.feelslike_f, s.pressure_mb, s.pressure_in, s.precip_mm, s.precip_in, s.uv_index, s.vis_km,
+       s.vis_miles, s.wind_kph, s.wind_mph, s.gust_kph, s.gust_mph, s.batch_id, s.source_system
+FROM s JOIN l ON l.location_id = s.location_id
+LEFT JOIN c ON c.condition_id = s.condition_id
+JOIN d ON d.full_date = s.observation_date
+"""
+
+AIR_FACT_VIEW_SQL = f"""
+WITH s AS ({STG_AIR_QUALITY_SQL}),
+l AS (SELECT location_id, row_number() OVER (ORDER BY location_id) AS location_sk
+      FROM (SELECT DISTINCT location_id FROM ({STG_LOCATION_SQL}) WHERE location_id IS NOT NULL)),
+d AS ({_CALENDAR})
+SELECT s.aq_id, s.location_id, l.location_sk, d.date_sk, s.observation_time, s.co, s.no2, s.o3, s.so2, s.pm2_5,
+       s.pm10, s.us_epa_index, s.gb_defra_index, s.batch_id
+FROM s JOIN l ON l.location_id = s.location_id
+JOIN d ON d.full_date = CAST(s.observation_time AS DATE)
+"""
+
+DIM_LOCATION_UPSERT_SQL = f"""
+WITH s AS ({STG_LOCATION_SQL}),
+n AS (SELECT location_id, (SELECT coalesce(max(location_sk), 0) FROM dim_location)
+                          + row_number() OVER (ORDER BY location_id) AS sk
+      FROM s WHERE location_id NOT IN (SELECT location_id FROM dim_location)),
+j AS (SELECT t.*, s.location_id AS s_id, s.city AS s_city, s.region AS s_region, s.country AS s_country,
+             s.lat AS s_lat, s.lon AS s_lon, s.tz_id AS s_tz, s."localtime" AS s_lt,
+             s.localtime_epoch AS s_epoch, s.hash_key AS s_hash,
+             t.location_id IS NOT NULL AS in_t, s.location_id IS NOT NULL AS in_s
+      FROM dim_location t FULL OUTER JOIN s ON t.location_id = s.location_id),
+a AS (SELECT *, NOT in_t AS ins,
+             in_t AND in_s AND (hash_key IS DISTINCT FROM s_hash OR localtime_epoch IS DISTINCT FROM s_epoch) AS upd
+      FROM j)
+SELECT CASE WHEN ins THEN n.sk ELSE location_sk END AS location_sk,
+       coalesce(a.location_id, s_id) AS location_id,
+       CASE WHEN ins OR upd THEN s_city ELSE city END AS city,
+       CASE WHEN ins OR upd THEN s_region ELSE region END AS region,
+       CASE WHEN ins THEN s_country ELSE country END AS country,
+       CASE WHEN ins OR upd THEN s_lat ELSE lat END AS lat,
+       CASE WHEN ins OR upd THEN s_lon ELSE lon END AS lon,
+       CASE WHEN ins THEN s_tz ELSE tz_id END AS tz_id,
+       CASE WHEN ins OR upd THEN s_lt ELSE "localtime" END AS "localtime",
+       CASE WHEN ins OR upd THEN s_epoch ELSE localtime_epoch END AS localtime_epoch,
+       CASE WHEN ins OR upd THEN s_hash ELSE hash_key END AS hash_key,
+       CASE WHEN ins OR upd THEN TIMESTAMP '2025-12-01 00:00:00' ELSE updated_at END AS updated_at,
+       CASE WHEN ins THEN 'insert' WHEN upd THEN 'update' ELSE 'unchanged' END AS action
+FROM a LEFT JOIN n ON n.location_id = a.s_id
+"""
+
+_WEATHER = ["is_day", "humidity_pct", "cloud_pct", "wind_deg", "wind_dir", "temp_c", "temp_f", "feelslike_c",
+            "feelslike_f", "pressure_mb", "pressure_in", "precip_mm", "precip_in", "uv_index", "vis_km", "vis_miles",
+            "wind_kph", "wind_mph", "gust_kph", "gust_mph"]
+
+FACT_WEATHER_UPSERT_SQL = f"""
+WITH src AS (
+  SELECT l.location_sk, c.condition_sk, d.date_sk, s.observation_date, s.observation_time,
+         {', '.join(f's.{c}' for c in _WEATHER)}, s.source_system, s.batch_id
+  FROM ({STG_OBSERVATION_SQL}) s JOIN dim_location l ON l.location_id = s.location_id
+  LEFT JOIN dim_weather_condition c ON c.condition_id = s.condition_id
+  JOIN dim_date d ON d.full_date = s.observation_date
+), j AS (
+  SELECT t.*, {', '.join(f'src.{c} AS s_{c}' for c in ['location_sk', 'observation_time', 'condition_sk', 'date_sk', 'observation_date', 'source_system', 'batch_id'] + _WEATHER)},
+         t.location_sk IS NOT NULL AS in_t, src.location_sk IS NOT NULL AS in_s
+  FROM fact_weather_daily t FULL OUTER JOIN src
+    ON t.location_sk = src.location_sk AND t.observation_time = src.observation_time
+), a AS (
+  SELECT *, NOT in_t AS ins,
+         in_t AND in_s AND (temp_c IS DISTINCT FROM s_temp_c OR condition_sk IS DISTINCT FROM s_condition_sk
+                            OR pressure_mb IS DISTINCT FROM s_pressure_mb OR wind_kph IS DISTINCT FROM s_wind_kph) AS upd
+  FROM j
+)
+SELECT coalesce(location_sk, s_location_sk) AS location_sk,
+       CASE WHEN ins OR upd THEN s_condition_sk ELSE condition_sk END AS condition_sk,
+       CASE WHEN ins THEN s_date_sk ELSE date_sk END AS date_sk,
+       CASE WHEN ins THEN s_observation_date ELSE observation_date END AS observation_date,
+       coalesce(observation_time, s_observation_time) AS observation_time,
+       {', '.join(f'CASE WHEN ins OR upd THEN s_{c} ELSE {c} END AS {c}' for c in _WEATHER)},
+       CASE WHEN ins THEN s_source_system ELSE source_system END AS source_system,
+       CASE WHEN ins OR upd THEN s_batch_id ELSE batch_id END AS batch_id,
+       CASE WHEN ins OR upd THEN TIMESTAMP '2025-12-01 00:00:00' ELSE loaded_at END AS loaded_at,
+       CASE WHEN ins THEN 'insert' WHEN upd THEN 'update' ELSE 'unchanged' END AS action
+FROM a
 """

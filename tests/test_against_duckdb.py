@@ -34,6 +34,10 @@ CASES = {
     "dim_condition_upsert": (star.dim_condition_upsert, Q.DIM_CONDITION_UPSERT_SQL),
     "weather_star_lookup": (star.weather_star_lookup, Q.WEATHER_STAR_LOOKUP_SQL),
     "aq_star_lookup": (star.aq_star_lookup, Q.AQ_STAR_LOOKUP_SQL),
+    "weather_fact_view": (feed.weather_fact_view, Q.WEATHER_FACT_VIEW_SQL),
+    "air_fact_view": (feed.air_fact_view, Q.AIR_FACT_VIEW_SQL),
+    "dim_location_upsert": (star.dim_location_upsert, Q.DIM_LOCATION_UPSERT_SQL),
+    "fact_weather_upsert": (star.fact_weather_upsert, Q.FACT_WEATHER_UPSERT_SQL),
 }
 
 
