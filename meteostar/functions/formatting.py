@@ -1,9 +1,11 @@
 """Fixed-decimal rendering of doubles, rounding the exact binary value half away from zero.
 
 Java's %.Nf rounds the shortest decimal form of a double, so 12.35 (really 12.3499999...) prints as
-12.4. Only values whose shortest form ends in a 5 right after the kept digits can differ; for those
-the exact value is compared with the decimal tie in integer arithmetic: with a = M / 2^k exactly
-(M a 64-bit integer), a < t / 10^(n+1) exactly when M * 10^(n+1) < t * 2^k.
+12.4. Only values whose shortest form ends in a 5 right after the kept digits can differ. For those,
+with t the digits of that form as an integer, the exact value lies below the tie exactly when
+|x| * 10^(n+1) < t. The product is taken error-free in double arithmetic (Dekker's two-product:
+p + err equals it exactly), so the comparison is (p - t) + err < 0, where p - t is exact because p and
+t are within a factor of two of each other. Everything stays in plain double arithmetic.
 """
 
 from __future__ import annotations
@@ -13,11 +15,16 @@ from pyspark.sql import functions as F
 
 from meteostar.functions.text import col_of
 
+# Veltkamp splitting constant for doubles: 2^27 + 1.
+_SPLITTER = 134217729.0
+# Ties are only resolved below this magnitude, where the digits and the split stay exact.
+_TIE_LIMIT = 1e15
 
-def _pow2_decimal(k: Column) -> Column:
-    low = F.pow(F.lit(2.0), F.least(k, F.lit(62))).cast("bigint").cast("decimal(38,0)")
-    high = F.pow(F.lit(2.0), F.greatest(k - 62, F.lit(0))).cast("bigint").cast("decimal(38,0)")
-    return low * high
+
+def _split(v: float) -> tuple[float, float]:
+    t = _SPLITTER * v
+    hi = t - (t - v)
+    return hi, v - hi
 
 
 def fixed_decimals(x: str | Column, n: int) -> Column:
@@ -25,14 +32,19 @@ def fixed_decimals(x: str | Column, n: int) -> Column:
     x = col_of(x).cast("double")
     shortest = x.cast("string")
     tie = shortest.rlike(r"^-?[0-9]+\.[0-9]{%d}5\z" % n)
+    scale = float(10 ** (n + 1))
+    scale_hi, scale_lo = _split(scale)
     a = F.abs(x)
-    k = (F.lit(54) - F.floor(F.log(2.0, a))).cast("int")
-    mantissa = (a * F.pow(F.lit(2.0), k)).cast("bigint").cast("decimal(38,0)")
-    digits = F.regexp_replace(shortest, r"[-.]", "").cast("decimal(38,0)")
-    below_tie = (mantissa * F.lit(10 ** (n + 1)).cast("decimal(38,0)")) < (digits * _pow2_decimal(k))
+    t1 = F.lit(_SPLITTER) * a
+    a_hi = t1 - (t1 - a)
+    a_lo = a - a_hi
+    product = a * F.lit(scale)
+    err = ((a_hi * F.lit(scale_hi) - product) + a_hi * F.lit(scale_lo) + a_lo * F.lit(scale_hi)) + a_lo * F.lit(scale_lo)
+    digits = F.regexp_replace(shortest, r"[-.]", "").cast("double")
+    below_tie = ((product - digits) + err) < 0
     toward_zero = F.regexp_replace(shortest, r"5\z", "")
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(tie & (k <= 75) & below_tie, toward_zero)
+        .when(tie & (a < _TIE_LIMIT) & below_tie, toward_zero)
         .otherwise(F.format_string(f"%.{n}f", x))
     )

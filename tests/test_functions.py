@@ -90,3 +90,17 @@ def test_fixed_decimals_rounds_exact_value_half_away_from_zero(spark):
         for n in (1, 2, 4):
             assert r[f"f{n}"] == exact_half_up(r.v, n), (r.v, n)
     assert df.select(fixed_decimals(F.lit(None).cast("double"), 1)).first()[0] is None
+
+
+def test_fixed_decimals_on_decimal_ties(spark):
+    random.seed(11)
+    values = []
+    for n in (1, 2, 4):
+        for _ in range(700):
+            m = random.randint(-10 ** 6, 10 ** 6)
+            values.append(((10 * m + 5) / 10 ** (n + 1), n))
+    df = spark.createDataFrame(values, "v double, n int")
+    for n in (1, 2, 4):
+        rows = df.where(F.col("n") == n).select("v", fixed_decimals("v", n).alias("f")).collect()
+        for r in rows:
+            assert r.f == exact_half_up(r.v, n), (r.v, n)
