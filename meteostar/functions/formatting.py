@@ -1,11 +1,8 @@
 """Fixed-decimal rendering of doubles, rounding the exact binary value half away from zero.
 
 Java's %.Nf rounds the shortest decimal form of a double, so 12.35 (really 12.3499999...) prints as
-12.4. Only values whose shortest form ends in a 5 right after the kept digits can differ. For those,
-with t the digits of that form as an integer, the exact value lies below the tie exactly when
-|x| * 10^(n+1) < t. The product is taken error-free in double arithmetic (Dekker's two-product:
-p + err equals it exactly), so the comparison is (p - t) + err < 0, where p - t is exact because p and
-t are within a factor of two of each other. Everything stays in plain double arithmetic.
+12.4. Products are taken error-free in double arithmetic (Dekker's two-product: p + err equals the
+exact product), so ties are decided exactly without leaving generated code.
 """
 
 from __future__ import annotations
@@ -17,8 +14,8 @@ from meteostar.functions.text import col_of
 
 # Veltkamp splitting constant for doubles: 2^27 + 1.
 _SPLITTER = 134217729.0
-# Ties are only resolved below this magnitude, where the digits and the split stay exact.
-_TIE_LIMIT = 1e15
+# Scaled values up to this size keep exact integer and fraction parts in a double.
+_SCALED_LIMIT = 1e14
 
 
 def _split(v: float) -> tuple[float, float]:
@@ -28,23 +25,28 @@ def _split(v: float) -> tuple[float, float]:
 
 
 def fixed_decimals(x: str | Column, n: int) -> Column:
-    """Text of x with exactly n decimals: no exponent or grouping, minus kept on negative zero."""
+    """Text of x with exactly n decimals: no exponent or grouping, minus kept on negative zero.
+
+    The formatter rounds the shortest decimal form; that differs from rounding the exact value only
+    when the form ends in a 5 right after the kept digits. Then, with t those digits as an integer,
+    the exact value is below the tie when |x| * 10^(n+1) < t, decided with the error-free product.
+    """
     x = col_of(x).cast("double")
     shortest = x.cast("string")
     tie = shortest.rlike(r"^-?[0-9]+\.[0-9]{%d}5\z" % n)
     scale = float(10 ** (n + 1))
-    scale_hi, scale_lo = _split(scale)
+    sh, sl = _split(scale)
     a = F.abs(x)
     t1 = F.lit(_SPLITTER) * a
-    a_hi = t1 - (t1 - a)
-    a_lo = a - a_hi
-    product = a * F.lit(scale)
-    err = ((a_hi * F.lit(scale_hi) - product) + a_hi * F.lit(scale_lo) + a_lo * F.lit(scale_hi)) + a_lo * F.lit(scale_lo)
+    hi = t1 - (t1 - a)
+    lo = a - hi
+    p = a * F.lit(scale)
+    err = ((hi * F.lit(sh) - p) + hi * F.lit(sl) + lo * F.lit(sh)) + lo * F.lit(sl)
     digits = F.regexp_replace(shortest, r"[-.]", "").cast("double")
-    below_tie = ((product - digits) + err) < 0
+    below_tie = ((p - digits) + err) < 0
     toward_zero = F.regexp_replace(shortest, r"5\z", "")
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(tie & (a < _TIE_LIMIT) & below_tie, toward_zero)
+        .when(tie & (a < _SCALED_LIMIT) & below_tie, toward_zero)
         .otherwise(F.format_string(f"%.{n}f", x))
     )
