@@ -117,14 +117,18 @@ _MEASURES = [
 ]
 _OBS_TIES = [d for _, d in _OBS_TEXT if d != "last_updated"] + ["is_day", "condition_code"]
 
-STG_OBSERVATION_SQL = f"""
+def _stg_observation_sql(per_file: bool = False) -> str:
+    """Staged observations; per_file stages each landed file on its own and keeps file_name."""
+    extra = ", file_name" if per_file else ""
+    part = "file_name, " if per_file else ""
+    return f"""
 WITH r AS (
   SELECT {', '.join(f"{_clean(s)} AS {d}" for s, d in _OBS_TEXT)},
          {_clean('location_name')} AS location_name, {_lenient(_clean('is_day'), 'INTEGER')} AS is_day,
-         {_clean('execution_id')} AS batch_id, {_clean('condition_code')} AS condition_code
+         {_clean('execution_id')} AS batch_id, {_clean('condition_code')} AS condition_code{extra}
   FROM feed_rows
 ), w AS (
-  SELECT *, row_number() OVER (PARTITION BY location_name, last_updated
+  SELECT *, row_number() OVER (PARTITION BY {part}location_name, last_updated
                                ORDER BY batch_id DESC NULLS FIRST,
                                         {', '.join(f"CAST({c} AS VARCHAR) ASC NULLS LAST" for c in _OBS_TIES)}) AS rn
   FROM r
@@ -143,11 +147,14 @@ SELECT md5(concat_ws('', location_name, last_updated)) AS observation_id, locati
        {', '.join(f"{_plain_decimal(s)} AS {d}" for s, d in _MEASURES)},
        'pending' AS record_status,
        md5(concat_ws('', temp_c, humidity, precip_mm, uv, wind_kph, pressure_mb, vis_km, CAST(is_day AS VARCHAR))) AS hash_key,
-       'WeatherAPI' AS source_system, batch_id
+       'WeatherAPI' AS source_system, batch_id{extra}
 FROM t
 WHERE (humidity IS NULL OR hv IS NOT NULL) AND (cloud IS NULL OR cv IS NOT NULL)
 """
 
+
+STG_OBSERVATION_SQL = _stg_observation_sql()
+
 LATEST_PER_KEY_SQL = """
 WITH c AS (SELECT {cols} FROM feed_rows),
 w AS (SELECT *, row_number() OVER (PARTITION BY location_name, last_updated
@@ -470,3 +477,155 @@ SELECT coalesce(location_sk, s_location_sk) AS location_sk,
        CASE WHEN ins THEN 'insert' WHEN upd THEN 'update' ELSE 'unchanged' END AS action
 FROM a
 """
+
+RAW_LOCATION_SQL = f"""
+SELECT {_clean('location_name')} AS name, {_clean('region')} AS region, {_clean('country')} AS country,
+       {_decimal_number(_clean('lat'))} AS lat, {_decimal_number(_clean('lon'))} AS lon, {_clean('tz_id')} AS tz_id,
+       {_clean('"localtime"')} AS "localtime", {_lenient(_clean('localtime_epoch'), 'BIGINT')} AS localtime_epoch,
+       'WeatherAPI' AS source_system, {_clean('execution_id')} AS batch_id
+FROM feed_rows
+"""
+
+RAW_CONDITION_SQL = f"""
+SELECT {_clean('condition_code')} AS code, {_clean('condition_text')} AS text, {_clean('condition_icon')} AS icon,
+       'WeatherAPI' AS source_system, {_clean('execution_id')} AS batch_id
+FROM feed_rows
+"""
+
+RAW_AIR_QUALITY_SQL = f"""
+SELECT {_clean('location_name')} AS location_name, {', '.join(f"{_clean(p)} AS {p}" for p in _AIR)},
+       {_clean('aqi_us')} AS us_epa_index, {_clean('aqi_gb')} AS gb_defra_index,
+       'WeatherAPI' AS source_system, {_clean('execution_id')} AS batch_id
+FROM feed_rows
+"""
+
+RAW_OBSERVATION_SQL = f"""
+SELECT {', '.join(f"{_clean(s)} AS {d}" for s, d in _OBS_TEXT)}, {_clean('location_name')} AS location_name,
+       {_lenient(_clean('is_day'), 'INTEGER')} AS is_day, 'WeatherAPI' AS source_system,
+       {_clean('execution_id')} AS batch_id
+FROM feed_rows
+"""
+
+LINEAGE_STAMP_SQL = f"""
+SELECT execution_id, location_name, last_updated, 'WeatherAPI' AS source_system,
+       {_clean('execution_id')} AS batch_id, 'pending' AS record_status, TIMESTAMP '2025-12-01 00:00:00' AS loaded_at
+FROM feed_rows
+"""
+
+LOAD_RAW_LAYER_SQL = """
+WITH n AS (SELECT count(*) AS rows_written FROM feed_rows WHERE file_name = 'weatherapi_20251125.csv')
+SELECT t.table_name, n.rows_written
+FROM n, (VALUES ('raw_weather_location'), ('raw_weather_condition'), ('raw_air_quality'),
+                ('raw_weather_observation')) AS t(table_name)
+"""
+
+PUBLISH_TO_WAREHOUSE_SQL = """
+SELECT 'dim_location' AS table_name, count(*) AS rows_inserted, 0 AS rows_deleted FROM dim_location
+UNION ALL SELECT 'dim_weather_condition', count(*), 0 FROM dim_weather_condition
+UNION ALL SELECT 'fact_weather_daily', count(*), 0 FROM fact_weather_daily WHERE observation_date = DATE '2025-11-27'
+UNION ALL SELECT 'fact_air_quality_daily', count(*), 0 FROM fact_air_quality_daily
+          WHERE observation_time >= TIMESTAMP '2025-11-27 00:00:00' AND observation_time < TIMESTAMP '2025-11-28 00:00:00'
+"""
+
+NEXT_RUN_ID_SQL = """
+WITH r AS (
+  SELECT l.config_process_id, CAST(l.start_time AS DATE) AS run_date, c.process_name,
+         coalesce(CASE WHEN regexp_full_match(regexp_extract(l.execution_id, '([^_-]*)$', 1), '[0-9]+')
+                       THEN TRY_CAST(regexp_extract(l.execution_id, '([^_-]*)$', 1) AS INTEGER) END, 0) AS seq
+  FROM process_log l JOIN process_config c USING (config_process_id)
+), m AS (SELECT config_process_id, run_date, max(seq) + 1 AS next_seq, any_value(process_name) AS process_name
+         FROM r GROUP BY ALL)
+SELECT config_process_id, run_date, next_seq,
+       regexp_extract(process_name, '^(.*?)_[0-9]{8}', 1) || '_' || strftime(run_date, '%Y%m%d') || '_'
+       || lpad(CAST(next_seq AS VARCHAR), CAST(greatest(3, length(CAST(next_seq AS VARCHAR))) AS INTEGER), '0') AS next_execution_id
+FROM m
+"""
+
+RUN_STATUS_MERGE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM run_outcomes),
+w AS (SELECT *, row_number() OVER (PARTITION BY execution_id ORDER BY end_time DESC NULLS LAST, status ASC NULLS LAST,
+                                   records_inserted ASC NULLS LAST, records_failed ASC NULLS LAST,
+                                   error_message ASC NULLS LAST) AS rn FROM o),
+c AS (SELECT * FROM w WHERE rn = 1)
+SELECT l.config_process_id, l.execution_id,
+       CASE WHEN c.execution_id IS NOT NULL THEN c.status ELSE l.status END AS status, l.start_time,
+       CASE WHEN c.execution_id IS NOT NULL THEN c.end_time ELSE l.end_time END AS end_time,
+       CASE WHEN c.execution_id IS NOT NULL THEN c.records_inserted ELSE l.records_inserted END AS records_inserted,
+       CASE WHEN c.execution_id IS NOT NULL THEN c.records_failed ELSE l.records_failed END AS records_failed,
+       CASE WHEN c.execution_id IS NOT NULL THEN c.error_message ELSE l.error_message END AS error_message,
+       c.execution_id IS NOT NULL AS applied
+FROM process_log l LEFT JOIN c ON c.execution_id = l.execution_id
+"""
+
+REGISTRY_GET_OR_CREATE_SQL = """
+WITH d AS (SELECT CAST(g AS DATE) AS day FROM generate_series(DATE '2025-11-01', DATE '2025-12-02', INTERVAL 1 DAY) t(g)),
+req AS (SELECT DISTINCT s.stage || '_' || strftime(d.day, '%Y%m%d') AS process_name
+        FROM d, (SELECT unnest(['EXT', 'LOD_STG', 'TRF_STG', 'LOD_DW']) AS stage) s),
+known AS (SELECT process_name, min(config_process_id) AS id FROM process_config GROUP BY 1),
+new AS (SELECT process_name FROM req WHERE process_name NOT IN (SELECT process_name FROM known))
+SELECT r.process_name, k.id AS config_process_id, false AS created FROM req r JOIN known k USING (process_name)
+UNION ALL
+SELECT process_name, (SELECT max(config_process_id) FROM process_config) + row_number() OVER (ORDER BY process_name),
+       true FROM new
+"""
+
+_GUARDED_SNAPSHOT = ["temp_c", "temp_f", "feels_like_c", "feels_like_f", "pressure_mb", "pressure_in", "precip_mm",
+                     "precip_in", "uv", "vis_km", "vis_miles", "wind_kph", "wind_mph", "gust_kph", "gust_mph"]
+
+
+def _invalid(c: str) -> str:
+    v = _clean(c)
+    if c in _GUARDED_SNAPSHOT:
+        return f"NOT regexp_full_match({v}, '[-+]?[0-9]*\\.?[0-9]+')"
+    if c == "wind_degree":
+        return f"{_signed(v, 'INTEGER')} IS NULL"
+    if c == "localtime_epoch":
+        return f"TRY_CAST(CASE WHEN regexp_full_match({v}, '[0-9]+') THEN {v} END AS BIGINT) IS NULL"
+    if c in ("humidity", "cloud"):
+        return f"{_signed(v, 'SMALLINT')} IS NULL"
+    if c == "is_day":
+        return f"{v} NOT IN ('0', '1')"
+    return f"length({v}) < 10"
+
+
+INVALID_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT file_name, '{c}' AS column_name, count(*) FILTER (WHERE {_clean(c)} IS NOT NULL) AS present,
+       count(*) FILTER (WHERE {_clean(c)} IS NOT NULL AND {_invalid(c)}) AS invalid
+FROM feed_rows GROUP BY file_name HAVING count({c}) > 0"""
+    for c in _GUARDED_SNAPSHOT + ["wind_degree", "localtime_epoch", "humidity", "cloud", "is_day", "last_updated"]
+)
+
+_FILE_DAY = "CAST(strptime(regexp_extract(file_name, 'weatherapi_([0-9]{8})\\.csv', 1), '%Y%m%d') AS DATE)"
+
+LATE_OBSERVATIONS_UNPUBLISHED_SQL = f"""
+WITH s AS ({_stg_observation_sql(per_file=True)})
+SELECT {_FILE_DAY} AS file_date, observation_date, count(*) AS rows
+FROM s
+WHERE observation_date IS DISTINCT FROM {_FILE_DAY}
+GROUP BY 1, 2
+"""
+
+LOCATION_CHANGE_LOG_SQL = f"""
+WITH r AS (
+  SELECT {_clean('location_name')} AS location_name, {_clean('execution_id')} AS batch_id,
+         {_clean('region')} AS region, {_clean('country')} AS country,
+         {_decimal_number(_clean('lat'))} AS lat, {_decimal_number(_clean('lon'))} AS lon, {_clean('tz_id')} AS tz_id,
+         {_clean('"localtime"')} AS lt, {_lenient(_clean('localtime_epoch'), 'BIGINT')} AS epoch,
+         {_clean('lat')} AS lat_text, {_clean('lon')} AS lon_text
+  FROM feed_rows
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY location_name, batch_id ORDER BY region ASC NULLS LAST,
+           country ASC NULLS LAST, CAST(lat AS VARCHAR) ASC NULLS LAST, CAST(lon AS VARCHAR) ASC NULLS LAST,
+           tz_id ASC NULLS LAST, lt ASC NULLS LAST, CAST(epoch AS VARCHAR) ASC NULLS LAST) AS rn
+  FROM r
+), h AS (
+  SELECT location_name, batch_id, md5(concat_ws('', region, country, lat_text, lon_text)) AS attr_hash FROM w WHERE rn = 1
+), l AS (
+  SELECT *, lag(batch_id) OVER (PARTITION BY location_name ORDER BY batch_id ASC NULLS LAST) AS previous_batch_id,
+         lag(attr_hash) OVER (PARTITION BY location_name ORDER BY batch_id ASC NULLS LAST) AS previous_hash,
+         row_number() OVER (PARTITION BY location_name ORDER BY batch_id ASC NULLS LAST) AS k
+  FROM h
+)
+SELECT location_name, batch_id, attr_hash, previous_batch_id, previous_hash FROM l
+WHERE k = 1 OR attr_hash IS DISTINCT FROM previous_hash
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from meteostar.jobs import feed, extract, ledger, reports, star, statements as Q
+from meteostar.jobs import extract, feed, ledger, reports, runs, star, statements as Q
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -38,6 +38,19 @@ CASES = {
     "air_fact_view": (feed.air_fact_view, Q.AIR_FACT_VIEW_SQL),
     "dim_location_upsert": (star.dim_location_upsert, Q.DIM_LOCATION_UPSERT_SQL),
     "fact_weather_upsert": (star.fact_weather_upsert, Q.FACT_WEATHER_UPSERT_SQL),
+    "raw_location": (feed.raw_location, Q.RAW_LOCATION_SQL),
+    "raw_condition": (feed.raw_condition, Q.RAW_CONDITION_SQL),
+    "raw_air_quality": (feed.raw_air_quality, Q.RAW_AIR_QUALITY_SQL),
+    "raw_observation": (feed.raw_observation, Q.RAW_OBSERVATION_SQL),
+    "lineage_stamp": (feed.lineage_stamp, Q.LINEAGE_STAMP_SQL),
+    "next_run_id": (ledger.next_run_id, Q.NEXT_RUN_ID_SQL),
+    "run_status_merge": (ledger.run_status_merge, Q.RUN_STATUS_MERGE_SQL),
+    "registry_get_or_create": (ledger.registry_get_or_create, Q.REGISTRY_GET_OR_CREATE_SQL),
+    "invalid_value_profile": (reports.invalid_value_profile, Q.INVALID_VALUE_PROFILE_SQL),
+    "late_observations_unpublished": (reports.late_observations_unpublished, Q.LATE_OBSERVATIONS_UNPUBLISHED_SQL),
+    "location_change_log": (reports.location_change_log, Q.LOCATION_CHANGE_LOG_SQL),
+    "load_raw_layer": (runs.load_raw_layer, Q.LOAD_RAW_LAYER_SQL),
+    "publish_to_warehouse": (runs.publish_to_warehouse, Q.PUBLISH_TO_WAREHOUSE_SQL),
 }
 
 
