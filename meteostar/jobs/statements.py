@@ -629,3 +629,123 @@ WITH r AS (
 SELECT location_name, batch_id, attr_hash, previous_batch_id, previous_hash FROM l
 WHERE k = 1 OR attr_hash IS DISTINCT FROM previous_hash
 """
+
+_EPOCH_DIGITS = f"CASE WHEN regexp_full_match({_clean('localtime_epoch')}, '[0-9]+') THEN TRY_CAST({_clean('localtime_epoch')} AS BIGINT) END"
+
+EPOCH_TO_TIMESTAMP_SQL = f"""
+SELECT localtime_epoch AS epoch_raw, timezone({ZONE_SQL}, to_timestamp({_EPOCH_DIGITS})) AS location_time,
+       coalesce(timezone({ZONE_SQL}, to_timestamp({_EPOCH_DIGITS})), TIMESTAMP '1900-01-01 00:00:00') AS air_time
+FROM feed_rows
+"""
+
+SENTINEL_DATETIME_SQL = """
+WITH t AS (SELECT last_updated AS last_updated_raw,
+                  CASE WHEN last_updated IS NULL THEN NULL
+                       WHEN length(trim(last_updated)) < 10 THEN TIMESTAMP '1900-01-01 00:00:00'
+                       ELSE coalesce(try_strptime(trim(last_updated), '%Y-%m-%d %H:%M'),
+                                     try_strptime(trim(last_updated), '%Y-%m-%d')) END AS observation_time
+           FROM feed_rows)
+SELECT last_updated_raw, CAST(observation_time AS DATE) AS observation_date, observation_time FROM t
+"""
+
+CHANGE_HASH_SQL = f"""
+SELECT {_clean('condition_code')} AS condition_code,
+       md5(concat_ws('', {_clean('condition_code')}, {_clean('condition_text')}, {_clean('condition_icon')})) AS condition_hash,
+       md5(concat_ws('', {', '.join(_clean(c) for c in ['temp_c', 'humidity', 'precip_mm', 'uv', 'wind_kph', 'pressure_mb', 'vis_km', 'is_day'])})) AS observation_hash
+FROM feed_rows
+"""
+
+JSON_FIELD_SQL = f"""
+SELECT execution_id, location_name, {_clean('condition_code')} AS condition_id, {_clean('condition_icon')} AS icon
+FROM feed_rows
+"""
+
+DROPPED_STAR_ROWS_SQL = f"""
+WITH o AS ({STG_OBSERVATION_SQL}), a AS ({STG_AIR_QUALITY_SQL})
+SELECT 'weather' AS kind, observation_id AS row_id, location_id, observation_time,
+       CASE WHEN location_id NOT IN (SELECT location_id FROM dim_location) OR location_id IS NULL THEN 'unknown_location'
+            ELSE 'unknown_date' END AS reason
+FROM o
+WHERE location_id IS NULL OR location_id NOT IN (SELECT location_id FROM dim_location)
+   OR observation_date IS NULL OR observation_date NOT IN (SELECT full_date FROM dim_date)
+UNION ALL
+SELECT 'air', aq_id, location_id, observation_time,
+       CASE WHEN location_id NOT IN (SELECT location_id FROM dim_location) OR location_id IS NULL THEN 'unknown_location'
+            ELSE 'unknown_date' END
+FROM a
+WHERE location_id IS NULL OR location_id NOT IN (SELECT location_id FROM dim_location)
+   OR CAST(observation_time AS DATE) NOT IN (SELECT full_date FROM dim_date)
+"""
+
+DIM_INSERT_MISSING_SQL = f"""
+WITH u AS ({DIM_LOCATION_UPSERT_SQL})
+SELECT location_sk, location_id, city, region, country, lat, lon, tz_id, "localtime", localtime_epoch, hash_key,
+       updated_at, false AS inserted FROM dim_location
+UNION ALL
+SELECT location_sk, location_id, city, region, country, lat, lon, tz_id, "localtime", localtime_epoch, hash_key,
+       updated_at, true FROM u WHERE location_id NOT IN (SELECT location_id FROM dim_location)
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH u AS ({DIM_LOCATION_UPSERT_SQL}),
+s AS (SELECT u.action FROM u WHERE u.location_id IN (SELECT location_id FROM ({STG_LOCATION_SQL}))),
+a AS (SELECT * FROM (VALUES ('insert'), ('update'), ('unchanged')) t(action))
+SELECT 'dim_location' AS table_name, a.action, (SELECT count(*) FROM s WHERE s.action = a.action) AS rows FROM a
+UNION ALL SELECT 'dim_location', 'total', (SELECT count(*) FROM s)
+"""
+
+_AIR_ALL = _AIR + ["us_epa_index", "gb_defra_index"]
+
+FACT_AQ_UPSERT_SQL = f"""
+WITH src AS (
+  SELECT l.location_sk, d.date_sk, s.observation_time, {', '.join(f's.{c}' for c in _AIR_ALL)}, s.source_system, s.batch_id
+  FROM ({STG_AIR_QUALITY_SQL}) s JOIN dim_location l ON l.location_id = s.location_id
+  JOIN dim_date d ON d.full_date = CAST(s.observation_time AS DATE)
+), j AS (
+  SELECT t.*, {', '.join(f'src.{c} AS s_{c}' for c in ['location_sk', 'date_sk', 'observation_time', 'source_system', 'batch_id'] + _AIR_ALL)},
+         t.location_sk IS NOT NULL AS in_t, src.location_sk IS NOT NULL AS in_s
+  FROM fact_air_quality_daily t FULL OUTER JOIN src
+    ON t.location_sk = src.location_sk AND t.observation_time = src.observation_time
+), a AS (
+  SELECT *, NOT in_t AS ins, in_t AND in_s AND (pm2_5 IS DISTINCT FROM s_pm2_5 OR co IS DISTINCT FROM s_co) AS upd FROM j
+)
+SELECT coalesce(location_sk, s_location_sk) AS location_sk, CASE WHEN ins THEN s_date_sk ELSE date_sk END AS date_sk,
+       coalesce(observation_time, s_observation_time) AS observation_time,
+       {', '.join(f'CASE WHEN ins OR upd THEN s_{c} ELSE {c} END AS {c}' for c in _AIR_ALL)},
+       CASE WHEN ins THEN s_source_system ELSE source_system END AS source_system,
+       CASE WHEN ins OR upd THEN s_batch_id ELSE batch_id END AS batch_id,
+       CASE WHEN ins OR upd THEN TIMESTAMP '2025-12-01 00:00:00' ELSE loaded_at END AS loaded_at,
+       CASE WHEN ins THEN 'insert' WHEN upd THEN 'update' ELSE 'unchanged' END AS action
+FROM a
+"""
+
+FACT_REPLACE_DAY_SQL = f"""
+WITH u AS ({FACT_WEATHER_UPSERT_SQL})
+SELECT * EXCLUDE (action) FROM u WHERE observation_date = DATE '2025-11-25'
+UNION ALL
+SELECT * FROM fact_weather_daily WHERE observation_date IS DISTINCT FROM DATE '2025-11-25'
+"""
+
+_WEATHER_SOURCE_KEYS = f"""
+SELECT l.location_sk, s.observation_time
+FROM ({STG_OBSERVATION_SQL}) s JOIN dim_location l ON l.location_id = s.location_id
+JOIN dim_date d ON d.full_date = s.observation_date
+"""
+
+PUBLISH_LATE_DAYS_SQL = f"""
+WITH u AS ({FACT_WEATHER_UPSERT_SQL}),
+k AS ({_WEATHER_SOURCE_KEYS}),
+staged AS (SELECT u.* FROM u JOIN k ON k.location_sk = u.location_sk AND k.observation_time = u.observation_time),
+days AS (SELECT DISTINCT observation_date FROM staged)
+SELECT * EXCLUDE (action, loaded_at) FROM staged
+UNION ALL
+SELECT * EXCLUDE (loaded_at) FROM fact_weather_daily
+WHERE observation_date IS NULL OR observation_date NOT IN (SELECT observation_date FROM days)
+"""
+
+TABLE_COPY_SQL = "SELECT * FROM dim_location"
+
+TRUNCATE_LOAD_SQL = """
+SELECT 'raw_weather_observation' AS table_name, count(*) AS rows_written
+FROM feed_rows WHERE file_name = 'weatherapi_20251125.csv'
+"""

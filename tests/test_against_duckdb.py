@@ -2,7 +2,7 @@
 
 import pytest
 
-from meteostar.jobs import extract, feed, ledger, reports, runs, star, statements as Q
+from meteostar.jobs import extract, feed, landing, ledger, reports, runs, star, statements as Q
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -51,6 +51,18 @@ CASES = {
     "location_change_log": (reports.location_change_log, Q.LOCATION_CHANGE_LOG_SQL),
     "load_raw_layer": (runs.load_raw_layer, Q.LOAD_RAW_LAYER_SQL),
     "publish_to_warehouse": (runs.publish_to_warehouse, Q.PUBLISH_TO_WAREHOUSE_SQL),
+    "epoch_to_timestamp": (feed.epoch_to_timestamp, Q.EPOCH_TO_TIMESTAMP_SQL),
+    "sentinel_datetime": (feed.sentinel_datetime, Q.SENTINEL_DATETIME_SQL),
+    "change_hash": (feed.change_hash, Q.CHANGE_HASH_SQL),
+    "json_field": (feed.json_field, Q.JSON_FIELD_SQL),
+    "dropped_star_rows": (star.dropped_star_rows, Q.DROPPED_STAR_ROWS_SQL),
+    "dim_insert_missing": (star.dim_insert_missing, Q.DIM_INSERT_MISSING_SQL),
+    "load_audit": (star.load_audit, Q.LOAD_AUDIT_SQL),
+    "fact_aq_upsert": (star.fact_aq_upsert, Q.FACT_AQ_UPSERT_SQL),
+    "fact_replace_day": (star.fact_replace_day, Q.FACT_REPLACE_DAY_SQL),
+    "publish_late_days": (star.publish_late_days, Q.PUBLISH_LATE_DAYS_SQL),
+    "table_copy": (landing.table_copy, Q.TABLE_COPY_SQL),
+    "truncate_load": (landing.truncate_load, Q.TRUNCATE_LOAD_SQL),
 }
 
 
