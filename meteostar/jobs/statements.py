@@ -749,3 +749,107 @@ TRUNCATE_LOAD_SQL = """
 SELECT 'raw_weather_observation' AS table_name, count(*) AS rows_written
 FROM feed_rows WHERE file_name = 'weatherapi_20251125.csv'
 """
+
+_FIELD_RE = '(?:"(?:[^"]|"")*"|[^,"]*)'
+_FIELDS = ("list_transform(regexp_extract_all(',' || {t}, ',(\"(?:[^\"]|\"\")*\"|[^,\"]*)', 1), "
+           "lambda x: CASE WHEN starts_with(x, '\"') THEN replace(x[2:-2], '\"\"', '\"') ELSE x END)")
+
+_BOUND_LINES = f"""
+WITH h AS (
+  SELECT file_name, starts_with(text, chr(65279)) AS has_bom,
+         list_transform({_FIELDS.format(t="regexp_replace(text, '^' || chr(65279), '')")}, lambda x: trim(x)) AS header
+  FROM feed_lines WHERE line_no = 1
+), d AS (
+  SELECT file_name, line_no, text, regexp_full_match(text, '{_FIELD_RE}(?:,{_FIELD_RE})*') AS ok
+  FROM feed_lines WHERE line_no > 1 AND text <> ''
+), b AS (
+  SELECT d.*, h.header, CASE WHEN d.ok THEN {_FIELDS.format(t="d.text")} END AS fields FROM d JOIN h USING (file_name)
+)
+"""
+
+CSV_SCAN_BY_HEADER_SQL = _BOUND_LINES + "SELECT file_name, line_no, " + ", ".join(
+    f'fields[list_position(header, \'{c}\')] AS "{c}"' for c in _SNAPSHOT
+) + " FROM b WHERE ok"
+
+DATED_FILE_SCAN_SQL = _BOUND_LINES + (
+    "SELECT file_name, line_no, DATE '2025-11-25' AS file_date, "
+    + ", ".join(f'fields[list_position(header, \'{c}\')] AS "{c}"' for c in _SNAPSHOT)
+    + " FROM b WHERE ok AND regexp_extract(file_name, '([^/]*)$', 1) = 'weatherapi_20251125.csv'"
+)
+
+_LAYOUT_V3 = _SNAPSHOT
+_LAYOUT_V2 = [c for c in _SNAPSHOT if c not in ("localtime_epoch", "is_day", "condition_icon")]
+_LAYOUT_V1 = [c for c in _LAYOUT_V2 if c not in ("country", "lat", "lon", "tz_id", "localtime", "gust_kph", "gust_mph")]
+
+
+def _list(cols: list[str]) -> str:
+    return "[" + ", ".join(f"'{c}'" for c in cols) + "]"
+
+
+LAYOUT_DRIFT_PROFILE_SQL = _BOUND_LINES.replace("JOIN h USING (file_name)", "LEFT JOIN h USING (file_name)") + f"""
+SELECT h.file_name, CAST(len(h.header) AS INTEGER) AS header_columns,
+       CASE WHEN h.header = {_list(_LAYOUT_V1)} THEN 'v1' WHEN h.header = {_list(_LAYOUT_V2)} THEN 'v2'
+            WHEN h.header = {_list(_LAYOUT_V3)} THEN 'v3' ELSE 'other' END AS layout,
+       h.has_bom,
+       count(b.line_no) AS data_lines,
+       count(*) FILTER (WHERE b.ok AND len(b.fields) < len(h.header)) AS short_lines,
+       count(*) FILTER (WHERE b.ok AND len(b.fields) > len(h.header)) AS long_lines,
+       count(*) FILTER (WHERE b.line_no IS NOT NULL AND NOT b.ok) AS bad_lines
+FROM h LEFT JOIN b USING (file_name)
+GROUP BY h.file_name, h.header, h.has_bom
+"""
+
+REQUEST_PLAN_SQL = """
+SELECT coalesce(regexp_replace(code, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '') AS code,
+       'https://api.weather.example/v1/current.json?key=API_KEY&q='
+       || replace(coalesce(regexp_replace(api_name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), ''), ' ', '%20')
+       || '&aqi=yes' AS url
+FROM location_catalogue
+"""
+
+SNAPSHOT_CSV_SINK_SQL = """
+WITH days AS (SELECT DISTINCT file_name FROM feed_rows
+              WHERE localtime_epoch IS NOT NULL OR is_day IS NOT NULL OR condition_icon IS NOT NULL)
+SELECT file_name, count(*) AS data_lines FROM feed_rows WHERE file_name IN (SELECT file_name FROM days) GROUP BY 1
+"""
+
+_REQUIRED_PATHS = (
+    [f"$.location.{f}" for f in ["country", "lat", "lon", "tz_id", "localtime_epoch", "localtime"]]
+    + [f"$.current.{f}" for f in ["last_updated", "is_day", "humidity", "cloud", "wind_degree", "wind_dir", "temp_c",
+                                  "temp_f", "feelslike_c", "feelslike_f", "wind_kph", "wind_mph", "gust_kph",
+                                  "gust_mph", "pressure_mb", "pressure_in", "precip_mm", "precip_in", "uv", "vis_km",
+                                  "vis_miles"]]
+    + [f"$.current.condition.{f}" for f in ["text", "icon", "code"]]
+    + [f'$.current.air_quality."{f}"' for f in ["us-epa-index", "gb-defra-index", "co", "no2", "o3", "so2", "pm2_5",
+                                                "pm10"]]
+)
+_REASON = (
+    "CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status' "
+    "WHEN body IS NULL OR NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'parse_error' "
+    "WHEN " + " OR ".join(f"json_extract_string(body, '{p}') IS NULL" for p in _REQUIRED_PATHS)
+    + " THEN 'missing_field' END"
+)
+
+REJECT_SPLIT_SQL = f"""
+SELECT execution_id, location_code, http_status, ({_REASON}) IS NULL AS accepted, {_REASON} AS reason
+FROM api_responses
+"""
+
+BATCH_COMPLETENESS_SQL = f"""
+WITH codes AS (SELECT DISTINCT coalesce(regexp_replace(code, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '') AS code
+               FROM location_catalogue),
+good AS (SELECT DISTINCT execution_id,
+                coalesce(regexp_replace(location_code, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '') AS code
+         FROM api_responses WHERE ({_REASON}) IS NULL),
+ok AS (SELECT g.execution_id, g.code FROM good g JOIN codes c ON c.code = g.code),
+b AS (SELECT DISTINCT execution_id FROM api_responses),
+s AS (SELECT b.execution_id, count(ok.code) AS succeeded FROM b LEFT JOIN ok USING (execution_id) GROUP BY 1),
+f AS (SELECT b.execution_id, list_sort(list(c.code)) AS failed_codes FROM b, codes c
+      WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.execution_id = b.execution_id AND ok.code = c.code)
+      GROUP BY 1)
+SELECT s.execution_id, (SELECT count(*) FROM codes) AS expected, s.succeeded,
+       (SELECT count(*) FROM codes) - s.succeeded AS failed, coalesce(f.failed_codes, []) AS failed_codes,
+       (SELECT count(*) FROM codes) - s.succeeded = 0 AS accepted,
+       CASE WHEN (SELECT count(*) FROM codes) - s.succeeded = 0 THEN s.succeeded ELSE 0 END AS records
+FROM s LEFT JOIN f USING (execution_id)
+"""

@@ -63,6 +63,13 @@ CASES = {
     "publish_late_days": (star.publish_late_days, Q.PUBLISH_LATE_DAYS_SQL),
     "table_copy": (landing.table_copy, Q.TABLE_COPY_SQL),
     "truncate_load": (landing.truncate_load, Q.TRUNCATE_LOAD_SQL),
+    "csv_scan_by_header": (landing.csv_scan_by_header, Q.CSV_SCAN_BY_HEADER_SQL),
+    "dated_file_scan": (landing.dated_file_scan, Q.DATED_FILE_SCAN_SQL),
+    "layout_drift_profile": (landing.layout_drift_profile, Q.LAYOUT_DRIFT_PROFILE_SQL),
+    "request_plan": (extract.request_plan, Q.REQUEST_PLAN_SQL),
+    "snapshot_csv_sink": (landing.snapshot_csv_sink, Q.SNAPSHOT_CSV_SINK_SQL),
+    "reject_split": (extract.reject_split, Q.REJECT_SPLIT_SQL),
+    "batch_completeness": (extract.batch_completeness, Q.BATCH_COMPLETENESS_SQL),
 }
 
 
