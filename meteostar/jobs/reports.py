@@ -113,3 +113,18 @@ def location_change_log(spark: SparkSession, root: str) -> DataFrame:
     return with_prev.where(F.col("_first") | ~F.col("attr_hash").eqNullSafe(F.col("previous_hash"))).select(
         "location_name", "batch_id", "attr_hash", "previous_batch_id", "previous_hash"
     )
+
+
+def rejected_key_report(spark: SparkSession, root: str, zone: str = "Asia/Ho_Chi_Minh") -> DataFrame:
+    """Staged keys that typing rejects, per staging table, batch and reason.
+
+    Observation keys fail on a humidity or cloud that is not a small integer, air-quality keys on a
+    pollutant or index that is not a number; such keys stay out of the staging tables and the facts.
+    """
+    snap = raw.clean_snapshot(feed(spark, root))
+    obs = staging.rejected(staging.stg_observation_all(snap)).select(
+        F.lit("stg_weather_observation").alias("table_name"), "batch_id", "reject_reason")
+    aq = staging.rejected(staging.stg_air_quality_all(snap, zone)).select(
+        F.lit("stg_air_quality").alias("table_name"), "batch_id", "reject_reason")
+    return obs.unionByName(aq).groupBy("table_name", "batch_id", F.col("reject_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("keys"))

@@ -13,6 +13,7 @@ days; all row work runs as Spark jobs.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from meteostar.store import Store
 from meteostar.workspace import shared_root
 
 FACT_DAY = {"fact_weather_daily": "observation_date", "fact_air_quality_daily": "date_sk"}
+CONCURRENT_ACTIONS = 4
 STAGE_TYPES = dict(zip(S.STAGES, ["extract", "load_staging", "transform", "load_warehouse"]))
 
 
@@ -130,10 +132,22 @@ class Deployment:
 
 # Stages ---------------------------------------------------------------------------------------
 
+def concurrently(tasks: dict[str, callable]) -> dict:
+    """Run independent Spark actions from a few driver threads at once; results by name.
+
+    The actions write different tables, so they can share the cluster; the first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=min(CONCURRENT_ACTIONS, len(tasks)) or 1) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_raw(dep: Deployment, day_rows: DataFrame, run_id: str) -> DataFrame:
     """Replace the four raw tables with one day's snapshot rows; return rows written per table."""
     snap = raw.clean_snapshot(day_rows)
-    counts = [(name, dep.staging.write(name, table)) for name, table in raw.raw_tables(snap, run_id).items()]
+    tables = raw.raw_tables(snap, run_id)
+    written = concurrently({name: (lambda n=name, t=table: dep.staging.write(n, t)) for name, table in tables.items()})
+    counts = [(name, written[name]) for name in tables]
     return dep.spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
@@ -169,25 +183,34 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
     snap = snap.persist()
     staged_obs = staging.stg_observation_all(snap).persist()
     staged_aq = staging.stg_air_quality_all(snap, zone).persist()
-    staged_counts = {
-        "stg_location": st.write("stg_location", staging.stg_location(snap, zone)),
-        "stg_weather_condition": st.write("stg_weather_condition", staging.stg_condition(snap)),
-        "stg_weather_observation": st.write("stg_weather_observation", staging.accepted(staged_obs).drop("last_updated")),
-        "stg_air_quality": st.write("stg_air_quality", staging.accepted(staged_aq)),
+    outputs = {
+        "stg_location": staging.stg_location(snap, zone),
+        "stg_weather_condition": staging.stg_condition(snap),
+        "stg_weather_observation": staging.accepted(staged_obs).drop("last_updated"),
+        "stg_air_quality": staging.accepted(staged_aq),
+        "quarantine_observation": staging.rejected(staged_obs),
+        "quarantine_air_quality": staging.rejected(staged_aq),
     }
-    st.write("quarantine_observation", staging.rejected(staged_obs))
-    st.write("quarantine_air_quality", staging.rejected(staged_aq))
+    written = concurrently({name: (lambda n=name, df=df: st.write(n, df)) for name, df in outputs.items()})
+    staged_counts = {n: written[n] for n in ["stg_location", "stg_weather_condition", "stg_weather_observation",
+                                             "stg_air_quality"]}
     for frame in (staged_obs, staged_aq, snap):
         frame.unpersist()
     obs, aq = st.read("stg_weather_observation"), st.read("stg_air_quality")
 
-    dims = {}
-    for name, upsert, staged_name in [("dim_location", star.dim_location_upsert, "stg_location"),
-                                      ("dim_weather_condition", star.dim_condition_upsert, "stg_weather_condition")]:
+    def merge_dimension(name, upsert, staged_name):
         merged = upsert(dep.table(st, name), st.read(staged_name), run_ts, source_flag="_from_source").persist()
         st.write(name, merged.drop("action", "_from_source"))
-        dims[name] = spark.createDataFrame(_counts(merged, name).collect())
+        counts = _counts(merged, name).collect()
         merged.unpersist()
+        return counts
+
+    dim_counts = concurrently({
+        "dim_location": lambda: merge_dimension("dim_location", star.dim_location_upsert, "stg_location"),
+        "dim_weather_condition": lambda: merge_dimension("dim_weather_condition", star.dim_condition_upsert,
+                                                         "stg_weather_condition"),
+    })
+    dims = {name: spark.createDataFrame(rows) for name, rows in dim_counts.items()}
 
     loc, cond, cal = dep.table(st, "dim_location"), dep.table(st, "dim_weather_condition"), st.read("dim_date")
     weather_keyed = star.weather_star_lookup(obs, loc, cond, cal)
@@ -197,11 +220,7 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
     if latest_batch_wins:
         weather_src = star.latest_batch_per_key(weather_src, ["location_sk", "observation_time"])
         air_src = star.latest_batch_per_key(air_src, ["location_sk", "observation_time"])
-    facts = {}
-    for name, source, spec, staged_rows, keyed in [
-        ("fact_weather_daily", weather_src, star.WEATHER_MERGE, obs, weather_keyed),
-        ("fact_air_quality_daily", air_src, star.AIR_MERGE, aq, air_keyed),
-    ]:
+    def merge_facts(name, source, spec, staged_rows, keyed):
         merged, _, days = star.merge_touched_days(dep.table(st, name), source, source_flag="_from_source", **spec)
         merged = merged.checkpoint()
         day_col = FACT_DAY[name]
@@ -209,7 +228,13 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
         if day_col == "date_sk":
             day_list = [int(f"{d:%Y%m%d}") for d in day_list]
         st.replace_days(name, merged.drop("action", "_from_source"), day_list, day_col)
-        facts[name] = _counts(merged, name, dropped=_difference(staged_rows, keyed))
+        return _counts(merged, name, dropped=_difference(staged_rows, keyed)).collect()
+
+    fact_counts = concurrently({
+        "fact_weather_daily": lambda: merge_facts("fact_weather_daily", weather_src, star.WEATHER_MERGE, obs, weather_keyed),
+        "fact_air_quality_daily": lambda: merge_facts("fact_air_quality_daily", air_src, star.AIR_MERGE, aq, air_keyed),
+    })
+    facts = {name: spark.createDataFrame(rows) for name, rows in fact_counts.items()}
 
     parts = [spark.createDataFrame([(t, n, 0, 0, 0) for t, n in staged_counts.items()],
                                    "table_name string, rows_inserted bigint, rows_updated bigint, "
