@@ -96,7 +96,8 @@ class Store:
         empty = rows.limit(0).drop(day_col)
         for day in days:
             if day not in present:
-                empty.write.mode("overwrite").parquet(f"{path}/{day_col}={day.isoformat()}")
+                value = day.isoformat() if isinstance(day, dt.date) else str(day)
+                empty.write.mode("overwrite").parquet(f"{path}/{day_col}={value}")
 
     def new_run_folder(self, label: str) -> str:
         stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
