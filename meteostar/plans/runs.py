@@ -6,7 +6,7 @@ opens a run in the ledger, is skipped when its (stage, day) already succeeded, a
 with true row counts or failure with the error. Stages are idempotent: rerunning one rewrites the same
 table versions or day partitions.
 
-The driver only orchestrates: it reads small ledger answers (one id, one flag) and the bounded list of
+The Spark driver only orchestrates: it reads small ledger answers (one id, one flag) and the bounded list of
 days; all row work runs as Spark jobs.
 """
 
@@ -133,7 +133,7 @@ class Deployment:
 # Stages ---------------------------------------------------------------------------------------
 
 def concurrently(tasks: dict[str, callable]) -> dict:
-    """Run independent Spark actions from a few driver threads at once; results by name.
+    """Run independent Spark actions from a few Spark driver threads at once; results by name.
 
     The actions write different tables, so they can share the cluster; the first error is raised.
     """
