@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteostar import schemas as S
 from meteostar.functions import clean, concat_md5, digits_long, guarded_double, guarded_int, strict_small_int
 from meteostar.jobs.feed import feed
-from meteostar.operators.dedup import batch_desc, latest_per_key, text_asc
+from meteostar.operators.dedup import latest_per_key, text_asc
 from meteostar.plans import raw, staging
 from meteostar.sources.csv_lines import snapshot_day
 

@@ -96,9 +96,6 @@ def upsert(
     return joined.select(*out, action.alias(action_col), *flag)
 
 
-def source_ref(c: str) -> Column:
-    """Refer to a source column inside insert_values or update_values of upsert."""
-    return F.col(f"{_SRC}{c}")
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: list[str], flag: str = "inserted") -> DataFrame:

@@ -183,9 +183,4 @@ def success_gate(log: DataFrame, config: DataFrame) -> DataFrame:
     return gate.withColumn("pending", ~F.col("done"))
 
 
-def pending_work(gate: DataFrame) -> DataFrame:
-    return gate.where("pending").select("stage", "run_date")
 
-
-def done_work(gate: DataFrame) -> DataFrame:
-    return gate.where("done").select("stage", "run_date")

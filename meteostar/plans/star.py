@@ -178,7 +178,3 @@ def fact_replace_day(target: DataFrame, source: DataFrame, day: dt.date) -> Data
     days = spark.createDataFrame([(day,)], "d date")
     return replace_days(target, source, F.col("observation_date"), days)
 
-
-def replace_touched_days(target: DataFrame, staged: DataFrame, days: DataFrame) -> DataFrame:
-    """Target rows on days no staged row touches, plus every staged row of the touched days."""
-    return replace_days(target, staged, F.col("observation_date"), days)

@@ -9,7 +9,6 @@ operator of the store removes them.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -98,12 +97,3 @@ class Store:
             if day not in present:
                 value = day.isoformat() if isinstance(day, dt.date) else str(day)
                 empty.write.mode("overwrite").parquet(f"{path}/{day_col}={value}")
-
-    def new_run_folder(self, label: str) -> str:
-        stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.root}/_runs/{label}-{stamp}-{os.getpid()}"
-
-
-def read_partitioned(df: DataFrame, day_col: str) -> DataFrame:
-    """Day partition columns come back as dates; keep their declared type."""
-    return df.withColumn(day_col, F.col(day_col).cast("date"))
