@@ -181,6 +181,3 @@ def success_gate(log: DataFrame, config: DataFrame) -> DataFrame:
     )
     gate = grid.join(done, ["stage", "run_date"], "left").withColumn("done", F.coalesce("done", F.lit(False)))
     return gate.withColumn("pending", ~F.col("done"))
-
-
-

@@ -177,4 +177,3 @@ def fact_replace_day(target: DataFrame, source: DataFrame, day: dt.date) -> Data
     spark = target.sparkSession
     days = spark.createDataFrame([(day,)], "d date")
     return replace_days(target, source, F.col("observation_date"), days)
-
