@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may have to be broadcast to every task; larger sides are shuffled instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a side may have to be broadcast to every task; larger sides are shuffled instead. Lookup sides
+# are projected to a key and a surrogate (about 50 bytes a row), so this bounds a broadcast near 25 MB.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
