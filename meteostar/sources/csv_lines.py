@@ -66,9 +66,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_by_header(lines: DataFrame, max_header_rows: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
+def bind_by_header(lines: DataFrame, max_header_rows: int = 200_000) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): every well-formed data line as the 43 snapshot columns bound by header name,
-    and the lines that could not be split, with file and line number."""
+    and the lines that could not be split, with file and line number.
+
+    The header side has one row per file (about 250 bytes); it is broadcast when there are at most
+    max_header_rows files, else joined by a shuffle on the file name.
+    """
     split = split_lines(lines)
     head = broadcast_if_small(headers(lines).drop("has_bom", "header"), max_header_rows)
     bound = split.where("well_formed").join(head, "file_name", "inner")
