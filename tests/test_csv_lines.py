@@ -10,6 +10,7 @@ def lines(spark, rows):
 
 
 def test_fields_bind_by_header_name(spark):
+    # Made-up landed lines for the test: station names and values are invented.
     rows = [
         ("f/weatherapi_20251101.csv", 1, "﻿" + HEADER),
         ("f/weatherapi_20251101.csv", 2, 'E1,"Hà, Nội",21.5,"Trời ""oi"" bức"'),

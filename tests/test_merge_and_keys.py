@@ -66,6 +66,7 @@ def test_replace_days_empties_a_day_the_source_lacks(spark):
 
 
 def test_rank_keys_matches_sorted_order_on_any_partitioning(spark):
+    # Made-up station names for the test, with accents, case and a trailing space.
     names = ["Huế", "Hue", "Ắ", "a", "Z", "hà nội", "Hà Nội", "Trạm Trung Tâm", "Trạm Trung Tâm "] + [f"s{i:04d}" for i in range(300)]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     for parts in (1, 3, 16):
