@@ -79,7 +79,8 @@ class Deployment:
         opened = self.spark.createDataFrame(
             [(config_id, run_id, ledger.RUNNING, start, None, None, None, None)], S.PROCESS_LOG_DDL
         )
-        self.ledger.write("process_log", log.unionByName(opened))
+        # Opening a run only adds a row; closing it rewrites the log with the outcome applied.
+        self.ledger.append("process_log", opened.select(*log.columns))
         return run_id
 
     def close_run(self, run_id: str, status: str, end: dt.datetime, inserted: int, failed: int,
