@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from meteostar.llm.stored import stored, with_place
 from meteostar.workspace import run_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without space reserved ahead: there are as many stores as shuffle partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def squeezed(text: Column) -> Column:
@@ -49,8 +52,9 @@ class DedupState:
         """Fold rows (digest, n_chars, id, place) into the state, each landed row exactly once."""
         landed = f"{self.folder}/landed"
         rows.write.mode("append").parquet(landed)
-        before = self.spark.conf.get(PROVIDER)
-        self.spark.conf.set(PROVIDER, ROCKSDB)
+        before = {k: self.spark.conf.get(k, None) for k in STATE_SETTINGS}
+        for k, v in STATE_SETTINGS.items():
+            self.spark.conf.set(k, v)
         try:
             query = (
                 self.spark.readStream.schema(rows.schema).parquet(landed)
@@ -60,7 +64,8 @@ class DedupState:
             )
             query.awaitTermination()
         finally:
-            self.spark.conf.set(PROVIDER, before)
+            for k, v in before.items():
+                self.spark.conf.unset(k) if v is None else self.spark.conf.set(k, v)
 
     def rows(self) -> DataFrame:
         """All rows added so far."""
