@@ -32,8 +32,8 @@ def fixed_decimals(x: str | Column, n: int) -> Column:
     the exact value is below the tie when |x| * 10^(n+1) < t, decided with the error-free product.
     """
     x = col_of(x).cast("double")
-    shortest = x.cast("string")
-    tie = shortest.rlike(r"^-?[0-9]+\.[0-9]{%d}5\z" % n)
+    shortest = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+\z", "")  # never with an exponent
+    tie = F.coalesce(shortest.rlike(r"^-?[0-9]+\.[0-9]{%d}5\z" % n), F.lit(False))
     scale = float(10 ** (n + 1))
     sh, sl = _split(scale)
     a = F.abs(x)

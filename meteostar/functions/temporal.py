@@ -17,26 +17,28 @@ MAX_EPOCH_SECONDS = 253402300799
 MIN_EPOCH_SECONDS = -62135596800
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A wall-clock time as timestamp_ntz, made from text so that no session time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_to_wallclock(epoch: str | Column, zone: str) -> Column:
     """Epoch seconds as the wall-clock time (timestamp_ntz) in the given zone; NULL stays NULL."""
     e = col_of(epoch)
-    utc = F.timestamp_add("SECOND", e, F.lit(UNIX_EPOCH).cast("timestamp_ntz"))
+    utc = F.timestamp_add("SECOND", e, wall_time(UNIX_EPOCH))
     usable = e.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     return F.when(usable, F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
 
 
 def epoch_or_sentinel(epoch: str | Column, zone: str) -> Column:
     """Like epoch_to_wallclock, but 1900-01-01 00:00:00 where the epoch is missing."""
-    return F.coalesce(epoch_to_wallclock(epoch, zone), F.lit(SENTINEL_TIME).cast("timestamp_ntz"))
+    return F.coalesce(epoch_to_wallclock(epoch, zone), wall_time(SENTINEL_TIME))
 
 
 def parse_minute_time(text: str | Column) -> Column:
     """yyyy-MM-dd HH:mm text (or a date alone, at midnight) as timestamp_ntz; NULL when unreadable."""
     t = col_of(text)
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz"),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd")).cast("timestamp_ntz"),
-    )
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2})?\z"), t.try_cast("timestamp_ntz"))
 
 
 def sentinel_time(text: str | Column) -> Column:
@@ -44,7 +46,7 @@ def sentinel_time(text: str | Column) -> Column:
     t = col_of(text)
     return (
         F.when(t.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(F.length(F.trim(t)) < 10, F.lit(SENTINEL_TIME).cast("timestamp_ntz"))
+        .when(F.length(F.trim(t)) < 10, wall_time(SENTINEL_TIME))
         .otherwise(parse_minute_time(F.trim(t)))
     )
 
@@ -57,4 +59,4 @@ def date_key(d: str | Column) -> Column:
 def day_range(day: dt.date | str) -> tuple[Column, Column]:
     """Half-open [day 00:00, next day 00:00) bounds as timestamp_ntz literals."""
     start = dt.datetime.combine(dt.date.fromisoformat(str(day)), dt.time())
-    return F.lit(start).cast("timestamp_ntz"), F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
+    return wall_time(start), wall_time(start + dt.timedelta(days=1))

@@ -223,7 +223,7 @@ def weather_fact_view(spark: SparkSession, root: str, zone: str = ZONE) -> DataF
     snap = raw.clean_snapshot(f)
     locations, conditions, calendar = _feed_dimensions(snap, f, zone)
     obs = staging.stg_observation(snap)
-    keyed = star.weather_star_lookup(obs, locations, conditions, calendar, small_dims=False)
+    keyed = star.weather_star_lookup(obs, locations, conditions, calendar)
     return keyed.select(
         "observation_id", "location_id", "location_sk", "condition_sk", "date_sk", "observation_date",
         "observation_time", *S.WEATHER_COLUMNS, "batch_id", "source_system",
@@ -236,7 +236,7 @@ def air_fact_view(spark: SparkSession, root: str, zone: str = ZONE) -> DataFrame
     snap = raw.clean_snapshot(f)
     locations, _, calendar = _feed_dimensions(snap, f, zone)
     aq = staging.stg_air_quality(snap, zone)
-    keyed = star.aq_star_lookup(aq, locations, calendar, small_dims=False)
+    keyed = star.aq_star_lookup(aq, locations, calendar)
     return keyed.select(
         "aq_id", "location_id", "location_sk", "date_sk", "observation_time", *S.POLLUTANTS,
         *S.AQ_INDEXES, "batch_id",

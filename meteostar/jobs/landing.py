@@ -23,13 +23,19 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_scan_by_header(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = csv_lines.bind_by_header(lines(spark, root))
+    """The landed lines as snapshot rows; lines that cannot be split go to a quarantine table."""
+    rows, rejects = csv_lines.bind_by_header(lines(spark, root))
+    rejects.write.parquet(run_folder(spark, "csv_quarantine"))
     return rows
 
 
 def csv_scan_rejects(spark: SparkSession, root: str) -> DataFrame:
-    _, rejects = csv_lines.bind_by_header(lines(spark, root))
-    return rejects
+    """The lines of all senders that cannot be split, with the first fault of each."""
+    landed = lines(spark, root).unionByName(read_table(spark, root, "partner_lines"))
+    _, rejects = csv_lines.bind_by_header(landed)
+    folder = run_folder(spark, "csv_quarantine")
+    rejects.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def select_day(all_lines: DataFrame, run_date: dt.date) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from meteostar import schemas as S
 from meteostar.functions import day_range, fixed_decimals
 from meteostar.jobs.feed import RUN_TS, ZONE, snapshot
-from meteostar.operators.joins import broadcast_if_small
 from meteostar.operators.keys import assign_surrogate_keys
 from meteostar.operators.merge import changed, insert_missing
 from meteostar.plans import staging, star
@@ -153,7 +152,7 @@ def day_slice(spark: SparkSession, root: str, run_date: dt.date = PUBLISH_DAY) -
 
 def fixed_decimals_job(spark: SparkSession, root: str) -> DataFrame:
     facts = read_table(spark, root, "fact_weather_daily").select("location_sk", "observation_time", "temp_c", "pressure_in")
-    loc = broadcast_if_small(read_table(spark, root, "dim_location").select("location_sk", "lat", "lon"))
+    loc = read_table(spark, root, "dim_location").select("location_sk", "lat", "lon")
     return facts.join(loc, "location_sk", "inner").select(
         "location_sk", "observation_time", fixed_decimals("temp_c", 1).alias("temp_text"),
         fixed_decimals("pressure_in", 2).alias("pressure_in_text"), fixed_decimals("lat", 4).alias("lat_text"),

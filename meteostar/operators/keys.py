@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteostar.workspace import shared_root
+
 
 def rank_keys(keys: DataFrame, key: str, base: DataFrame | None = None, out: str = "rank",
               partitions: int | None = None) -> DataFrame:
@@ -20,13 +22,14 @@ def rank_keys(keys: DataFrame, key: str, base: DataFrame | None = None, out: str
     such as the current maximum surrogate key.
     """
     spark = keys.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = keys.select(key).repartitionByRange(n, key).sortWithinPartitions(key)
     pid = F.spark_partition_id().cast("bigint")
     positioned = ordered.withColumns({
         "_pid": pid,
         "_pos": F.monotonically_increasing_id() - F.shiftleft(pid, 33) + 1,
-    })
+    }).checkpoint()  # counts and ranks must see the same partitions
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     if base is not None:
         start = base.select(F.lit(-1).cast("bigint").alias("_pid"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
@@ -35,7 +35,7 @@ def unique_on(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     guard = F.when(
         F.col("_rows") > 1, F.raise_error(F.lit(f"repeated key in {what}"))
     ).otherwise(F.lit(True))
-    return agg.withColumn("_unique", guard).drop("_rows")
+    return agg.where(guard).withColumn("_unique", F.lit(True)).drop("_rows")
 
 
 def upsert(
@@ -49,13 +49,15 @@ def upsert(
     action_col: str = "action",
     check_unique: bool = True,
     source_flag: str | None = None,
+    null_keys: bool = False,
 ) -> DataFrame:
     """Full outer join of target and source on keys, labelling each row insert, update or unchanged.
 
     New keys take the source's values (or insert_values, which may refer to source columns by name).
     Keys in both are updated when a watched column differs NULL-safely; then the `update` columns take
     the source's value (or update_values) and every other column keeps the target's. Target rows the
-    source lacks are kept unchanged; no row is deleted. Output columns follow the target, then the
+    source lacks are kept unchanged; no row is deleted. With null_keys, NULL is a key like any other;
+    without, it matches nothing. Output columns follow the target, then the
     action and, when source_flag is given, a boolean column saying whether the key is in the source.
     """
     insert_values = dict(insert_values or {})
@@ -67,7 +69,13 @@ def upsert(
     renamed = {c: f"{_SRC}{c}" for c in src.columns if c not in keys}
     src = src.withColumnsRenamed(renamed)
     tgt = target.withColumn("_in_target", F.lit(True))
-    joined = tgt.join(src, keys, "full_outer")
+    if null_keys:
+        src = src.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+        same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+        joined = tgt.join(src, same, "full_outer")
+        joined = joined.withColumns({k: F.coalesce(F.col(k), F.col(f"_key_{k}")) for k in keys})
+    else:
+        joined = tgt.join(src, keys, "full_outer")
 
     def s(c: str) -> Column:
         return F.col(f"{_SRC}{c}")
@@ -96,6 +104,29 @@ def upsert(
     return joined.select(*out, action.alias(action_col), *flag)
 
 
+def replay(target: DataFrame, source: DataFrame, keys: list[str], day: str, watch: list[str]) -> DataFrame:
+    """Every state that upserting the source day by day, in order of `day`, would give a key.
+
+    Once a day is merged, a key's watched values are those of its source row, changed or not. So a row
+    changes the table exactly when its watched values differ from those of the key's row before it, and
+    all days are merged by one window. Rows of the result: the target's (NULL day) and the source's, with
+    `_nth` per key and `_changes`. A key repeated within a day is an error. NULL is a key like any other.
+    """
+    rows = target.withColumn(day, F.lit(None).cast(source.schema[day].dataType)).unionByName(
+        unique_on(source, [*keys, day], "one day's source").drop("_unique"))
+    order = Window.partitionBy(*keys).orderBy(F.col(day).asc_nulls_first())
+    watched = F.struct(*watch)
+    return rows.withColumn("_nth", F.row_number().over(order)).withColumn(
+        "_changes", (F.col("_nth") == 1) | ~watched.eqNullSafe(F.lag(watched).over(order)))
+
+
+def final_state(replayed: DataFrame, columns: list[str], keys: list[str], update: list[str]) -> DataFrame:
+    """The table after the last day of a replay: updated columns from a key's last change, others from its first row."""
+    kept = [c for c in columns if c not in keys and c not in update]
+    last = F.max_by(F.struct(*update), F.when(F.col("_changes"), F.col("_nth"))).alias("_last")
+    first = F.min_by(F.struct(*kept, F.lit(0).alias("_")), F.col("_nth")).alias("_first")
+    return replayed.groupBy(*keys).agg(first, last).select(*[
+        F.col(c) if c in keys else F.col(f"_last.{c}" if c in update else f"_first.{c}").alias(c) for c in columns])
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: list[str], flag: str = "inserted") -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteostar import schemas as S
+from meteostar.functions.temporal import wall_time
 from meteostar.operators.dedup import latest_per_key
-from meteostar.operators.joins import broadcast_if_small
 from meteostar.operators.keys import rank_keys
 
 SUCCESS, FAILED, RUNNING = "success", "failed", "running"
@@ -45,8 +45,8 @@ def run_sequence(execution_id: str | Column) -> Column:
 def runs_with_config(log: DataFrame, config: DataFrame, distinct: bool = True) -> DataFrame:
     """Log rows joined to their registered process (unregistered ids dropped), exact repeats once."""
     rows = log.select(*log.columns).distinct() if distinct else log
-    return rows.join(broadcast_if_small(config.select(
-        "config_process_id", "process_name", "process_type", "is_active")), "config_process_id", "inner")
+    return rows.join(config.select(
+        "config_process_id", "process_name", "process_type", "is_active"), "config_process_id", "inner")
 
 
 def daily_success_count(log: DataFrame, config: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def dated_names(days: DataFrame) -> DataFrame:
 def next_run_ids(log: DataFrame, config: DataFrame) -> DataFrame:
     """Per (process, day) with runs: highest sequence + 1 and the next id PREFIX_yyyyMMdd_NNN."""
     runs = log.select("config_process_id", "execution_id", "start_time").join(
-        broadcast_if_small(config.select("config_process_id", "process_name")), "config_process_id", "inner"
+        config.select("config_process_id", "process_name"), "config_process_id", "inner"
     )
     per_day = runs.groupBy("config_process_id", F.to_date("start_time").alias("run_date")).agg(
         (F.max(run_sequence("execution_id")) + 1).alias("next_seq"),
@@ -91,7 +91,7 @@ def open_runs(next_ids: DataFrame, start_time: dt.datetime) -> DataFrame:
     """Log rows opening the given runs as running."""
     return next_ids.select(
         "config_process_id", F.col("next_execution_id").alias("execution_id"), F.lit(RUNNING).alias("status"),
-        F.lit(start_time).cast("timestamp_ntz").alias("start_time"),
+        wall_time(start_time).alias("start_time"),
         F.lit(None).cast("timestamp_ntz").alias("end_time"), F.lit(None).cast("int").alias("records_inserted"),
         F.lit(None).cast("int").alias("records_failed"), F.lit(None).cast("string").alias("error_message"),
     )
@@ -157,7 +157,7 @@ def stage_day_status(log: DataFrame, config: DataFrame) -> DataFrame:
     runs = runs_with_config(log, config).withColumn("stage", stage_of("process_name")).where(F.col("stage").isNotNull())
     # Latest start first, then smallest status: the minimum of (time before epoch, status).
     latest = F.struct(
-        F.timestamp_diff("MICROSECOND", F.col("start_time"), F.lit(UNIX_EPOCH).cast("timestamp_ntz")).alias("t"),
+        F.timestamp_diff("MICROSECOND", F.col("start_time"), wall_time(UNIX_EPOCH)).alias("t"),
         F.col("status").alias("s"),
     )
     return runs.groupBy("stage", F.to_date("start_time").alias("run_date")).agg(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteostar import schemas as S
+from meteostar.functions.temporal import wall_time
 from meteostar.functions import clean, decimal_number, lenient_integer, optional_column
 
 SNAPSHOT_EXTRA = ["file_name", "line_no", "file_date"]
@@ -93,7 +94,7 @@ def lineage_stamp(feed: DataFrame, run_ts) -> DataFrame:
     return feed.select(
         "execution_id", "location_name", "last_updated",
         F.lit(S.SOURCE_SYSTEM).alias("source_system"), clean("execution_id").alias("batch_id"),
-        F.lit(S.PENDING).alias("record_status"), F.lit(run_ts).cast("timestamp_ntz").alias("loaded_at"),
+        F.lit(S.PENDING).alias("record_status"), wall_time(run_ts).alias("loaded_at"),
     )
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteostar import schemas as S
-from meteostar.operators.merge import insert_missing
+from meteostar.functions.temporal import wall_time
+from meteostar.operators.merge import final_state, insert_missing, replay
 from meteostar.plans import ledger, raw, staging, star
 from meteostar.store import Store
 from meteostar.workspace import shared_root
@@ -112,12 +113,27 @@ class Deployment:
         try:
             written, report = work(run_id)
         except Exception as err:
-            self.close_run(run_id, ledger.FAILED, run_ts, 0, 0, str(err)[:2000])
+            self.close_run(run_id, ledger.FAILED, run_ts, 0, 0, str(err))
             raise
         self.close_run(run_id, ledger.SUCCESS, run_ts, int(written), 0)
         return {"stage": stage, "run_date": day, "execution_id": run_id, "status": ledger.SUCCESS,
                 "records": int(written), "report": report}
 
+    def record(self, runs: list[tuple[str, dt.date, int]], run_ts: dt.datetime) -> list[str]:
+        """Log successful runs (stage, day, records) with their next run ids, in one append."""
+        config = self.ledger.read("process_config")
+        names = [(f"{stage}_{day:%Y%m%d}",) for stage, day, _ in runs]
+        resolved = ledger.get_or_create(self.spark.createDataFrame(names, "process_name string"), config).checkpoint()
+        self.ledger.append("process_config", ledger.registry_entries(resolved).select(*config.columns))
+        log = self.ledger.read("process_log")
+        used = log.groupBy("config_process_id").agg(F.max(ledger.run_sequence("execution_id")).alias("seq"))
+        known = {r["process_name"]: r for r in resolved.join(used, "config_process_id", "left").collect()}
+        ids = [f"{name}_{(known[name]['seq'] or 0) + 1:03d}" for (name,) in names]
+        rows = [(known[name]["config_process_id"], run_id, ledger.SUCCESS, run_ts, run_ts, int(n), 0, None)
+                for (name,), run_id, (_, _, n) in zip(names, ids, runs)]
+        self.ledger.append("process_log", self.spark.createDataFrame(rows, S.PROCESS_LOG_DDL).select(*log.columns))
+        return ids
+
     # Tables -------------------------------------------------------------------------------------
     def seed(self, store: Store, name: str, df: DataFrame) -> None:
         """Give the store its starting table (facts partitioned by day) unless it already has one."""
@@ -249,6 +265,44 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
     return out
 
 
+def transform_days(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str) -> dict[dt.date, int]:
+    """Transform several days' snapshots at once, with the result of transforming them one by one.
+
+    snap has file_date. Returns the fact rows inserted or updated per day.
+    """
+    st, per = dep.staging, ["file_date"]
+    dims = {
+        "dim_location": (staging.stg_location(snap, zone, per), S.DIM_LOCATION_COLUMNS, "location_sk", star.LOCATION_MERGE),
+        "dim_weather_condition": (staging.stg_condition(snap, per), S.DIM_CONDITION_COLUMNS, "condition_sk", star.CONDITION_MERGE),
+    }
+    concurrently({name: (lambda n=name, staged=staged, columns=columns, sk=sk, rule=rule: st.write(n, star.replayed_dimension(
+        dep.table(st, n), staged, run_ts, "file_date", columns, sk, **rule))) for name, (staged, columns, sk, rule) in dims.items()})
+    loc, cond, cal = dep.table(st, "dim_location"), dep.table(st, "dim_weather_condition"), st.read("dim_date")
+    obs = staging.accepted(staging.stg_observation_all(snap, per))
+    aq = staging.accepted(staging.stg_air_quality_all(snap, zone, per))
+    stamp = lambda keyed, columns: keyed.withColumn("loaded_at", wall_time(run_ts)).select(*columns, "file_date")
+    facts = {
+        "fact_weather_daily": (stamp(star.weather_star_lookup(obs, loc, cond, cal), S.FACT_WEATHER_COLUMNS), star.WEATHER_MERGE),
+        "fact_air_quality_daily": (stamp(star.aq_star_lookup(aq, loc, cal), S.FACT_AIR_COLUMNS), star.AIR_MERGE),
+    }
+
+    def merge_facts(name: str, source: DataFrame, rule: dict) -> list:
+        source, target, day_col = source.checkpoint(), dep.table(st, name), FACT_DAY[name]
+        days = source.select(rule["day_of"](source).alias("_day")).distinct()
+        touched = target.withColumn("_day", rule["day_of"](target)).join(F.broadcast(days), "_day", "left_semi").drop("_day")
+        replayed = replay(touched, source, rule["keys"], "file_date", rule["watch"]).checkpoint()
+        day_list = [r[0] if day_col != "date_sk" else int(f"{r[0]:%Y%m%d}") for r in days.collect()]
+        st.replace_days(name, final_state(replayed, target.columns, rule["keys"], rule["update"]), day_list, day_col)
+        return replayed.where("_changes and file_date is not null").groupBy("file_date").count().collect()
+
+    counts = concurrently({name: (lambda n=name, source=source, rule=rule: merge_facts(n, source, rule))
+                           for name, (source, rule) in facts.items()})
+    written: dict[dt.date, int] = {}
+    for row in (r for rows in counts.values() for r in rows):
+        written[row["file_date"]] = written.get(row["file_date"], 0) + row["count"]
+    return written
+
+
 def _difference(staged_rows: DataFrame, kept: DataFrame) -> DataFrame:
     """One-row frame: staged rows minus the rows the inner key lookups kept."""
     n = staged_rows.agg(F.count(F.lit(1)).alias("_n"))
@@ -281,7 +335,7 @@ def publish(dep: Deployment, day: dt.date) -> DataFrame:
         if name == "fact_weather_daily":
             in_day = F.col("observation_date") == F.lit(day)
         else:
-            in_day = (F.col("observation_time") >= F.lit(start)) & (F.col("observation_time") < F.lit(start + dt.timedelta(days=1)))
+            in_day = (F.col("observation_time") >= wall_time(start)) & (F.col("observation_time") < wall_time(start + dt.timedelta(days=1)))
         fresh = dep.table(st, name).where(in_day)
         deleted = dep.table(wh, name).where(in_day).count() if wh.exists(name) else 0
         if not wh.exists(name):

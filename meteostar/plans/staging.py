@@ -37,29 +37,32 @@ def rejected(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("reject_reason").isNotNull())
 
 
-def stg_location(snap: DataFrame, zone: str) -> DataFrame:
-    """Latest raw location per name; epoch kept when non-negative; hash of the descriptive texts."""
-    loc = raw.raw_location(snap, with_text=True)
+def stg_location(snap: DataFrame, zone: str, per: list[str] = ()) -> DataFrame:
+    """Latest raw location per name; epoch kept when non-negative; hash of the descriptive texts.
+
+    Here and below, `per` adds grouping columns (such as the file) so that each group is staged on its own.
+    """
+    loc = raw.raw_location(snap, with_text=True, keep=list(per))
     ties = ["region", "country", "lat", "lon", "tz_id", "localtime", "localtime_epoch"]
-    win = latest_per_key(loc, ["name"], [batch_desc(), *text_asc(ties)])
+    win = latest_per_key(loc, [*per, "name"], [batch_desc(), *text_asc(ties)])
     epoch = F.when(F.col("localtime_epoch") >= 0, F.col("localtime_epoch"))
     return win.select(
         F.col("name").alias("location_id"), F.col("name").alias("city"), "region", "country", "lat",
         "lon", "tz_id", epoch_to_wallclock(epoch, zone).alias("localtime"),
         epoch.alias("localtime_epoch"), _pending(),
         concat_md5("name", "region", "country", "lat_text", "lon_text", "localtime").alias("hash_key"),
-        "source_system", "batch_id",
+        "source_system", "batch_id", *per,
     )
 
 
-def stg_condition(snap: DataFrame) -> DataFrame:
+def stg_condition(snap: DataFrame, per: list[str] = ()) -> DataFrame:
     """Latest raw condition per code; within a batch the smallest text, then icon, wins."""
-    cond = raw.raw_condition(snap)
-    win = latest_per_key(cond, ["code"], [batch_desc(), *text_asc(["text", "icon"])])
+    cond = raw.raw_condition(snap, keep=list(per))
+    win = latest_per_key(cond, [*per, "code"], [batch_desc(), *text_asc(["text", "icon"])])
     return win.select(
         F.col("code").alias("condition_id"), F.col("code").try_cast("int").alias("code"), "text",
         "icon", _pending(), concat_md5("code", "text", "icon").alias("hash_key"), "source_system",
-        "batch_id",
+        "batch_id", *per,
     )
 
 
@@ -68,10 +71,7 @@ OBSERVATION_HASH = ["temp_c", "humidity", "precip_mm", "uv", "wind_kph", "pressu
 
 
 def latest_observations(snap: DataFrame, per: list[str] = ()) -> DataFrame:
-    """The winning raw observation per (station, update time): latest batch, then smallest texts.
-
-    `per` adds grouping columns (such as the file) so that each group is staged on its own.
-    """
+    """The winning raw observation per (station, update time): latest batch, then smallest texts."""
     obs = raw.raw_observation(snap, with_condition=True, keep=list(per))
     keys = [*per, "location_name", "last_updated"]
     return latest_per_key(obs, keys, [batch_desc(), *text_asc(OBSERVATION_TIES)])
@@ -119,30 +119,30 @@ def _first_smallest(columns: list[str]) -> Column:
 AIR_PICK = S.POLLUTANTS + S.AQ_INDEXES
 
 
-def air_quality_by_batch(snap: DataFrame) -> DataFrame:
+def air_quality_by_batch(snap: DataFrame, per: list[str] = ()) -> DataFrame:
     """One row per (station, batch): its smallest pollutant texts and its smallest non-NULL epoch.
 
     A single aggregation with map-side partial aggregation, so a station with many rows in one batch
     is combined in each map task before the shuffle; the station's own epoch comes from the same
     group, so readings never take another station's time.
     """
-    aq = raw.raw_air_quality(snap, with_epoch=True).where(
+    aq = raw.raw_air_quality(snap, with_epoch=True, keep=list(per)).where(
         F.col("batch_id").isNotNull() & F.col("location_name").isNotNull()
     )
-    grouped = aq.groupBy("location_name", "batch_id").agg(
+    grouped = aq.groupBy(*per, "location_name", "batch_id").agg(
         F.min("localtime_epoch").alias("localtime_epoch"),
         F.min(_first_smallest(AIR_PICK)).alias("_pick"),
         F.any_value("source_system").alias("source_system"),
     )
     return grouped.select(
-        "location_name", "batch_id", "localtime_epoch", "source_system",
+        *per, "location_name", "batch_id", "localtime_epoch", "source_system",
         *[F.col(f"_pick.{c}").alias(c) for c in AIR_PICK],
     )
 
 
-def stg_air_quality_all(snap: DataFrame, zone: str) -> DataFrame:
+def stg_air_quality_all(snap: DataFrame, zone: str, per: list[str] = ()) -> DataFrame:
     """Staged air quality with reject_reason: a pollutant or index that cannot be typed rejects the key."""
-    by_batch = air_quality_by_batch(snap)
+    by_batch = air_quality_by_batch(snap, per)
     typed, oks = {}, []
     for c in S.POLLUTANTS:
         typed[c], ok = strict_float(c)
@@ -158,7 +158,7 @@ def stg_air_quality_all(snap: DataFrame, zone: str) -> DataFrame:
         epoch_or_sentinel("localtime_epoch", zone).alias("observation_time"),
         *[typed[c].alias(c) for c in AIR_PICK], _pending(),
         concat_md5("co", "no2", "pm2_5", "pm10", "us_epa_index").alias("hash_key"), "source_system",
-        "batch_id", reason.alias("reject_reason"),
+        "batch_id", reason.alias("reject_reason"), *per,
     )
 
 

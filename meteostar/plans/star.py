@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteostar import schemas as S
+from meteostar.functions.temporal import wall_time
 from meteostar.functions import date_key
 from meteostar.operators.dedup import batch_desc, latest_per_key, text_asc
-from meteostar.operators.joins import broadcast_if_small
-from meteostar.operators.keys import assign_surrogate_keys
-from meteostar.operators.merge import replace_days, upsert
+from meteostar.operators.keys import assign_surrogate_keys, rank_keys
+from meteostar.operators.merge import final_state, replace_days, replay, upsert
 
 
 def dim_date_from_files(feed: DataFrame) -> DataFrame:
@@ -25,29 +25,24 @@ def dim_date_from_files(feed: DataFrame) -> DataFrame:
     return days.select(date_key("full_date").alias("date_sk"), "full_date")
 
 
-def _dims(dim: DataFrame, cols: list[str], small: bool) -> DataFrame:
-    side = dim.select(*cols)
-    return broadcast_if_small(side) if small else side
-
-
 def weather_star_lookup(obs: DataFrame, dim_location: DataFrame, dim_condition: DataFrame,
-                        dim_date: DataFrame, small_dims: bool = True) -> DataFrame:
+                        dim_date: DataFrame) -> DataFrame:
     """Staged observations with location, condition and date keys.
 
     Unknown location or date drops the row; an unknown condition leaves condition_sk NULL.
     """
-    loc = _dims(dim_location, ["location_id", "location_sk"], small_dims)
-    cond = _dims(dim_condition, ["condition_id", "condition_sk"], small_dims)
-    cal = _dims(dim_date.withColumnRenamed("full_date", "observation_date"), ["observation_date", "date_sk"], small_dims)
+    loc = dim_location.select("location_id", "location_sk")
+    cond = dim_condition.select("condition_id", "condition_sk")
+    cal = dim_date.withColumnRenamed("full_date", "observation_date").select("observation_date", "date_sk")
     return obs.join(loc, "location_id", "inner").join(cond, "condition_id", "left").join(
         cal, "observation_date", "inner"
     )
 
 
-def aq_star_lookup(aq: DataFrame, dim_location: DataFrame, dim_date: DataFrame, small_dims: bool = True) -> DataFrame:
+def aq_star_lookup(aq: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Staged air quality with location and date keys, the date taken from the observation time."""
-    loc = _dims(dim_location, ["location_id", "location_sk"], small_dims)
-    cal = _dims(dim_date.withColumnRenamed("full_date", "_obs_date"), ["_obs_date", "date_sk"], small_dims)
+    loc = dim_location.select("location_id", "location_sk")
+    cal = dim_date.withColumnRenamed("full_date", "_obs_date").select("_obs_date", "date_sk")
     return (
         aq.withColumn("_obs_date", F.to_date("observation_time"))
         .join(loc, "location_id", "inner")
@@ -58,8 +53,8 @@ def aq_star_lookup(aq: DataFrame, dim_location: DataFrame, dim_date: DataFrame,
 
 def dropped_star_rows(obs: DataFrame, aq: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Staged rows the inner key lookups drop, with the reason (location first, then date)."""
-    loc = broadcast_if_small(dim_location.select("location_id", F.lit(True).alias("_has_loc")).distinct())
-    cal = broadcast_if_small(dim_date.select(F.col("full_date").alias("_d"), F.lit(True).alias("_has_date")).distinct())
+    loc = dim_location.select("location_id", F.lit(True).alias("_has_loc")).distinct()
+    cal = dim_date.select(F.col("full_date").alias("_d"), F.lit(True).alias("_has_date")).distinct()
 
     def reasons(frame: DataFrame, kind: str, row_id: str, day) -> DataFrame:
         marked = frame.select(
@@ -80,23 +75,26 @@ def dropped_star_rows(obs: DataFrame, aq: DataFrame, dim_location: DataFrame, di
 
 def weather_fact_rows(looked_up: DataFrame, run_ts) -> DataFrame:
     """Fact rows from key-resolved staged observations, stamped with the load time."""
-    return looked_up.withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz")).select(*S.FACT_WEATHER_COLUMNS)
+    return looked_up.withColumn("loaded_at", wall_time(run_ts)).select(*S.FACT_WEATHER_COLUMNS)
 
 
 def air_fact_rows(looked_up: DataFrame, run_ts) -> DataFrame:
-    return looked_up.withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz")).select(*S.FACT_AIR_COLUMNS)
+    return looked_up.withColumn("loaded_at", wall_time(run_ts)).select(*S.FACT_AIR_COLUMNS)
+
+
+LOCATION_MERGE = dict(keys=["location_id"], watch=["hash_key", "localtime_epoch"],
+                      update=["city", "region", "lat", "lon", "localtime", "localtime_epoch", "hash_key", "updated_at"])
+CONDITION_MERGE = dict(keys=["condition_id"], watch=["hash_key"], update=["text", "icon", "hash_key", "updated_at"])
 
 
 def dim_location_upsert(target: DataFrame, staged: DataFrame, run_ts, source_flag: str | None = None) -> DataFrame:
     """Upsert staged locations: update on hash or epoch change, never touching country or tz_id."""
     keys = assign_surrogate_keys(target, staged, "location_id", "location_sk").where("is_new").drop("is_new")
     source = staged.join(keys, "location_id", "left")
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_time(run_ts)
     return upsert(
         target.select(*S.DIM_LOCATION_COLUMNS), source.select(*S.DIM_LOCATION_COLUMNS[:-1]).withColumn("updated_at", ts),
-        keys=["location_id"], watch=["hash_key", "localtime_epoch"],
-        update=["city", "region", "lat", "lon", "localtime", "localtime_epoch", "hash_key", "updated_at"],
-        source_flag=source_flag,
+        source_flag=source_flag, null_keys=True, **LOCATION_MERGE,
     )
 
 
@@ -104,14 +102,25 @@ def dim_condition_upsert(target: DataFrame, staged: DataFrame, run_ts, source_fl
     """Upsert staged conditions: update text, icon and hash when the hash changed."""
     keys = assign_surrogate_keys(target, staged, "condition_id", "condition_sk").where("is_new").drop("is_new")
     source = staged.join(keys, "condition_id", "left")
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_time(run_ts)
     return upsert(
         target.select(*S.DIM_CONDITION_COLUMNS), source.select(*S.DIM_CONDITION_COLUMNS[:-1]).withColumn("updated_at", ts),
-        keys=["condition_id"], watch=["hash_key"], update=["text", "icon", "hash_key", "updated_at"],
-        source_flag=source_flag,
+        source_flag=source_flag, null_keys=True, **CONDITION_MERGE,
     )
 
 
+def replayed_dimension(target: DataFrame, staged: DataFrame, run_ts, day: str, columns: list[str], sk: str,
+                       keys: list[str], watch: list[str], update: list[str]) -> DataFrame:
+    """The dimension after upserting the members staged on each day, in order; new surrogate keys follow
+    the day a member first appears, then its key."""
+    key = keys[0]
+    new = staged.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(day).alias("_day")).join(target.select(key), key, "left_anti")
+    new = new.withColumn("_order", F.concat(F.date_format("_day", "yyyyMMdd"), F.col(key)))
+    ranks = new.join(rank_keys(new, "_order", base=target.agg(F.max(sk)), out=sk), "_order").select(key, sk)
+    source = staged.join(ranks, key, "left").withColumn("updated_at", wall_time(run_ts)).select(*columns, day)
+    return final_state(replay(target.select(*columns), source, keys, day, watch), columns, keys, update)
+
+
 WEATHER_UPDATE = ["condition_sk", *S.WEATHER_COLUMNS, "batch_id", "loaded_at"]
 AIR_UPDATE = [*S.POLLUTANTS, *S.AQ_INDEXES, "batch_id", "loaded_at"]
 

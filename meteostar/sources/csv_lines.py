@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteostar import schemas as S
-from meteostar.operators.joins import broadcast_if_small
 
-QUOTED = r'"(?:[^"]|"")*"'
-UNQUOTED = r'[^,"]*'
+# Repeats are possessive: they never back up, so a field may be of any length.
+QUOTED = r'"(?:[^"]++|"")*+"'
+UNQUOTED = r'[^,"]*+'
 FIELD = f"(?:{QUOTED}|{UNQUOTED})"
 # A well-formed line: fields separated by commas, each quoted or free of quotes and commas.
-WELL_FORMED = f"^{FIELD}(?:,{FIELD})*\\z"
+PREFIX = f"^{FIELD}(?:,{FIELD})*+"
+WELL_FORMED = PREFIX + r"\z"
 # One match per field once a comma is put before the line, so no match is ever empty.
 EACH_FIELD = f",({QUOTED}|{UNQUOTED})"
 # The byte-order mark some writers put before the header.
@@ -46,6 +47,13 @@ def well_formed(text: str | Column) -> Column:
     return _c(text).rlike(WELL_FORMED)
 
 
+def split_fault(text: str | Column) -> Column:
+    """Why a line cannot be split: the first fault from the left."""
+    rest = F.regexp_replace(_c(text), PREFIX, "")
+    after_quote = _c(text).substr(F.lit(1), F.length(_c(text)) - F.length(rest)).endswith('"') | rest.rlike("^" + QUOTED)
+    return F.when(after_quote, F.lit("text_after_quote")).otherwise(F.lit("open_quote"))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: the header names, whether it had a BOM, and each snapshot column's position."""
     first = lines.where(F.col("line_no") == 1).select(
@@ -66,15 +74,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_by_header(lines: DataFrame, max_header_rows: int = 200_000) -> tuple[DataFrame, DataFrame]:
+def bind_by_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): every well-formed data line as the 43 snapshot columns bound by header name,
-    and the lines that could not be split, with file and line number.
-
-    The header side has one row per file (about 250 bytes); it is broadcast when there are at most
-    max_header_rows files, else joined by a shuffle on the file name.
+    and the lines that could not be split, with file, line number and reason.
     """
     split = split_lines(lines)
-    head = broadcast_if_small(headers(lines).drop("has_bom", "header"), max_header_rows)
+    head = headers(lines).drop("has_bom", "header")
     bound = split.where("well_formed").join(head, "file_name", "inner")
     values = [
         F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("fields", F.col(f"_pos_{c}"))).alias(c)
@@ -82,7 +87,7 @@ def bind_by_header(lines: DataFrame, max_header_rows: int = 200_000) -> tuple[Da
     ]
     rows = bound.select("file_name", "line_no", *values)
     rejects = split.where(~F.col("well_formed")).select(
-        "file_name", "line_no", "text", F.lit("unsplittable").alias("reason")
+        "file_name", "line_no", "text", split_fault("text").alias("reason")
     )
     return rows, rejects
 
@@ -106,7 +111,7 @@ def layout_profile(lines: DataFrame) -> DataFrame:
     for name, cols in reversed(list(S.LAYOUTS.items())):
         layout = F.when(F.col("header") == F.array(*[F.lit(c) for c in cols]), F.lit(name)).otherwise(layout)
     split = split_lines(lines).select("file_name", "well_formed", F.size("fields").alias("_n"))
-    counted = split.join(broadcast_if_small(head.select("file_name", width.alias("_w"))), "file_name", "left")
+    counted = split.join(head.select("file_name", width.alias("_w")), "file_name", "left")
     per_file = counted.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("well_formed") & (F.col("_n") < F.col("_w"))).cast("bigint").alias("short_lines"),
@@ -143,5 +148,5 @@ def bind_whole_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         pos = F.array_position("_header", F.lit(c)).cast("int")
         values.append(F.when(pos > 0, F.try_element_at("fields", pos)).alias(c))
     rows = parsed.where("_ok").select("file_name", "line_no", *values)
-    rejects = parsed.where(~F.col("_ok")).select("file_name", "line_no", "text", F.lit("unsplittable").alias("reason"))
+    rejects = parsed.where(~F.col("_ok")).select("file_name", "line_no", "text", split_fault("text").alias("reason"))
     return rows, rejects

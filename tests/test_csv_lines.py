@@ -31,7 +31,7 @@ def test_fields_bind_by_header_name(spark):
     assert got[("f/weatherapi_20251101.csv", 4)].condition_text == "Mưa"
     other = got[("g/weatherapi_20251102.csv", 2)]
     assert other.execution_id == "E2" and other.location_name == ""
-    assert sorted(r.line_no for r in rejects.collect()) == [6, 7]
+    assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [(6, "open_quote"), (7, "text_after_quote")]
     assert len(got) == 4
 
 
@@ -40,3 +40,13 @@ def test_layout_profile_counts_lines(spark):
     p = layout_profile(lines(spark, rows)).first()
     assert (p.header_columns, p.layout, p.has_bom) == (4, "other", True)
     assert (p.data_lines, p.short_lines, p.long_lines, p.bad_lines) == (3, 1, 1, 1)
+
+
+def test_long_fields_and_first_faults(spark):
+    # Made-up lines: a quoted note of 100,000 characters, and the faults a careless writer makes.
+    note = 'a,""b"" ' * 12_500
+    rows = [("f", 1, "note,temp_c"), ("f", 2, f'"{note}",1'), ("f", 3, f'"{note}'), ("f", 4, 'x,"a"b"'), ("f", 5, '"a","b" ,c'), ("f", 6, 'a"b,c')]
+    bound, rejects = bind_by_header(lines(spark, rows))
+    assert [r.temp_c for r in bound.collect()] == ["1"]
+    assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [
+        (3, "open_quote"), (4, "text_after_quote"), (5, "text_after_quote"), (6, "open_quote")]

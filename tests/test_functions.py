@@ -4,8 +4,10 @@ import datetime as dt
 import decimal
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from meteostar.functions.temporal import wall_time
 from meteostar.functions import (
     absolute_url, clean, concat_md5, digits_long, epoch_or_sentinel, epoch_to_wallclock, fixed_decimals,
     flag_to_boolean, guarded_double, guarded_int, lenient_integer, sentinel_time, strict_small_int,
@@ -82,7 +84,7 @@ def exact_half_up(x: float, n: int) -> str:
 
 def test_fixed_decimals_rounds_exact_value_half_away_from_zero(spark):
     random.seed(7)
-    values = [0.15, 0.25, 1.005, -0.04, 12.35, 1e7, 0.125, -0.05, 2.675, 1014.25, 0.0, 10.77655]
+    values = [0.00015, 0.00025, 10000000.35, 123456789.125, -1.5e-5, 3e20, 0.15, 0.25, 1.005, -0.04, 12.35, 1e7, 0.125, -0.05, 2.675, 1014.25, 0.0, 10.77655]
     values += [random.randint(-10 ** 7, 10 ** 7) / 10 ** random.randint(1, 5) for _ in range(2000)]
     df = one_col(spark, values, "double")
     rows = df.select("v", *[fixed_decimals("v", n).alias(f"f{n}") for n in (1, 2, 4)]).collect()
@@ -104,3 +106,16 @@ def test_fixed_decimals_on_decimal_ties(spark):
         rows = df.where(F.col("n") == n).select("v", fixed_decimals("v", n).alias("f")).collect()
         for r in rows:
             assert r.f == exact_half_up(r.v, n), (r.v, n)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Ho_Chi_Minh"])
+def test_times_do_not_depend_on_the_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = spark.createDataFrame([(1764000000, "2025-03-09 02:30")], "epoch bigint, text string").select(
+            epoch_to_wallclock("epoch", "Asia/Ho_Chi_Minh").cast("string"), sentinel_time("text").cast("string"),
+            wall_time(dt.datetime(2025, 3, 9, 2, 30)).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == ("2025-11-24 23:00:00", "2025-03-09 02:30:00", "2025-03-09 02:30:00")

@@ -46,6 +46,16 @@ def test_upsert_rejects_repeated_source_keys(spark):
 
     with pytest.raises(Exception, match="repeated key"):
         merge(spark, [], [("a", 1.0, 1, "s"), ("a", 2.0, 2, "s")]).collect()
+    with pytest.raises(Exception, match="repeated key"):
+        merge(spark, [], [("a", 1.0, 1, "s"), ("a", 2.0, 2, "s")]).count()
+
+
+def test_a_null_key_is_inserted_once(spark):
+    source = spark.createDataFrame([(None, 1.0, 1, "s"), ("a", 1.0, 1, "s")], T_DDL)
+    rule = {"keys": ["k"], "watch": ["temp"], "update": ["temp"], "null_keys": True}
+    first = upsert(spark.createDataFrame([], T_DDL), source, **rule)
+    again = upsert(first.drop("action"), source, **rule).collect()
+    assert len(again) == 2 and {r["action"] for r in again} == {"unchanged"}
 
 
 def test_insert_missing_keeps_existing_members(spark):
@@ -84,3 +94,13 @@ def test_surrogate_keys_keep_existing_and_follow_max(spark):
     again = assign_surrogate_keys(spark.createDataFrame([(k, v[0]) for k, v in got.items()], "location_id string, location_sk bigint"),
                                   names, "location_id", "location_sk")
     assert {r["location_id"]: r["location_sk"] for r in again.collect()} == {k: v[0] for k, v in got.items()}
+
+
+def test_ranks_are_distinct_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        names = spark.range(0, 400_000, 1, 16).select(F.md5(F.col("id").cast("string")).alias("name"))
+        low, high, n = rank_keys(names, "name").agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert (low, high, n) == (1, 400_000, 400_000)

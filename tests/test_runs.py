@@ -30,6 +30,19 @@ def test_backfill_resumes_where_it_stopped(spark, data_dir):
     assert log.where(F.col("execution_id").startswith("TRF_STG_")).count() == 3
 
 
+def test_backfill_equals_single_day_runs(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    feed = read_table(spark, root, "feed_rows")
+    days = jobs.feed_days(feed, None, None)[3:7]  # a second batch arrives on one of these days
+    together, single = (jobs.deployment(spark, root, f"test_backfill_{n}") for n in ("together", "single"))
+    jobs.backfill(together, feed, days, jobs.RUN_TS, jobs.ZONE)
+    for day in days:
+        jobs._load_stage(single, jobs.day_rows(feed, day), day, jobs.RUN_TS)
+        jobs._transform_stage(single, day, jobs.RUN_TS, jobs.ZONE)
+    for table in ["dim_location", "dim_weather_condition", "fact_weather_daily", "fact_air_quality_daily"]:
+        assert bag(together.table(together.staging, table)) == bag(single.table(single.staging, table)), table
+
+
 def test_transform_rerun_changes_nothing(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     dep = jobs.deployment(spark, root, "test_rerun")
