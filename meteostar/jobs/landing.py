@@ -61,12 +61,8 @@ def layout_drift_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_csv_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Write the 43-column days of the feed as daily CSV files, then count each file's rows read back."""
-    feed = read_table(spark, root, "feed_rows")
-    current = feed.where(F.col("localtime_epoch").isNotNull() | F.col("is_day").isNotNull()
-                         | F.col("condition_icon").isNotNull())
-    days = current.select("file_name").distinct()
-    rows = feed.join(days, "file_name", "left_semi")
+    """Write each day of the feed as a CSV file, then count each file's rows read back."""
+    rows = read_table(spark, root, "feed_rows")
     out = run_folder(spark, "snapshot_csv")
     snapshot_csv.write_daily_csv(rows, out)
     back = snapshot_csv.read_daily_csv(spark, out)

@@ -114,7 +114,9 @@ def fact_weather_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RU
 def fact_aq_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, zone: str = ZONE) -> DataFrame:
     loc, _, cal = _dims(spark, root)
     aq = staging.stg_air_quality(snapshot(spark, root), zone)
-    source = star.air_fact_rows(star.aq_star_lookup(aq, loc, cal), run_ts)
+    # Two batches can report a station with the same epoch.
+    source = star.latest_batch_per_key(
+        star.air_fact_rows(star.aq_star_lookup(aq, loc, cal), run_ts), ["location_sk", "observation_time"])
     return star.fact_aq_upsert(read_table(spark, root, "fact_air_quality_daily"), source)
 
 

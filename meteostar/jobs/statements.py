@@ -701,6 +701,7 @@ WITH src AS (
   SELECT l.location_sk, d.date_sk, s.observation_time, {', '.join(f's.{c}' for c in _AIR_ALL)}, s.source_system, s.batch_id
   FROM ({STG_AIR_QUALITY_SQL}) s JOIN dim_location l ON l.location_id = s.location_id
   JOIN dim_date d ON d.full_date = CAST(s.observation_time AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY l.location_sk, s.observation_time ORDER BY s.batch_id DESC) = 1
 ), j AS (
   SELECT t.*, {', '.join(f'src.{c} AS s_{c}' for c in ['location_sk', 'date_sk', 'observation_time', 'source_system', 'batch_id'] + _AIR_ALL)},
          t.location_sk IS NOT NULL AS in_t, src.location_sk IS NOT NULL AS in_s
@@ -808,9 +809,7 @@ FROM location_catalogue
 """
 
 SNAPSHOT_CSV_SINK_SQL = """
-WITH days AS (SELECT DISTINCT file_name FROM feed_rows
-              WHERE localtime_epoch IS NOT NULL OR is_day IS NOT NULL OR condition_icon IS NOT NULL)
-SELECT file_name, count(*) AS data_lines FROM feed_rows WHERE file_name IN (SELECT file_name FROM days) GROUP BY 1
+SELECT file_name, count(*) AS data_lines FROM feed_rows GROUP BY 1
 """
 
 _REQUIRED_PATHS = (

@@ -43,7 +43,7 @@ def stg_location(snap: DataFrame, zone: str, per: list[str] = ()) -> DataFrame:
     Here and below, `per` adds grouping columns (such as the file) so that each group is staged on its own.
     """
     loc = raw.raw_location(snap, with_text=True, keep=list(per))
-    ties = ["region", "country", "lat", "lon", "tz_id", "localtime", "localtime_epoch"]
+    ties = ["region", "country", "lat", "lon", "tz_id", "localtime", "localtime_epoch", "lat_text", "lon_text"]
     win = latest_per_key(loc, [*per, "name"], [batch_desc(), *text_asc(ties)])
     epoch = F.when(F.col("localtime_epoch") >= 0, F.col("localtime_epoch"))
     return win.select(
