@@ -1,5 +1,3 @@
-import os
-
 import numpy as np
 
 from meteostar.llm import line_quality as q
