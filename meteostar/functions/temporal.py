@@ -60,3 +60,8 @@ def day_range(day: dt.date | str) -> tuple[Column, Column]:
     """Half-open [day 00:00, next day 00:00) bounds as timestamp_ntz literals."""
     start = dt.datetime.combine(dt.date.fromisoformat(str(day)), dt.time())
     return wall_time(start), wall_time(start + dt.timedelta(days=1))
+
+
+def day_seconds(interval: Column) -> Column:
+    """Whole seconds of the difference of two timestamp_ntz values, fractions cut off."""
+    return interval.cast("interval second").cast("bigint")

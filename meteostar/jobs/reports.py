@@ -12,6 +12,7 @@ from meteostar.jobs.feed import feed
 from meteostar.operators.dedup import latest_per_key, text_asc
 from meteostar.plans import raw, staging
 from meteostar.sources.csv_lines import snapshot_day
+from meteostar.tables import read_table
 
 
 def approx_station_count_per_day(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
@@ -128,3 +129,24 @@ def rejected_key_report(spark: SparkSession, root: str, zone: str = "Asia/Ho_Chi
         F.lit("stg_air_quality").alias("table_name"), "batch_id", "reject_reason")
     return obs.unionByName(aq).groupBy("table_name", "batch_id", F.col("reject_reason").alias("reason")).agg(
         F.count(F.lit(1)).alias("keys"))
+
+
+def station_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Each unbroken run of landed days on which a catalogued station is missing from the day's file.
+
+    Landed days are numbered; a run lies between two numbers on which the station was seen, with one
+    before the first day and one after the last as bounds, so that stations and days are never paired.
+    """
+    f = feed(spark, root).select(snapshot_day("file_name").alias("day"), clean("location_code").alias("location_code"))
+    days = f.agg(F.sort_array(F.collect_set("day")).alias("days")).scalar()  # one entry per calendar day at most
+    stations = read_table(spark, root, "location_catalogue").select(clean("code").alias("location_code")).where(
+        "location_code is not null").distinct()
+    seen = f.where("day is not null").distinct().join(stations, "location_code", "left_semi").select(
+        "location_code", F.array_position(days, F.col("day")).alias("nth"))
+    bounded = seen.unionByName(stations.select("location_code", F.lit(0).cast("bigint").alias("nth")))
+    following = F.lead("nth").over(Window.partitionBy("location_code").orderBy("nth"))
+    gaps = bounded.withColumn("days_landed", days).withColumn(
+        "next", F.coalesce(following, F.size("days_landed") + F.lit(1).cast("bigint"))).where("next - nth > 1")
+    return gaps.select(
+        "location_code", F.expr("days_landed[int(nth)]").alias("first_day"), F.expr("days_landed[int(next) - 2]").alias("last_day"),
+        (F.col("next") - F.col("nth") - 1).alias("days"), (F.col("next") > F.size("days_landed")).alias("ongoing"))

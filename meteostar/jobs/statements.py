@@ -852,3 +852,120 @@ SELECT s.execution_id, (SELECT count(*) FROM codes) AS expected, s.succeeded,
        CASE WHEN (SELECT count(*) FROM codes) - s.succeeded = 0 THEN s.succeeded ELSE 0 END AS records
 FROM s LEFT JOIN f USING (execution_id)
 """
+
+_FINITE = "CASE WHEN isfinite({c}) THEN {c} END"
+REGION_DAY_SUMMARY_SQL = f"""
+WITH w AS (SELECT l.region, f.observation_date AS day, f.* FROM fact_weather_daily f JOIN dim_location l USING (location_sk)),
+a AS (SELECT l.region, CAST(f.observation_time AS DATE) AS day, f.* FROM fact_air_quality_daily f JOIN dim_location l USING (location_sk)),
+ws AS (SELECT region, day, avg(m) AS avg_temp_c FROM (
+         SELECT region, day, location_sk, avg({_FINITE.format(c='temp_c')}) AS m FROM w GROUP BY ALL) GROUP BY ALL),
+asn AS (SELECT region, day, avg(m) AS avg_pm2_5 FROM (
+         SELECT region, day, location_sk, avg({_FINITE.format(c='pm2_5')}) AS m FROM a GROUP BY ALL) GROUP BY ALL),
+wd AS (SELECT region, day, count(DISTINCT location_sk) AS n, min({_FINITE.format(c='temp_c')}) AS lo,
+              max({_FINITE.format(c='temp_c')}) AS hi, max({_FINITE.format(c='precip_mm')}) AS rain FROM w GROUP BY ALL),
+ad AS (SELECT region, day, count(DISTINCT location_sk) AS n, max(us_epa_index) AS epa FROM a GROUP BY ALL),
+c AS (SELECT region, day, code, row_number() OVER (PARTITION BY region, day ORDER BY n DESC, code) AS r FROM (
+        SELECT w.region, w.day, c.code, count(DISTINCT w.location_sk) AS n
+        FROM w JOIN dim_weather_condition c USING (condition_sk) GROUP BY ALL)),
+k AS (SELECT region, day FROM w UNION SELECT region, day FROM a)
+SELECT k.region, k.day, coalesce(wd.n, 0) AS weather_stations, coalesce(ad.n, 0) AS air_stations, wd.lo AS min_temp_c,
+       wd.hi AS max_temp_c, ws.avg_temp_c, wd.rain AS max_precip_mm, c.code AS main_condition_code, asn.avg_pm2_5,
+       ad.epa AS max_us_epa_index
+FROM k LEFT JOIN wd USING (region, day) LEFT JOIN ad USING (region, day) LEFT JOIN ws USING (region, day)
+LEFT JOIN asn USING (region, day) LEFT JOIN c ON c.region = k.region AND c.day = k.day AND c.r = 1
+"""
+
+AIR_WITH_WEATHER_SQL = """
+SELECT a.location_sk, a.observation_time, a.pm2_5, a.pm10, a.us_epa_index, w.observation_time AS weather_time,
+       CAST(floor(epoch(a.observation_time - w.observation_time)) AS BIGINT) AS age_seconds, w.temp_c, w.humidity_pct,
+       w.wind_kph, w.precip_mm, w.condition_sk
+FROM fact_air_quality_daily a ASOF LEFT JOIN fact_weather_daily w
+  ON a.location_sk = w.location_sk AND a.observation_time >= w.observation_time
+"""
+
+PUBLISH_HISTORY_SQL = """
+WITH r AS (SELECT CAST(l.start_time AS DATE) AS day, l.* FROM (SELECT DISTINCT * FROM process_log) l
+           JOIN process_config c USING (config_process_id)
+           WHERE l.status = 'success' AND starts_with(c.process_name, 'LOD_DW_')),
+n AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY start_time DESC, execution_id DESC, config_process_id DESC) AS back FROM r),
+p AS (SELECT day, count(*) AS replacements, list(execution_id ORDER BY back DESC) AS run_ids,
+             any_value(execution_id) FILTER (back = 1) AS last_run_id,
+             any_value(config_process_id) FILTER (back = 1) AS last_config_process_id,
+             any_value(start_time) FILTER (back = 1) AS last_replaced_at FROM n GROUP BY day),
+w AS (SELECT observation_date AS day, count(*) AS weather_rows FROM fact_weather_daily GROUP BY 1),
+a AS (SELECT CAST(observation_time AS DATE) AS day, count(*) AS air_rows FROM fact_air_quality_daily GROUP BY 1)
+SELECT day, coalesce(replacements, 0) AS replacements, coalesce(run_ids, []) AS run_ids, last_run_id, last_config_process_id,
+       last_replaced_at, coalesce(weather_rows, 0) AS weather_rows, coalesce(air_rows, 0) AS air_rows
+FROM p FULL JOIN w USING (day) FULL JOIN a USING (day)
+"""
+
+_WATCHED = ["temp_c", "condition_sk", "pressure_mb", "wind_kph"]
+_MEASURED = ["condition_sk", "is_day", "humidity_pct", "cloud_pct", "wind_deg", "wind_dir", "temp_c", "temp_f", "feelslike_c",
+             "feelslike_f", "pressure_mb", "pressure_in", "precip_mm", "precip_in", "uv_index", "vis_km", "vis_miles",
+             "wind_kph", "wind_mph", "gust_kph", "gust_mph"]
+
+
+def _differ(columns: list[str]) -> str:
+    return " OR ".join(f"s.{c} IS DISTINCT FROM e.{c}" for c in columns)
+
+
+WEATHER_FACT_AUDIT_SQL = f"""
+WITH o AS ({STG_OBSERVATION_SQL}),
+k AS (SELECT l.location_sk, c.condition_sk, o.* FROM o JOIN dim_location l ON l.location_id = o.location_id
+      LEFT JOIN dim_weather_condition c ON c.condition_id = o.condition_id JOIN dim_date d ON d.full_date = o.observation_date),
+e AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY location_sk, observation_time
+                                                ORDER BY batch_id DESC NULLS FIRST, observation_id) = 1),
+m AS (SELECT coalesce(s.observation_date, e.observation_date) AS observation_date,
+             CASE WHEN s.location_sk IS NULL THEN 'missing' WHEN e.location_sk IS NULL THEN 'extra'
+                  WHEN {_differ(_WATCHED)} THEN 'stale' WHEN {_differ(_MEASURED)} THEN 'drifted' ELSE 'same' END AS mark
+      FROM fact_weather_daily s FULL JOIN e ON s.location_sk = e.location_sk AND s.observation_time = e.observation_time)
+SELECT observation_date, count(*) FILTER (mark = 'missing') AS missing, count(*) FILTER (mark = 'extra') AS extra,
+       count(*) FILTER (mark = 'stale') AS stale, count(*) FILTER (mark = 'drifted') AS drifted,
+       count(*) FILTER (mark = 'same') AS same
+FROM m GROUP BY 1
+"""
+
+EXTRACT_RUN_CLOSE_SQL = f"""
+WITH o AS ({BATCH_COMPLETENESS_SQL})
+SELECT l.config_process_id, l.execution_id, l.start_time,
+       CASE WHEN o.failed IS NULL THEN l.status WHEN o.failed = 0 THEN 'success' ELSE 'failed' END AS status,
+       CASE WHEN o.failed IS NULL THEN l.end_time ELSE TIMESTAMP '2025-12-01 00:00:00' END AS end_time,
+       CASE WHEN o.failed IS NULL THEN l.records_inserted ELSE o.records END AS records_inserted,
+       CASE WHEN o.failed IS NULL THEN l.records_failed ELSE o.failed END AS records_failed,
+       CASE WHEN o.failed IS NULL THEN l.error_message WHEN o.failed > 0 THEN format(
+            'Extract FAILED: {{}}/{{}} locations failed. STRICT MODE requires all locations to succeed.', o.failed, o.expected)
+       END AS error_message, o.expected, o.succeeded, o.failed_codes
+FROM process_log l LEFT JOIN o ON o.execution_id = l.execution_id
+"""
+
+STATION_OUTAGES_SQL = f"""
+WITH d AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM (
+             SELECT DISTINCT strptime(regexp_extract(file_name, 'weatherapi_([0-9]{{8}})\\.csv', 1), '%Y%m%d')::DATE AS day FROM feed_rows)),
+s AS (SELECT DISTINCT {_clean('code')} AS location_code FROM location_catalogue WHERE {_clean('code')} IS NOT NULL),
+seen AS (SELECT DISTINCT {_clean('location_code')} AS location_code,
+                strptime(regexp_extract(file_name, 'weatherapi_([0-9]{{8}})\\.csv', 1), '%Y%m%d')::DATE AS day FROM feed_rows),
+missing AS (SELECT s.location_code, d.day, d.n, d.n - row_number() OVER (PARTITION BY s.location_code ORDER BY d.n) AS run
+            FROM s, d WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.location_code = s.location_code AND seen.day = d.day))
+SELECT location_code, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+       max(n) = (SELECT max(n) FROM d) AS ongoing
+FROM missing GROUP BY location_code, run
+"""
+
+_TRIMMED = "coalesce(regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '')"
+_DEGREES = "[-+]?[0-9]*\\.?[0-9]+"
+MISPLACED_STATIONS_SQL = f"""
+WITH g AS (SELECT execution_id, {_TRIMMED.format(c='location_code')} AS location_code, json_extract_string(body, '$.location.country') AS country,
+                  CAST(json_extract(body, '$.location.lat') AS DOUBLE) AS lat_value, CAST(json_extract(body, '$.location.lon') AS DOUBLE) AS lon_value
+           FROM api_responses WHERE ({_REASON}) IS NULL),
+t AS (SELECT *, format('{{:.4f}}', lat_value) AS lat, format('{{:.4f}}', lon_value) AS lon FROM g),
+q AS (SELECT {_TRIMMED.format(c='code')} AS location_code,
+             min(CASE WHEN regexp_full_match({_TRIMMED.format(c='api_name')}, '{_DEGREES},{_DEGREES}') THEN {_TRIMMED.format(c='api_name')} END) AS asked
+      FROM location_catalogue GROUP BY 1),
+p AS (SELECT t.location_code, t.country, t.lat, t.lon, any_value(q.asked) AS asked, count(DISTINCT t.execution_id) AS batches
+      FROM t JOIN q USING (location_code) GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, radians(CAST(split_part(asked, ',', 1) AS DOUBLE)) AS la, radians(CAST(split_part(asked, ',', 2) AS DOUBLE)) AS lo,
+             radians(CAST(lat AS DOUBLE)) AS lb, radians(CAST(lon AS DOUBLE)) AS lp FROM p),
+k AS (SELECT *, CASE WHEN asked IS NOT NULL THEN 2 * 6371 * asin(least(1, sqrt(pow(sin((lb - la) / 2), 2) + cos(la) * cos(lb) * pow(sin((lp - lo) / 2), 2)))) END AS distance_km FROM r)
+SELECT location_code, country, lat, lon, country <> 'Vietnam' AS wrong_country, distance_km, batches
+FROM k WHERE country <> 'Vietnam' OR distance_km > 25
+"""

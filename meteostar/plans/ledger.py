@@ -157,7 +157,7 @@ def stage_day_status(log: DataFrame, config: DataFrame) -> DataFrame:
     runs = runs_with_config(log, config).withColumn("stage", stage_of("process_name")).where(F.col("stage").isNotNull())
     # Latest start first, then smallest status: the minimum of (time before epoch, status).
     latest = F.struct(
-        F.timestamp_diff("MICROSECOND", F.col("start_time"), wall_time(UNIX_EPOCH)).alias("t"),
+        (wall_time(UNIX_EPOCH) - F.col("start_time")).alias("t"),
         F.col("status").alias("s"),
     )
     return runs.groupBy("stage", F.to_date("start_time").alias("run_date")).agg(
@@ -181,3 +181,26 @@ def success_gate(log: DataFrame, config: DataFrame) -> DataFrame:
     )
     gate = grid.join(done, ["stage", "run_date"], "left").withColumn("done", F.coalesce("done", F.lit(False)))
     return gate.withColumn("pending", ~F.col("done"))
+
+
+def close_extracts(log: DataFrame, outcomes: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Every log row, those of extract runs closed with the outcome of their batch.
+
+    outcomes has one row per batch: execution_id, expected, succeeded, failed, failed_codes. A run with any
+    failed station has failed as a whole and wrote nothing. Rows without an outcome keep their values.
+    """
+    known = F.col("failed").isNotNull()
+    clean_run = F.col("failed") == 0
+    message = F.concat(F.lit("Extract FAILED: "), F.col("failed").cast("string"), F.lit("/"), F.col("expected").cast("string"),
+                       F.lit(" locations failed. STRICT MODE requires all locations to succeed."))
+    closed = {
+        "status": F.when(clean_run, SUCCESS).otherwise(FAILED), "end_time": wall_time(run_ts),
+        "records_inserted": F.when(clean_run, F.col("succeeded")).otherwise(0).cast("int"),
+        "records_failed": F.col("failed").cast("int"), "error_message": F.when(~clean_run, message),
+    }
+    both = log.join(outcomes.select("execution_id", "expected", "succeeded", "failed", "failed_codes"), "execution_id", "left")
+    return both.select(
+        *[F.when(known, closed[c]).otherwise(F.col(c)).alias(c) if c in closed else F.col(c)
+          for c in ["config_process_id", "execution_id", "status", "start_time", "end_time", "records_inserted",
+                    "records_failed", "error_message"]],
+        "expected", "succeeded", "failed_codes")

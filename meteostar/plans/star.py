@@ -157,9 +157,10 @@ AIR_MERGE = dict(day_of=lambda df: F.to_date(df["observation_time"]), keys=["loc
                  watch=["pm2_5", "co"], update=AIR_UPDATE)
 
 
-def latest_batch_per_key(source: DataFrame, keys: list[str]) -> DataFrame:
-    """Resolve repeated fact keys from several batches: the greatest batch_id wins, then smallest values."""
-    others = [c for c in source.columns if c not in keys and c != "batch_id"]
+def latest_batch_per_key(source: DataFrame, keys: list[str], ties: list[str] | None = None) -> DataFrame:
+    """Resolve repeated fact keys from several batches: the greatest batch_id wins, then the smallest ties
+    (by default all other columns)."""
+    others = ties or [c for c in source.columns if c not in keys and c != "batch_id"]
     return latest_per_key(source, keys, [batch_desc(), *text_asc(others)])
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from meteostar.jobs import extract, feed, landing, ledger, reports, runs, star, statements as Q
+from meteostar.jobs import extract, feed, landing, ledger, reports, runs, star, statements as Q, warehouse
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -70,6 +70,13 @@ CASES = {
     "snapshot_csv_sink": (landing.snapshot_csv_sink, Q.SNAPSHOT_CSV_SINK_SQL),
     "reject_split": (extract.reject_split, Q.REJECT_SPLIT_SQL),
     "batch_completeness": (extract.batch_completeness, Q.BATCH_COMPLETENESS_SQL),
+    "extract_run_close": (extract.extract_run_close, Q.EXTRACT_RUN_CLOSE_SQL),
+    "misplaced_stations": (extract.misplaced_stations, Q.MISPLACED_STATIONS_SQL),
+    "station_outages": (reports.station_outages, Q.STATION_OUTAGES_SQL),
+    "region_day_summary": (warehouse.region_day_summary, Q.REGION_DAY_SUMMARY_SQL),
+    "air_with_weather": (warehouse.air_with_weather, Q.AIR_WITH_WEATHER_SQL),
+    "publish_history": (warehouse.publish_history, Q.PUBLISH_HISTORY_SQL),
+    "weather_fact_audit": (warehouse.weather_fact_audit, Q.WEATHER_FACT_AUDIT_SQL),
 }
 
 
