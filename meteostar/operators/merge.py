@@ -130,8 +130,12 @@ def final_state(replayed: DataFrame, columns: list[str], keys: list[str], update
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: list[str], flag: str = "inserted") -> DataFrame:
-    """Every target row unchanged plus the source rows whose key the target lacks, all columns copied."""
-    new = source.join(target.select(*keys), keys, "left_anti").select(*target.columns)
+    """Every target row unchanged plus the source rows whose key the target lacks, all columns copied.
+
+    NULL is a key like any other, so that publishing again adds no second member without a key.
+    """
+    known = target.select(*[F.col(k).alias(f"_known_{k}") for k in keys])
+    new = source.join(known, [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys], "left_anti").select(*target.columns)
     return target.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))
 
 

@@ -15,11 +15,13 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteostar import schemas as S
+from meteostar.functions import parse_minute_time, strict_float, strict_int, strict_small_int
 from meteostar.functions.temporal import wall_time
 from meteostar.operators.merge import final_state, insert_missing, replay
 from meteostar.plans import ledger, raw, staging, star
@@ -96,7 +98,7 @@ class Deployment:
     def done_days(self, stage: str) -> set[dt.date]:
         """Every day whose process of this stage has a successful run (one small query)."""
         ok = self.ledger.read("process_log").where(F.col("status") == ledger.SUCCESS).select("config_process_id")
-        config = self.ledger.read("process_config").where(F.col("process_name").startswith(f"{stage}_"))
+        config = self.ledger.read("process_config").where(F.col("process_name").rlike(rf"^{stage}_[0-9]{{8}}\z"))
         names = config.join(ok.distinct(), "config_process_id", "left_semi").select(
             F.to_date(F.regexp_extract("process_name", r"_([0-9]{8})\z", 1), "yyyyMMdd").alias("day")
         )
@@ -119,8 +121,10 @@ class Deployment:
         return {"stage": stage, "run_date": day, "execution_id": run_id, "status": ledger.SUCCESS,
                 "records": int(written), "report": report}
 
-    def record(self, runs: list[tuple[str, dt.date, int]], run_ts: dt.datetime) -> list[str]:
-        """Log successful runs (stage, day, records) with their next run ids, in one append."""
+    def record(self, runs: list[tuple[str, dt.date, int]], run_ts: dt.datetime,
+               errors: dict[dt.date, str] | None = None) -> list[str]:
+        """Log finished runs (stage, day, records) with their next run ids, in one append; days with an error failed."""
+        errors = errors or {}
         config = self.ledger.read("process_config")
         names = [(f"{stage}_{day:%Y%m%d}",) for stage, day, _ in runs]
         resolved = ledger.get_or_create(self.spark.createDataFrame(names, "process_name string"), config).checkpoint()
@@ -129,17 +133,12 @@ class Deployment:
         used = log.groupBy("config_process_id").agg(F.max(ledger.run_sequence("execution_id")).alias("seq"))
         known = {r["process_name"]: r for r in resolved.join(used, "config_process_id", "left").collect()}
         ids = [f"{name}_{(known[name]['seq'] or 0) + 1:03d}" for (name,) in names]
-        rows = [(known[name]["config_process_id"], run_id, ledger.SUCCESS, run_ts, run_ts, int(n), 0, None)
-                for (name,), run_id, (_, _, n) in zip(names, ids, runs)]
+        rows = [(known[name]["config_process_id"], run_id, ledger.FAILED if day in errors else ledger.SUCCESS, run_ts, run_ts,
+                 int(n), 0, errors.get(day)) for (name,), run_id, (_, day, n) in zip(names, ids, runs)]
         self.ledger.append("process_log", self.spark.createDataFrame(rows, S.PROCESS_LOG_DDL).select(*log.columns))
         return ids
 
     # Tables -------------------------------------------------------------------------------------
-    def seed(self, store: Store, name: str, df: DataFrame) -> None:
-        """Give the store its starting table (facts partitioned by day) unless it already has one."""
-        if not store.exists(name):
-            store.write(name, df, partition_by=FACT_DAY.get(name))
-
     def table(self, store: Store, name: str) -> DataFrame:
         columns = {"fact_weather_daily": S.FACT_WEATHER_COLUMNS, "fact_air_quality_daily": S.FACT_AIR_COLUMNS,
                    "dim_location": S.DIM_LOCATION_COLUMNS, "dim_weather_condition": S.DIM_CONDITION_COLUMNS}
@@ -192,7 +191,7 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
     """Raw snapshot to the four staging tables, then both dimensions, then both facts.
 
     Facts resolve keys against the dimensions just written. Only the days the staged facts touch are
-    merged and rewritten. With latest_batch_wins, repeated fact keys from several batches keep the
+    merged and rewritten. With latest_batch_wins, repeated weather keys from several batches keep the
     greatest batch_id (needed when one raw layer spans many batches); otherwise they are an error.
     Returns per-table counts.
     """
@@ -233,10 +232,10 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
     weather_keyed = star.weather_star_lookup(obs, loc, cond, cal)
     air_keyed = star.aq_star_lookup(aq, loc, cal)
     weather_src = star.weather_fact_rows(weather_keyed, run_ts)
-    air_src = star.air_fact_rows(air_keyed, run_ts)
+    # Two batches of one day can report a station with the same epoch.
+    air_src = star.latest_batch_per_key(star.air_fact_rows(air_keyed, run_ts), star.AIR_MERGE["keys"])
     if latest_batch_wins:
         weather_src = star.latest_batch_per_key(weather_src, ["location_sk", "observation_time"])
-        air_src = star.latest_batch_per_key(air_src, ["location_sk", "observation_time"])
     def merge_facts(name, source, spec, staged_rows, keyed):
         merged, _, days = star.merge_touched_days(dep.table(st, name), source, source_flag="_from_source", **spec)
         merged = merged.checkpoint()
@@ -268,22 +267,40 @@ def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
 def transform_days(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str) -> dict[dt.date, int]:
     """Transform several days' snapshots at once, with the result of transforming them one by one.
 
-    snap has file_date. Returns the fact rows inserted or updated per day.
+    snap has file_date, and so have the staging tables written here. Returns the rows staged, inserted and
+    updated per day.
     """
     st, per = dep.staging, ["file_date"]
-    dims = {
-        "dim_location": (staging.stg_location(snap, zone, per), S.DIM_LOCATION_COLUMNS, "location_sk", star.LOCATION_MERGE),
-        "dim_weather_condition": (staging.stg_condition(snap, per), S.DIM_CONDITION_COLUMNS, "condition_sk", star.CONDITION_MERGE),
+    staged = {
+        "stg_location": staging.stg_location(snap, zone, per),
+        "stg_weather_condition": staging.stg_condition(snap, per),
+        "stg_weather_observation": staging.accepted(staging.stg_observation_all(snap, per)).drop("last_updated"),
+        "stg_air_quality": staging.accepted(staging.stg_air_quality_all(snap, zone, per)),
     }
-    concurrently({name: (lambda n=name, staged=staged, columns=columns, sk=sk, rule=rule: st.write(n, star.replayed_dimension(
-        dep.table(st, n), staged, run_ts, "file_date", columns, sk, **rule))) for name, (staged, columns, sk, rule) in dims.items()})
+    concurrently({name: (lambda n=name, df=df: st.write(n, df)) for name, df in staged.items()})
+    staged = {name: st.read(name) for name in staged}
+    per_day = [df.groupBy("file_date").count() for df in staged.values()]
+    changes = lambda replayed: replayed.where("_changes and file_date is not null").groupBy("file_date").count().collect()
+
+    def merge_dimension(name: str, source: DataFrame, columns: list[str], sk: str, rule: dict) -> list:
+        replayed = star.replayed_dimension(dep.table(st, name), source, run_ts, "file_date", columns, sk, **rule).checkpoint()
+        st.write(name, final_state(replayed, columns, rule["keys"], rule["update"]))
+        return changes(replayed)
+
+    counts = concurrently({
+        "staged": lambda: reduce(DataFrame.unionByName, per_day).collect(),
+        "dim_location": lambda: merge_dimension(
+            "dim_location", staged["stg_location"], S.DIM_LOCATION_COLUMNS, "location_sk", star.LOCATION_MERGE),
+        "dim_weather_condition": lambda: merge_dimension(
+            "dim_weather_condition", staged["stg_weather_condition"], S.DIM_CONDITION_COLUMNS, "condition_sk", star.CONDITION_MERGE),
+    })
     loc, cond, cal = dep.table(st, "dim_location"), dep.table(st, "dim_weather_condition"), st.read("dim_date")
-    obs = staging.accepted(staging.stg_observation_all(snap, per))
-    aq = staging.accepted(staging.stg_air_quality_all(snap, zone, per))
     stamp = lambda keyed, columns: keyed.withColumn("loaded_at", wall_time(run_ts)).select(*columns, "file_date")
+    air = stamp(star.aq_star_lookup(staged["stg_air_quality"], loc, cal), S.FACT_AIR_COLUMNS)
     facts = {
-        "fact_weather_daily": (stamp(star.weather_star_lookup(obs, loc, cond, cal), S.FACT_WEATHER_COLUMNS), star.WEATHER_MERGE),
-        "fact_air_quality_daily": (stamp(star.aq_star_lookup(aq, loc, cal), S.FACT_AIR_COLUMNS), star.AIR_MERGE),
+        "fact_weather_daily": (stamp(star.weather_star_lookup(staged["stg_weather_observation"], loc, cond, cal),
+                                     S.FACT_WEATHER_COLUMNS), star.WEATHER_MERGE),
+        "fact_air_quality_daily": (star.latest_batch_per_key(air, [*star.AIR_MERGE["keys"], "file_date"]), star.AIR_MERGE),
     }
 
     def merge_facts(name: str, source: DataFrame, rule: dict) -> list:
@@ -293,16 +310,29 @@ def transform_days(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone:
         replayed = replay(touched, source, rule["keys"], "file_date", rule["watch"]).checkpoint()
         day_list = [r[0] if day_col != "date_sk" else int(f"{r[0]:%Y%m%d}") for r in days.collect()]
         st.replace_days(name, final_state(replayed, target.columns, rule["keys"], rule["update"]), day_list, day_col)
-        return replayed.where("_changes and file_date is not null").groupBy("file_date").count().collect()
+        return changes(replayed)
 
-    counts = concurrently({name: (lambda n=name, source=source, rule=rule: merge_facts(n, source, rule))
-                           for name, (source, rule) in facts.items()})
+    counts |= concurrently({name: (lambda n=name, source=source, rule=rule: merge_facts(n, source, rule))
+                            for name, (source, rule) in facts.items()})
     written: dict[dt.date, int] = {}
     for row in (r for rows in counts.values() for r in rows):
         written[row["file_date"]] = written.get(row["file_date"], 0) + row["count"]
     return written
 
 
+def untyped_rows(snap: DataFrame, by: str) -> DataFrame:
+    """Per value of `by`: the rows of a clean snapshot that hold any value that cannot be typed (bad_rows).
+
+    These are a humidity or cloud that is no small integer, a pollutant or index that is no number, a
+    condition code that is no integer, and an update time of ten characters or more that is no time.
+    """
+    oks = [strict_small_int(c)[1] for c in ("humidity", "cloud")] + [strict_float(c)[1] for c in S.POLLUTANTS]
+    oks += [strict_int(c)[1] for c in ("aqi_us", "aqi_gb", "condition_code")]
+    updated = F.trim("last_updated")
+    oks.append(updated.isNull() | (F.length(updated) < 10) | parse_minute_time(updated).isNotNull())
+    return snap.groupBy(by).agg(F.count_if(~reduce(Column.__and__, oks)).alias("bad_rows"))
+
+
 def _difference(staged_rows: DataFrame, kept: DataFrame) -> DataFrame:
     """One-row frame: staged rows minus the rows the inner key lookups kept."""
     n = staged_rows.agg(F.count(F.lit(1)).alias("_n"))
@@ -318,29 +348,31 @@ def publish(dep: Deployment, day: dt.date) -> DataFrame:
     Returns rows inserted and deleted per warehouse table, counted as each table is written.
     """
     st, wh = dep.staging, dep.warehouse
-    counts = []
-    for name, key in [("dim_location", "location_id"), ("dim_weather_condition", "condition_id")]:
+
+    def publish_dimension(name: str, key: str) -> tuple[str, int, int]:
         source = dep.table(st, name)
-        if wh.exists(name):
-            new = insert_missing(dep.table(wh, name), source, [key]).where("inserted").drop("inserted")
-            new = new.checkpoint()
-            wh.append(name, new)
-        else:
-            new = source
-            wh.write(name, new)
-        counts.append((name, new.count(), 0))
-    start = dt.datetime.combine(day, dt.time())
-    for name in ["fact_weather_daily", "fact_air_quality_daily"]:
-        day_col = FACT_DAY[name]
-        if name == "fact_weather_daily":
-            in_day = F.col("observation_date") == F.lit(day)
-        else:
-            in_day = (F.col("observation_time") >= wall_time(start)) & (F.col("observation_time") < wall_time(start + dt.timedelta(days=1)))
-        fresh = dep.table(st, name).where(in_day)
-        deleted = dep.table(wh, name).where(in_day).count() if wh.exists(name) else 0
         if not wh.exists(name):
-            dep.seed(wh, name, fresh.limit(0))
-        day_value = day if day_col == "observation_date" else int(f"{day:%Y%m%d}")
-        wh.replace_days(name, fresh, [day_value], day_col)
-        counts.append((name, fresh.count(), deleted))
-    return dep.spark.createDataFrame(counts, "table_name string, rows_inserted bigint, rows_deleted bigint")
+            return name, wh.write(name, source), 0
+        new = insert_missing(dep.table(wh, name), source, [key]).where("inserted").drop("inserted").checkpoint()
+        inserted = new.count()
+        if inserted:
+            wh.append(name, new)
+        return name, inserted, 0
+
+    start = wall_time(dt.datetime.combine(day, dt.time()))
+    end = wall_time(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+    in_day = {"fact_weather_daily": F.col("observation_date") == F.lit(day),
+              "fact_air_quality_daily": (F.col("observation_time") >= start) & (F.col("observation_time") < end)}
+
+    def publish_facts(name: str) -> tuple[str, int, int]:
+        fresh = dep.table(st, name).where(in_day[name]).checkpoint()
+        deleted = dep.table(wh, name).where(in_day[name]).count() if wh.exists(name) else 0
+        wh.replace_days(name, fresh, [day if FACT_DAY[name] == "observation_date" else int(f"{day:%Y%m%d}")], FACT_DAY[name])
+        return name, fresh.count(), deleted
+
+    counts = concurrently({
+        "dim_location": lambda: publish_dimension("dim_location", "location_id"),
+        "dim_weather_condition": lambda: publish_dimension("dim_weather_condition", "condition_id"),
+        **{name: (lambda n=name: publish_facts(n)) for name in in_day},
+    })
+    return dep.spark.createDataFrame(list(counts.values()), "table_name string, rows_inserted bigint, rows_deleted bigint")

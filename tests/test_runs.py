@@ -5,8 +5,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from meteostar.jobs import runs as jobs
-from meteostar.plans import runs
+from meteostar.plans import raw, runs
 from meteostar.tables import read_table
+from meteostar.workspace import run_folder
 
 
 def bag(df):
@@ -64,3 +65,44 @@ def test_gated_stage_is_skipped_on_rerun(spark, data_dir):
     first = jobs._load_stage(dep, jobs.day_rows(feed, day), day, jobs.RUN_TS)
     second = jobs._load_stage(dep, jobs.day_rows(feed, day), day, jobs.RUN_TS)
     assert first["status"] == "success" and second["status"] == "skipped"
+
+
+def test_catch_up_runs_what_is_pending_and_then_only_skips(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    folder = run_folder(spark, "test_catch_up")
+    first = jobs.catch_up_pending_runs(spark, root, folder=folder).collect()
+    ran = {(r["stage"], r["run_date"]): r["records_written"] for r in first if r["action"] == "run"}
+    assert ran and len(first) == 3 * len({r["run_date"] for r in first})
+    assert all(r["records_written"] == 0 for r in first if r["action"] == "skipped")
+    feed = read_table(spark, root, "feed_rows")
+    for (stage, day), written in ran.items():
+        if stage == "LOD_STG":
+            assert written == jobs.day_rows(feed, day).count()
+    day = min(d for stage, d in ran if stage == "TRF_STG")  # no earlier stage has changed the star tables
+    alone = jobs.transform_to_star(spark, root, run_date=day).collect()
+    assert ran["TRF_STG", day] == sum(r["rows_inserted"] + r["rows_updated"] for r in alone)
+    again = jobs.catch_up_pending_runs(spark, root, folder=folder)
+    assert {r["action"] for r in again.collect()} == {"skipped"}
+
+
+def test_strict_days_write_all_or_nothing(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    folder = run_folder(spark, "test_strict")
+    days = jobs.strict_transform_days(spark, root, country=None, folder=folder).orderBy("run_date").collect()
+    assert all((r["status"] == "failed") == (r["bad_rows"] > 0) == (r["records_written"] == 0) for r in days)
+    good = [r for r in days if r["status"] == "success"]
+    alone = jobs.transform_to_star(spark, root, run_date=good[0]["run_date"]).collect()
+    assert good[0]["records_written"] == sum(r["rows_inserted"] + r["rows_updated"] for r in alone)
+    log = jobs.deployment(spark, root, "", folder=folder).ledger.read("process_log")
+    assert {r["status"]: r["count"] for r in log.groupBy("status").count().collect()}["success"] == len(good)
+
+
+def test_rows_with_values_that_cannot_be_typed(spark):
+    # Snapshot values made up for the test.
+    bad = [{"humidity": "81.5"}, {"cloud": "99999"}, {"co": "n/a"}, {"aqi_us": "1.0"}, {"condition_code": "x"},
+           {"last_updated": "2025-13-01 10:00"}, {"last_updated": "2025-11-25 10:00:01"}]
+    fine = [{}, {"humidity": " +81 "}, {"co": "1e3"}, {"last_updated": "10:00"}, {"last_updated": "2025-11-25"}]
+    columns = ["humidity", "cloud", "co", "aqi_us", "condition_code", "last_updated", "file_name"]
+    rows = [tuple({**r, "file_name": name}.get(c) for c in columns) for name, own in (("bad", bad), ("fine", fine)) for r in own]
+    snap = raw.clean_snapshot(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)))
+    assert {r["file_name"]: r["bad_rows"] for r in runs.untyped_rows(snap, "file_name").collect()} == {"bad": len(bad), "fine": 0}

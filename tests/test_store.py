@@ -22,3 +22,15 @@ def test_versions_and_day_replacement(spark):
     assert rows == [(d2, 9)]
     assert store.write("facts", first, partition_by="observation_date") == 3
     assert store.path("facts").endswith("v000002")
+
+
+def test_attached_table_is_read_in_place(spark, tmp_path):
+    given = spark.createDataFrame([(1, dt.date(2025, 11, 1)), (2, dt.date(2025, 11, 2)), (3, dt.date(2025, 11, 3))], "n int, day date")
+    store = Store(spark, str(tmp_path / "attached"))
+    store.attach("facts", given, "day")
+    store.attach("names", given)
+    assert store.read("facts").count() == 3
+    store.replace_days("facts", given.where("n = 2").selectExpr("n + 20 as n", "day"), [dt.date(2025, 11, 2), dt.date(2025, 11, 3)], "day")
+    assert {r["n"] for r in store.read("facts").collect()} == {1, 22}
+    store.append("names", given.where("n = 1"))
+    assert sorted(r["n"] for r in store.read("names").collect()) == [1, 1, 2, 3]
