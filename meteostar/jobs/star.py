@@ -121,27 +121,27 @@ def fact_aq_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS,
 
 
 def fact_replace_day(spark: SparkSession, root: str, run_date: dt.date = PUBLISH_DAY, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Replace one day of the weather facts with that day's upserted rows, in a day-partitioned copy.
+    """Replace one day of the weather facts with that day's upserted rows.
 
-    Only the day's partition of the stored copy is rewritten; the returned rows are the stored table.
+    Only that day is written; the other days of the returned table are read in place.
     """
     target = read_table(spark, root, "fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS)
     merged = fact_weather_upsert(spark, root, run_ts).drop("action")
     day_rows = merged.where(F.col("observation_date") == F.lit(run_date))
     store = Store(spark, run_folder(spark, "fact_replace_day"))
-    store.write("fact_weather_daily", target, partition_by="observation_date")
+    store.attach("fact_weather_daily", target, "observation_date")
     store.replace_days("fact_weather_daily", day_rows.checkpoint(), [run_date], "observation_date")
     return store.read("fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS)
 
 
 def publish_late_days(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Replace every day the staged facts touch in a day-partitioned copy of the weather facts."""
+    """Replace every day of the weather facts that the staged facts touch; other days are read in place."""
     target = read_table(spark, root, "fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS)
     staged = fact_weather_upsert(spark, root, run_ts, source_flag="_from_source").where("_from_source")
     staged = staged.drop("action", "_from_source").checkpoint()
     days = [r[0] for r in staged.select("observation_date").distinct().collect()]
     store = Store(spark, run_folder(spark, "publish_late_days"))
-    store.write("fact_weather_daily", target, partition_by="observation_date")
+    store.attach("fact_weather_daily", target, "observation_date")
     store.replace_days("fact_weather_daily", staged, days, "observation_date")
     return store.read("fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS).drop("loaded_at")
 
