@@ -12,7 +12,7 @@ from meteostar.functions.temporal import wall_time
 from meteostar.functions import date_key
 from meteostar.operators.dedup import batch_desc, latest_per_key, text_asc
 from meteostar.operators.keys import assign_surrogate_keys, rank_keys
-from meteostar.operators.merge import final_state, replace_days, replay, upsert
+from meteostar.operators.merge import replace_days, replay, upsert
 
 
 def dim_date_from_files(feed: DataFrame) -> DataFrame:
