@@ -45,7 +45,7 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MOST_WORDS:
             self.clear()
-        if word[-1] in ".," and word[-2:-1].isalpha():
+        if word[-1] in ".," and word[-2:-1].isalpha() and word[:-1].isascii():  # others can end in a mark once normalised
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]

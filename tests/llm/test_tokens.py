@@ -31,6 +31,14 @@ def test_word_encoder_equals_the_tokenizer(whole):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole(text)
 
 
+def test_letters_that_normalise_to_letter_and_mark_keep_their_punctuation(whole):
+    encode = encoder(default_tokenizer()).encode
+    letters = [*map(chr, [0x130, *range(0x958, 0x960), 0x9DC, 0x9DD, 0x9DF, 0xA33, 0xB5C, 0xF43]), *map(chr, range(0xFB1D, 0xFB4F))]
+    for letter in letters:
+        for text in (f"{letter}.", f"a{letter}, b", f"{letter}a."):
+            assert np.frombuffer(encode(text), "<u4").tolist() == whole(text)
+
+
 @pytest.mark.parametrize("ids", [[], [0], [255, 256, 65535, 65536, 2**32 - 1], list(range(0, 90_000, 7))])
 def test_packed_ids_come_back_whole_and_one_by_one(ids):
     chunks, more, ranks = pack(np.array(ids, dtype=np.uint32))
