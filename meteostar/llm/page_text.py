@@ -5,7 +5,9 @@ holds and the tags and link text among them. The ratios are smoothed with a Gaus
 that a short paragraph between long ones counts as text and a lone sentence among links doesn't, and
 are split into two clusters. Neighbouring lines under the same section of the page form a region;
 regions that reach the upper cluster are the content. Parts that HTML itself marks as something else
-(navigation, footers, asides, forms, scripts), or whose class or id does, hold no content.
+(navigation, footers, asides, forms, scripts), or whose class or id does, hold no content, unless they
+are wrapped around the page: a main element always counts, an article inside a form too, and other text
+in forms, or articles in other such parts, when they are most of the page.
 """
 
 from __future__ import annotations
@@ -25,23 +27,32 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split())
 UNSEEN = frozenset("script style noscript template svg math head title iframe object canvas audio video select option".split())
-BOILERPLATE = frozenset("nav footer header aside form button menu dialog fieldset textarea".split())
-ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
-NOTICE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav(?:bar|igation)?|menu|breadcrumbs?|"
+BOILERPLATE = frozenset("nav footer header aside button menu dialog fieldset textarea".split())
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
+NOTICES = (
+    r"(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav(?:bar|igation)?|menu|breadcrumbs?|"
     r"sidebar|side|aside|footer|header|masthead|comments?|replies|respond|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|"
-    r"newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|toolbar|search)(?:$|[\s_-])", re.I)
+    r"newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|toolbar|search)")
+BESIDE = (
+    r"(?:site|page|main|global|top|bottom|primary|secondary|user|email|text|post|posts|articles|stories|news|links?|lists?|items?|"
+    r"buttons?|icons?|media|bar|box|block|area|section|container|wrapper|wrap|inner|outer|panel|form|slot|unit|message|\d+)")
+#: Whole names made of such words: "site-header" is one, "has-sidebar" and "entry-header" describe content.
+NOTICE = re.compile(rf"(?<!\S)(?:{BESIDE}[_-]+)*{NOTICES}(?:[_-]+(?:{NOTICES}|{BESIDE}))*(?!\S)", re.I)
+#: Where a line stands: in an article or main element, elsewhere on the page, in a form, in an article inside
+#: boilerplate, or in boilerplate.
+ARTICLE, PAGE, FORM, WRAPPED, PLAIN = range(5)
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class _Lines(HTMLParser):
-    """Collects lines as [text, tags, link characters, section, boilerplate]."""
+    """Collects lines as [text, tags, link characters, section, standing]."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # name, hidden, boilerplate
-        self.hidden = self.plain = self.links = 0
+        self.lines: list[tuple[str, int, int, int, int]] = []
+        self.open: list[tuple[str, bool, int]] = []  # name, hidden, standing of what is around it
+        self.hidden = self.links = 0
+        self.standing = PAGE
         self.held: list[str] = []
         self.tags = self.linked = self.sections = 0
         self.section = [0]
@@ -49,7 +60,7 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.held)).strip()
         if text:
-            self.lines.append((text, self.tags, self.linked, self.section[-1], self.plain > 0))
+            self.lines.append((text, self.tags, self.linked, self.section[-1], self.standing))
         self.held, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -64,10 +75,17 @@ class _Lines(HTMLParser):
         role = next((v for k, v in attrs if k == "role"), None)
         article = tag in ("article", "main", "body", "html")
         hidden = tag in UNSEEN or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        plain = tag in BOILERPLATE and not self._in_article(tag) or role in ROLES or bool(names and not article and NOTICE.search(names))
-        self.open.append((tag, hidden, plain))
+        plain = role in ROLES or not self._in_article(tag) and (tag in BOILERPLATE or bool(names and not article and NOTICE.search(names)))
+        self.open.append((tag, hidden, self.standing))
         self.hidden += hidden
-        self.plain += plain
+        if tag == "main":
+            self.standing = ARTICLE
+        elif plain:
+            self.standing = PLAIN
+        elif tag == "article":
+            self.standing = ARTICLE if self.standing <= FORM else WRAPPED
+        elif tag == "form" or role == "form":
+            self.standing = FORM if self.standing <= FORM else PLAIN
         self.links += tag == "a"
         if tag in ("article", "main", "section", "div", "td"):
             self.sections += 1
@@ -83,9 +101,8 @@ class _Lines(HTMLParser):
         if not any(t == tag for t, _, _ in self.open):
             return
         while True:  # an end tag closes what was left open inside
-            name, hidden, plain = self.open.pop()
+            name, hidden, self.standing = self.open.pop()
             self.hidden -= hidden
-            self.plain -= plain
             self.links -= name == "a"
             if name in ("article", "main", "section", "div", "td"):
                 self.section.pop()
@@ -103,6 +120,19 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
+def _content_standings(lines: list[tuple[str, int, int, int, int]]) -> set[int]:
+    """Which standings hold content on this page."""
+    size = [0] * 5
+    for text, _, linked, _, standing in lines:
+        size[standing] += len(text) - linked
+    content = {ARTICLE, PAGE}
+    if size[FORM] > size[ARTICLE] + size[PAGE]:
+        content.add(FORM)
+    if not size[ARTICLE] and size[WRAPPED] > size[PAGE] + size[FORM]:
+        content.add(WRAPPED)
+    return content
+
+
 def _upper_cluster(values: np.ndarray) -> float:
     """The border between the two clusters of one-dimensional two-means."""
     border = values.mean()
@@ -124,7 +154,8 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    lines = parser.lines
+    content = _content_standings(parser.lines)
+    lines = [(*line, standing not in content) for *line, standing in parser.lines]
     if not lines:
         return ""
     ratio = np.array([0.0 if plain else (len(text) - linked) / (tags + 1) for text, tags, linked, _, plain in lines])

@@ -23,6 +23,20 @@ def test_pages_without_marks_are_told_by_their_ratio():
     assert main_text(page) == f"{WORDS.strip()}\n{WORDS.strip()}"
 
 
+def test_wrappers_around_the_page_keep_its_text():
+    story = f"<h1>Title</h1><p>{WORDS}</p><p>{WORDS}</p>"
+    want = f"Title\n{WORDS.strip()}\n{WORDS.strip()}"
+    nav, comments = "<nav><p>Home and more</p></nav>", f'<div id="comments"><article class="comment"><p>{WORDS * 9}</p></article></div>'
+    for page in (
+        f'<form id="aspnetForm">{nav}<article>{story}</article>{comments}</form>', f'<form id="aspnetForm">{nav}<div>{story}</div></form>',
+        f'<div class="content has-sidebar">{story}</div>', f'<div class="with-sidebar"><article>{story}</article></div>',
+        f'<div class="sidebar"><main>{story}</main></div>', f'<div class="widget"><article>{story}</article></div>',
+        f'<article><header class="entry-header"><h1>Title</h1></header><p>{WORDS}</p><p>{WORDS}</p></article>{comments}',
+        f'<article>{story}</article><div class="site-footer"><p>{WORDS}</p></div><aside><article><p>{WORDS}</p></article></aside>',
+    ):
+        assert main_text(f"<body>{page}</body>") == want, page[:60]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (None, "u", "plain text"), (3, "u", "</div></p><b>x"), (4, "u", "<p>" + "a b " * 90_000),
             (6, "u", "<article><p>a\x0bb\n</p></article>")]
