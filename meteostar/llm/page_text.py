@@ -41,6 +41,22 @@ NOTICE = re.compile(rf"(?<!\S)(?:{BESIDE}[_-]+)*{NOTICES}(?:[_-]+(?:{NOTICES}|{B
 #: Where a line stands: in an article or main element, elsewhere on the page, in a form, in an article inside
 #: boilerplate, or in boilerplate.
 ARTICLE, PAGE, FORM, WRAPPED, PLAIN = range(5)
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+ENDS_P = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+P_LIMIT = frozenset("button caption html object table td template th".split())
+ROW_GROUPS = frozenset("tbody tfoot thead".split())
+#: Elements without an end tag: a start tag ends the open ones named first, up to the nearest of the second.
+ENDED_BY = {
+    "li": (frozenset(["li"]), frozenset("ul ol menu table td th article section".split())),
+    **dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), frozenset("dl ul ol table td th article section".split()))),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), frozenset(["table"]))),
+    "tr": (frozenset(["tr", "td", "th"]), frozenset(["table"])),
+    **dict.fromkeys(ROW_GROUPS, (ROW_GROUPS | {"tr", "td", "th", "caption", "colgroup"}, frozenset(["table"]))),
+    "option": (frozenset(["option"]), frozenset(["select", "datalist", "optgroup"])),
+    "optgroup": (frozenset(["option", "optgroup"]), frozenset(["select"])),
+}
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
@@ -51,7 +67,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []  # name, hidden, standing of what is around it
-        self.hidden = self.links = 0
+        self.hidden = self.links = self.paragraphs = 0
         self.standing = PAGE
         self.held: list[str] = []
         self.tags = self.linked = self.sections = 0
@@ -69,6 +85,7 @@ class _Lines(HTMLParser):
             self.held.append(" ")
         if tag not in INLINE:
             self._end_line()
+        self._end_implied(tag)
         if tag in VOID:
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id"))
@@ -87,10 +104,30 @@ class _Lines(HTMLParser):
         elif tag == "form" or role == "form":
             self.standing = FORM if self.standing <= FORM else PLAIN
         self.links += tag == "a"
+        self.paragraphs += tag == "p"
         if tag in ("article", "main", "section", "div", "td"):
             self.sections += 1
             self.section.append(self.sections)
 
+    def _end_implied(self, tag: str) -> None:
+        """Close what HTML lets a page leave open before this start tag."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
+        if tag in ENDED_BY:
+            self._end_open(*ENDED_BY[tag])
+        if tag in ENDS_P and self.paragraphs:
+            self._end_open(frozenset(["p"]), P_LIMIT)
+
+    def _end_open(self, ended: frozenset[str], limit: frozenset[str]) -> None:
+        outermost = None
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in limit:
+                break
+            if self.open[i][0] in ended:
+                outermost = i
+        if outermost is not None:
+            self._close(outermost)
+
     def _in_article(self, tag: str) -> bool:
         """The header of an article holds its title; the header of a page doesn't."""
         return tag == "header" and any(t == "article" for t, _, _ in self.open)
@@ -98,18 +135,23 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_line()
-        if not any(t == tag for t, _, _ in self.open):
-            return
-        while True:  # an end tag closes what was left open inside
+        last = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        if last is not None:
+            self._close(last)
+
+    def _close(self, first: int) -> None:
+        """Close an open element and what was left open inside."""
+        while len(self.open) > first:
             name, hidden, self.standing = self.open.pop()
             self.hidden -= hidden
             self.links -= name == "a"
+            self.paragraphs -= name == "p"
             if name in ("article", "main", "section", "div", "td"):
                 self.section.pop()
-            if name == tag:
-                return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self._close(len(self.open) - 1)
         if not self.hidden:
             self.held.append(data)
             if self.links:

@@ -37,6 +37,20 @@ def test_wrappers_around_the_page_keep_its_text():
         assert main_text(f"<body>{page}</body>") == want, page[:60]
 
 
+def test_end_tags_may_be_left_out():
+    text = WORDS.strip()
+    for page, want in (
+        (f"<html><head><title>T</title><meta charset=utf-8><body><p>{WORDS}", text),
+        (f"<head><title>T</title><p>{WORDS}<p>{WORDS}", f"{text}\n{text}"),
+        (f"<head><title>T</title>{WORDS}", text),
+        (f'<div><p class="ad">Buy now.<p>{WORDS}<p>{WORDS}</div>', f"{text}\n{text}"),
+        (f'<ul><li class="ad">Buy now.<ul><li>Here</ul><li>{WORDS}</ul>', text),
+        (f'<table><tr class="ad"><td>Buy now.<tr><td hidden>x<td>{WORDS}</table>', text),
+        (f"<datalist><option>a<option>b</datalist><p>{WORDS}", text),
+    ):
+        assert main_text(page) == want, page[:60]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (None, "u", "plain text"), (3, "u", "</div></p><b>x"), (4, "u", "<p>" + "a b " * 90_000),
             (6, "u", "<article><p>a\x0bb\n</p></article>")]
