@@ -51,6 +51,13 @@ def test_end_tags_may_be_left_out():
         assert main_text(page) == want, page[:60]
 
 
+def test_short_table_cells_of_an_article_are_kept():
+    cells = [f"{i:02}" for i in range(12)]
+    table = "<table>" + "".join(f"<tr><td>{a}</td><td>{b}</td></tr>" for a, b in zip(cells[::2], cells[1::2])) + "</table>"
+    for tag in ("article", "main"):
+        assert main_text(f"<{tag}><p>{WORDS}</p>{table}<p>{WORDS}</p></{tag}>").split("\n") == [WORDS.strip(), *cells, WORDS.strip()]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (None, "u", "plain text"), (3, "u", "</div></p><b>x"), (4, "u", "<p>" + "a b " * 90_000),
             (6, "u", "<article><p>a\x0bb\n</p></article>")]
