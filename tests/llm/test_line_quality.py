@@ -38,6 +38,16 @@ def test_held_out_accuracy(spark, data_dir):
     assert all(r["predicted"] for r in rows if r["quality"] == 1 and r["score"] >= q.GOOD)
 
 
+def test_long_samples_are_fitted_in_tasks_and_repeated_rows_count_once(spark, docs, monkeypatch):
+    monkeypatch.setattr(q, "STEPS", 12)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    rows = [(i, "\n".join(["Fine text here.", "%% ## 12 %%"][i % 2] + " x" * (k % 7) for k in range(i * 9)), "s") for i in range(40)]
+    model = q.learned(docs(rows), labels)
+    assert abs(model.weights).max() > 0.1
+    for other in (q.learned(docs(rows), labels, collected=0), q.learned(docs(rows + rows[1::2] * 3), labels)):
+        assert np.allclose(other.weights, model.weights, atol=1e-3) and np.allclose(other.links, model.links, atol=1e-3)
+
+
 def test_odd_documents(spark, docs):
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 0), (3, None, None), (4, 7, 1), (4, 1, 1)], "doc_id long, quality int, toxic int")
     rows = docs([(1, "Fine text here.", "s"), (2, "%%% ### %%%", "s"), (3, None, "s"), (None, "", None), (2, "x\n" * 20_000, "s")])
