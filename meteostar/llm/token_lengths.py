@@ -29,7 +29,7 @@ def length_histogram(docs: DataFrame, text: str = "text", tokenizer: str | None
 
 
 def context_limits(spark: SparkSession, histogram: DataFrame) -> DataFrame:
-    """One row per length that occurs, read as a context limit.
+    """One row per length that occurs, and one for length 0, read as a context limit.
 
     docs_longer and tokens_longer sum over the longer documents; truncated_tokens is the total when
     every document is cut at the limit, lost_tokens what is cut off, and docs_share the share of
@@ -40,11 +40,13 @@ def context_limits(spark: SparkSession, histogram: DataFrame) -> DataFrame:
     rows = stored(spark, histogram.select(
         "length", "n_docs", (F.col("length") * F.col("n_docs")).alias("tokens"),
         F.floor(F.col("length") / BLOCK).alias("block")), "length_histogram")
+    all_docs, all_tokens, shortest = rows.agg(F.sum("n_docs"), F.sum("tokens"), F.min("length")).first()
+    if shortest:  # limits below it need a row too
+        rows = rows.union(spark.range(1).select(*[F.col("id").alias(c) for c in rows.columns]))
     longer_blocks = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("block").agg(F.sum("n_docs").alias("d"), F.sum("tokens").alias("t")).select(
         "block", *[F.coalesce(F.sum(c).over(longer_blocks), F.lit(0)).alias(f"{c}_after") for c in "dt"])
     longer = Window.partitionBy("block").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
-    all_docs, all_tokens = rows.agg(F.sum("n_docs"), F.sum("tokens")).first()
     summed = rows.join(blocks, "block").select(
         "length", "n_docs", "tokens",
         (F.col("d_after") + F.coalesce(F.sum("n_docs").over(longer), F.lit(0))).alias("docs_longer"),

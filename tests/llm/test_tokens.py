@@ -105,3 +105,10 @@ def test_context_limits_match_brute_force(spark, docs, whole):
         assert r["lost_tokens"] == sum(max(0, n - limit) for n in lengths)
         assert r["docs_share"] == pytest.approx(sum(n <= limit for n in lengths) / len(lengths))
     assert context_limits(spark, length_histogram(docs([]))).count() == 0
+
+
+def test_limits_below_the_shortest_document_have_a_row(spark, docs, whole):
+    texts = ["Hello, world.", "word " * 1500]
+    total = sum(len(whole(t)) for t in texts)
+    first, *others = sorted(context_limits(spark, length_histogram(docs([(1, t, "s") for t in texts]))).collect())
+    assert tuple(first) == (0, 0, 0, 2, total, 0, total, 0.0) and [r["length"] for r in others] == [len(whole(t)) for t in texts]
