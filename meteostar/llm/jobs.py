@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteostar.llm.byte_bpe import encoding_report
 from meteostar.llm.exact_dedup import exact_duplicates
+from meteostar.llm.filter_audit import filter_interactions
 from meteostar.llm.line_quality import quality_scores as scored
 from meteostar.llm.mixing import mixture
 from meteostar.llm.packing import packed
@@ -65,3 +67,13 @@ def token_lengths(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The documents in mixed order, sources weighted by temperature."""
     return mixture(spark, read_table(spark, root, "documents")).drop("place")
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and each filter's fair share."""
+    return filter_interactions(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def byte_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and digests of each document under byte-level BPE, encoded and decoded again."""
+    return encoding_report(read_table(spark, root, "documents"))
