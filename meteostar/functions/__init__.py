@@ -13,7 +13,7 @@ from meteostar.functions.casts import (
     strict_int,
     strict_small_int,
 )
-from meteostar.functions.formatting import fixed_decimals
+from meteostar.functions.formatting import fixed_decimals, plain_decimal
 from meteostar.functions.hashing import concat_md5
 from meteostar.functions.temporal import (
     date_key,
@@ -30,6 +30,6 @@ __all__ = [
     "absolute_url", "clean", "clean_columns", "col_of", "concat_md5", "date_key", "day_range", "day_seconds",
     "decimal_number", "digits_long", "epoch_or_sentinel", "epoch_to_wallclock", "fixed_decimals",
     "flag_to_boolean", "float_literal", "guarded_double", "guarded_int", "int_flag_to_boolean",
-    "lenient_integer", "optional_column", "parse_minute_time", "sentinel_time", "strict_float",
+    "lenient_integer", "optional_column", "parse_minute_time", "plain_decimal", "sentinel_time", "strict_float",
     "strict_int", "strict_small_int", "trim_to_empty",
 ]

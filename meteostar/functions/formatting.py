@@ -14,9 +14,7 @@ from meteostar.functions.text import col_of
 
 # Veltkamp splitting constant for doubles: 2^27 + 1.
 _SPLITTER = 134217729.0
-# Scaled values up to this size keep exact integer and fraction parts in a double.
-_SCALED_LIMIT = 1e14
-
+_HIGH = 2.0 ** 62
 
 def _split(v: float) -> tuple[float, float]:
     t = _SPLITTER * v
@@ -24,29 +22,44 @@ def _split(v: float) -> tuple[float, float]:
     return hi, v - hi
 
 
+def plain_decimal(x: str | Column) -> Column:
+    """The shortest text of a double that reads back as it, without an exponent and trailing zeros.
+
+    Values of 1e20 and more, which have no fraction, keep their exponent.
+    """
+    x = col_of(x).cast("double")
+    return F.coalesce(F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", ""), x.cast("string"))
+
+
+def _whole_text(a: Column) -> Column:
+    """All digits of a double without a fraction, below 2^125 (larger ones end in the formatter's zeros)."""
+    high = F.floor(a / _HIGH)
+    parts = high.try_cast("decimal(19,0)") * F.lit(int(_HIGH)).cast("decimal(19,0)") + (a % _HIGH).try_cast("bigint")
+    return F.when(a < _HIGH, a.try_cast("bigint").cast("string")).when(a < _HIGH * 2.0 ** 63, parts.cast("string")).otherwise(
+        F.format_string("%.0f", a))
+
+
 def fixed_decimals(x: str | Column, n: int) -> Column:
     """Text of x with exactly n decimals: no exponent or grouping, minus kept on negative zero.
 
-    The formatter rounds the shortest decimal form; that differs from rounding the exact value only
-    when the form ends in a 5 right after the kept digits. Then, with t those digits as an integer,
-    the exact value is below the tie when |x| * 10^(n+1) < t, decided with the error-free product.
+    The fraction of |x|, which is exact in a double however large x is, is scaled by 10^n with the error-free
+    product and rounded by the exact result.
     """
     x = col_of(x).cast("double")
-    shortest = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+\z", "")  # never with an exponent
-    tie = F.coalesce(shortest.rlike(r"^-?[0-9]+\.[0-9]{%d}5\z" % n), F.lit(False))
-    scale = float(10 ** (n + 1))
+    scale = float(10 ** n)
     sh, sl = _split(scale)
     a = F.abs(x)
-    t1 = F.lit(_SPLITTER) * a
-    hi = t1 - (t1 - a)
-    lo = a - hi
-    p = a * F.lit(scale)
+    f = a % 1.0
+    t = F.lit(_SPLITTER) * f
+    hi = t - (t - f)
+    lo = f - hi
+    p = f * F.lit(scale)
     err = ((hi * F.lit(sh) - p) + hi * F.lit(sl) + lo * F.lit(sh)) + lo * F.lit(sl)
-    digits = F.regexp_replace(shortest, r"[-.]", "").cast("double")
-    below_tie = ((p - digits) + err) < 0
-    toward_zero = F.regexp_replace(shortest, r"5\z", "")
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(tie & (a < _SCALED_LIMIT) & below_tie, toward_zero)
-        .otherwise(F.format_string(f"%.{n}f", x))
-    )
+    below = F.floor(p)
+    digits = below + F.when(((p - below) - 0.5) + err >= 0, 1).otherwise(0)
+    carried = digits == int(scale)
+    whole = _whole_text((a - f) + F.when(carried, 1.0).otherwise(0.0))
+    sign = F.when(x.cast("string").startswith("-"), "-").otherwise("")
+    decimals = F.lpad(F.when(carried, 0).otherwise(digits).cast("string"), n, "0")
+    no_number = x.isNull() | F.isnan(x) | (a == float("inf"))
+    return F.when(no_number, x.cast("string")).otherwise(F.concat(sign, whole, F.lit("."), decimals))

@@ -186,19 +186,17 @@ def stg_condition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_observation(spark: SparkSession, root: str) -> DataFrame:
-    """Staged observations; keys rejected by typing are written with their reason to quarantine."""
-    staged = staging.stg_observation_all(snapshot(spark, root))
+    """Staged observations; the stored table `staged_observation` also has the keys rejected by typing, with the reason."""
     store = Store(spark, run_folder(spark, "stg_observation"))
-    store.write("quarantine_observation", staging.rejected(staged))
-    return staging.accepted(staged).drop("last_updated")
+    store.write("staged_observation", staging.stg_observation_all(snapshot(spark, root)))
+    return staging.accepted(store.read("staged_observation")).drop("last_updated")
 
 
 def stg_air_quality(spark: SparkSession, root: str, zone: str = ZONE) -> DataFrame:
-    """Staged air quality; keys rejected by typing are written with their reason to quarantine."""
-    staged = staging.stg_air_quality_all(snapshot(spark, root), zone)
+    """Staged air quality; the stored table `staged_air_quality` also has the keys rejected by typing, with the reason."""
     store = Store(spark, run_folder(spark, "stg_air_quality"))
-    store.write("quarantine_air_quality", staging.rejected(staged))
-    return staging.accepted(staged)
+    store.write("staged_air_quality", staging.stg_air_quality_all(snapshot(spark, root), zone))
+    return staging.accepted(store.read("staged_air_quality"))
 
 
 def aq_location_join(spark: SparkSession, root: str) -> DataFrame:
@@ -211,19 +209,18 @@ def dim_date_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 # Star views built from the feed alone -----------------------------------------------------------
 
-def _feed_dimensions(snap: DataFrame, feed_rows: DataFrame, zone: str):
-    locations = rank_dimension(staging.stg_location(snap, zone), "location_id", "location_sk")
-    conditions = rank_dimension(staging.stg_condition(snap), "condition_id", "condition_sk")
-    return locations, conditions, star.dim_date_from_files(feed_rows)
+def _ranked(snap: DataFrame, column: str, key: str, sk: str) -> DataFrame:
+    """The members that staging the feed gives a dimension, numbered: the distinct values of its key column."""
+    return rank_dimension(snap.select(F.col(column).alias(key)), key, sk)
 
 
-def weather_fact_view(spark: SparkSession, root: str, zone: str = ZONE) -> DataFrame:
+def weather_fact_view(spark: SparkSession, root: str) -> DataFrame:
     """Each station's latest typed observations with keys from dimensions ranked over the feed."""
     f = feed(spark, root)
     snap = raw.clean_snapshot(f)
-    locations, conditions, calendar = _feed_dimensions(snap, f, zone)
-    obs = staging.stg_observation(snap)
-    keyed = star.weather_star_lookup(obs, locations, conditions, calendar)
+    locations = _ranked(snap, "location_name", "location_id", "location_sk")
+    conditions = _ranked(snap, "condition_code", "condition_id", "condition_sk")
+    keyed = star.weather_star_lookup(staging.stg_observation(snap), locations, conditions, star.dim_date_from_files(f))
     return keyed.select(
         "observation_id", "location_id", "location_sk", "condition_sk", "date_sk", "observation_date",
         "observation_time", *S.WEATHER_COLUMNS, "batch_id", "source_system",
@@ -234,9 +231,8 @@ def air_fact_view(spark: SparkSession, root: str, zone: str = ZONE) -> DataFrame
     """Each station's reading per batch with keys from dimensions ranked over the feed."""
     f = feed(spark, root)
     snap = raw.clean_snapshot(f)
-    locations, _, calendar = _feed_dimensions(snap, f, zone)
-    aq = staging.stg_air_quality(snap, zone)
-    keyed = star.aq_star_lookup(aq, locations, calendar)
+    locations = _ranked(snap, "location_name", "location_id", "location_sk")
+    keyed = star.aq_star_lookup(staging.stg_air_quality(snap, zone), locations, star.dim_date_from_files(f))
     return keyed.select(
         "aq_id", "location_id", "location_sk", "date_sk", "observation_time", *S.POLLUTANTS,
         *S.AQ_INDEXES, "batch_id",

@@ -23,10 +23,13 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_scan_by_header(spark: SparkSession, root: str) -> DataFrame:
-    """The landed lines as snapshot rows; lines that cannot be split go to a quarantine table."""
-    rows, rejects = csv_lines.bind_by_header(lines(spark, root))
-    rejects.write.parquet(run_folder(spark, "csv_quarantine"))
-    return rows
+    """The landed lines as snapshot rows.
+
+    Every line is parsed once, into the table `parsed_lines`, which also holds the lines that cannot be split, with the reason.
+    """
+    store = Store(spark, run_folder(spark, "csv_scan"))
+    store.write("parsed_lines", csv_lines.parsed_lines(lines(spark, root)))
+    return csv_lines.usable(store.read("parsed_lines"))
 
 
 def csv_scan_rejects(spark: SparkSession, root: str) -> DataFrame:

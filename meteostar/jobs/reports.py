@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteostar import schemas as S
 from meteostar.functions import clean, concat_md5, digits_long, guarded_double, guarded_int, strict_small_int
 from meteostar.jobs.feed import feed
-from meteostar.operators.dedup import latest_per_key, text_asc
+from meteostar.operators.dedup import latest_per_key
 from meteostar.plans import raw, staging
 from meteostar.sources.csv_lines import snapshot_day
 from meteostar.tables import read_table
@@ -101,8 +101,7 @@ def late_observations_unpublished(spark: SparkSession, root: str) -> DataFrame:
 def location_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Per station, its first batch and every batch whose descriptive attributes changed."""
     loc = raw.raw_location(raw.clean_snapshot(feed(spark, root)), with_text=True)
-    ties = ["region", "country", "lat", "lon", "tz_id", "localtime", "localtime_epoch"]
-    per_batch = latest_per_key(loc, ["name", "batch_id"], text_asc(ties)).select(
+    per_batch = latest_per_key(loc, ["name", "batch_id"], staging.location_order()).select(
         F.col("name").alias("location_name"), "batch_id",
         concat_md5("region", "country", "lat_text", "lon_text").alias("attr_hash"),
     )

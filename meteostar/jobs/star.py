@@ -16,7 +16,7 @@ from meteostar.operators.merge import changed, insert_missing
 from meteostar.plans import staging, star
 from meteostar.store import Store
 from meteostar.tables import read_table
-from meteostar.workspace import run_folder
+from meteostar.workspace import run_folder, shared_root
 
 PUBLISH_DAY = dt.date(2025, 11, 25)
 
@@ -26,6 +26,12 @@ def _dims(spark: SparkSession, root: str):
             read_table(spark, root, "dim_date"))
 
 
+def _staged_locations(spark: SparkSession, root: str, zone: str) -> DataFrame:
+    """The staged locations, computed once for both the new keys and the merge."""
+    shared_root(spark)
+    return staging.stg_location(snapshot(spark, root), zone).checkpoint()
+
+
 def weather_star_lookup(spark: SparkSession, root: str) -> DataFrame:
     loc, cond, cal = _dims(spark, root)
     obs = staging.stg_observation(snapshot(spark, root))
@@ -62,12 +68,13 @@ def surrogate_keys(spark: SparkSession, root: str, zone: str = ZONE) -> DataFram
 
 
 def dim_location_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, zone: str = ZONE) -> DataFrame:
-    staged = staging.stg_location(snapshot(spark, root), zone)
+    staged = _staged_locations(spark, root, zone)
     return star.dim_location_upsert(read_table(spark, root, "dim_location"), staged, run_ts)
 
 
 def dim_condition_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    staged = staging.stg_condition(snapshot(spark, root))
+    shared_root(spark)
+    staged = staging.stg_condition(snapshot(spark, root)).checkpoint()
     return star.dim_condition_upsert(read_table(spark, root, "dim_weather_condition"), staged, run_ts)
 
 
@@ -89,7 +96,7 @@ def action_counts(merged: DataFrame, table: str, flag: str = "_from_source") ->
 
 
 def load_audit(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, zone: str = ZONE) -> DataFrame:
-    staged = staging.stg_location(snapshot(spark, root), zone)
+    staged = _staged_locations(spark, root, zone)
     merged = star.dim_location_upsert(read_table(spark, root, "dim_location"), staged, run_ts, source_flag="_from_source")
     return action_counts(merged, "dim_location")
 
@@ -107,16 +114,18 @@ def weather_fact_source(spark: SparkSession, root: str, run_ts: dt.datetime = RU
 
 
 def fact_weather_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, source_flag: str | None = None) -> DataFrame:
-    target = read_table(spark, root, "fact_weather_daily")
-    return star.fact_weather_upsert(target, weather_fact_source(spark, root, run_ts), source_flag)
+    shared_root(spark)
+    source = weather_fact_source(spark, root, run_ts).checkpoint()  # gives the touched days and then their rows
+    return star.fact_weather_upsert(read_table(spark, root, "fact_weather_daily"), source, source_flag)
 
 
 def fact_aq_upsert(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_TS, zone: str = ZONE) -> DataFrame:
     loc, _, cal = _dims(spark, root)
     aq = staging.stg_air_quality(snapshot(spark, root), zone)
     # Two batches can report a station with the same epoch.
+    shared_root(spark)
     source = star.latest_batch_per_key(
-        star.air_fact_rows(star.aq_star_lookup(aq, loc, cal), run_ts), ["location_sk", "observation_time"])
+        star.air_fact_rows(star.aq_star_lookup(aq, loc, cal), run_ts), ["location_sk", "observation_time"]).checkpoint()
     return star.fact_aq_upsert(read_table(spark, root, "fact_air_quality_daily"), source)
 
 
@@ -138,11 +147,9 @@ def publish_late_days(spark: SparkSession, root: str, run_ts: dt.datetime = RUN_
     """Replace every day of the weather facts that the staged facts touch; other days are read in place."""
     target = read_table(spark, root, "fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS)
     staged = fact_weather_upsert(spark, root, run_ts, source_flag="_from_source").where("_from_source")
-    staged = staged.drop("action", "_from_source").checkpoint()
-    days = [r[0] for r in staged.select("observation_date").distinct().collect()]
     store = Store(spark, run_folder(spark, "publish_late_days"))
     store.attach("fact_weather_daily", target, "observation_date")
-    store.replace_days("fact_weather_daily", staged, days, "observation_date")
+    store.replace_days("fact_weather_daily", staged.drop("action", "_from_source"), None, "observation_date")
     return store.read("fact_weather_daily").select(*S.FACT_WEATHER_COLUMNS).drop("loaded_at")
 
 

@@ -269,7 +269,8 @@ WITH r AS (
 ), w AS (
   SELECT *, row_number() OVER (PARTITION BY name ORDER BY batch_id DESC NULLS FIRST, region ASC NULLS LAST,
            country ASC NULLS LAST, CAST(lat AS VARCHAR) ASC NULLS LAST, CAST(lon AS VARCHAR) ASC NULLS LAST,
-           tz_id ASC NULLS LAST, lt ASC NULLS LAST, CAST(epoch AS VARCHAR) ASC NULLS LAST) AS rn
+           tz_id ASC NULLS LAST, lt ASC NULLS LAST, CAST(epoch AS VARCHAR) ASC NULLS LAST,
+           lat_text ASC NULLS LAST, lon_text ASC NULLS LAST) AS rn
   FROM r
 )
 SELECT name AS location_id, name AS city, region, country, lat, lon, tz_id,
@@ -616,7 +617,8 @@ WITH r AS (
 ), w AS (
   SELECT *, row_number() OVER (PARTITION BY location_name, batch_id ORDER BY region ASC NULLS LAST,
            country ASC NULLS LAST, CAST(lat AS VARCHAR) ASC NULLS LAST, CAST(lon AS VARCHAR) ASC NULLS LAST,
-           tz_id ASC NULLS LAST, lt ASC NULLS LAST, CAST(epoch AS VARCHAR) ASC NULLS LAST) AS rn
+           tz_id ASC NULLS LAST, lt ASC NULLS LAST, CAST(epoch AS VARCHAR) ASC NULLS LAST,
+           lat_text ASC NULLS LAST, lon_text ASC NULLS LAST) AS rn
   FROM r
 ), h AS (
   SELECT location_name, batch_id, md5(concat_ws('', region, country, lat_text, lon_text)) AS attr_hash FROM w WHERE rn = 1
@@ -751,9 +753,10 @@ SELECT 'raw_weather_observation' AS table_name, count(*) AS rows_written
 FROM feed_rows WHERE file_name = 'weatherapi_20251125.csv'
 """
 
-_FIELD_RE = '(?:"(?:[^"]|"")*"|[^,"]*)'
-_FIELDS = ("list_transform(regexp_extract_all(',' || {t}, ',(\"(?:[^\"]|\"\")*\"|[^,\"]*)', 1), "
-           "lambda x: CASE WHEN starts_with(x, '\"') THEN replace(x[2:-2], '\"\"', '\"') ELSE x END)")
+_FIELD_RE = '[^,"]*(?:"(?:[^"]|"")*")?'
+_FIELDS = (f"list_transform(regexp_extract_all(',' || {{t}}, ',({_FIELD_RE})', 1), "
+           "lambda x: CASE WHEN starts_with(x, '\"') THEN replace(x[2:-2], '\"\"', '\"') "
+           "WHEN contains(x, '\"') THEN x[:strpos(x, '\"')] || replace(x[strpos(x, '\"') + 1:-2], '\"\"', '\"') || '\"' ELSE x END)")
 
 _BOUND_LINES = f"""
 WITH h AS (

@@ -1,4 +1,4 @@
-"""Merges as pure DataFrame functions: conditional upsert, insert-missing and day replacement.
+"""Merges as pure DataFrame functions: conditional upsert, replay of days and insert-missing.
 
 Parquet has no MERGE, so each returns the merged table; callers write it to a new location.
 """
@@ -137,15 +137,3 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: list[str], flag:
     known = target.select(*[F.col(k).alias(f"_known_{k}") for k in keys])
     new = source.join(known, [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys], "left_anti").select(*target.columns)
     return target.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))
-
-
-def replace_days(target: DataFrame, source: DataFrame, day: Column, days: DataFrame) -> DataFrame:
-    """Target rows outside the given days, plus the source's rows of those days.
-
-    `day` computes a row's day on both frames; `days` is a one-column frame (`day`) of the days to
-    replace, bounded by the calendar and broadcast. A day the source lacks ends up empty.
-    """
-    marked = F.broadcast(days.select(F.col(days.columns[0]).alias("_day")).distinct())
-    keep = target.withColumn("_day", day).join(marked, "_day", "left_anti").drop("_day")
-    fresh = source.withColumn("_day", day).join(marked, "_day", "left_semi").drop("_day")
-    return keep.unionByName(fresh.select(*target.columns))

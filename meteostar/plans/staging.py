@@ -17,6 +17,7 @@ from meteostar.functions import (
     guarded_double,
     guarded_int,
     int_flag_to_boolean,
+    plain_decimal,
     sentinel_time,
     strict_float,
     strict_int,
@@ -37,14 +38,19 @@ def rejected(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("reject_reason").isNotNull())
 
 
+def location_order() -> list[Column]:
+    """How rows of one station and batch are ranked: by their texts, numbers in plain decimal notation."""
+    texts = ["region", "country", plain_decimal("lat"), plain_decimal("lon"), "tz_id", "localtime", "localtime_epoch", "lat_text", "lon_text"]
+    return text_asc(texts)
+
+
 def stg_location(snap: DataFrame, zone: str, per: list[str] = ()) -> DataFrame:
     """Latest raw location per name; epoch kept when non-negative; hash of the descriptive texts.
 
     Here and below, `per` adds grouping columns (such as the file) so that each group is staged on its own.
     """
     loc = raw.raw_location(snap, with_text=True, keep=list(per))
-    ties = ["region", "country", "lat", "lon", "tz_id", "localtime", "localtime_epoch", "lat_text", "lon_text"]
-    win = latest_per_key(loc, [*per, "name"], [batch_desc(), *text_asc(ties)])
+    win = latest_per_key(loc, [*per, "name"], [batch_desc(), *location_order()])
     epoch = F.when(F.col("localtime_epoch") >= 0, F.col("localtime_epoch"))
     return win.select(
         F.col("name").alias("location_id"), F.col("name").alias("city"), "region", "country", "lat",

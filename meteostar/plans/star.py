@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from meteostar.functions.temporal import wall_time
 from meteostar.functions import date_key
 from meteostar.operators.dedup import batch_desc, latest_per_key, text_asc
 from meteostar.operators.keys import assign_surrogate_keys, rank_keys
-from meteostar.operators.merge import replace_days, replay, upsert
+from meteostar.operators.merge import replay, upsert
 
 
 def dim_date_from_files(feed: DataFrame) -> DataFrame:
@@ -180,10 +178,3 @@ def fact_aq_upsert(target: DataFrame, source: DataFrame, source_flag: str | None
         lambda df: F.to_date(df["observation_time"]), ["location_sk", "observation_time"],
         ["pm2_5", "co"], AIR_UPDATE, source_flag,
     )
-
-
-def fact_replace_day(target: DataFrame, source: DataFrame, day: dt.date) -> DataFrame:
-    """Target rows of other days unchanged, plus all source rows of `day`; the day may end up empty."""
-    spark = target.sparkSession
-    days = spark.createDataFrame([(day,)], "d date")
-    return replace_days(target, source, F.col("observation_date"), days)

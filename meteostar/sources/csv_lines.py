@@ -1,8 +1,8 @@
 """CSV text lines bound to columns by each file's header.
 
 Input is a table of lines (file_name, line_no, text), as landed files are read line by line. Each line
-is split with one regular expression (a field is either quoted, with doubled quotes inside, or has no
-quote or comma at all); lines that do not fit that grammar are rejected rather than guessed at.
+is split with one regular expression (a field ends at a comma outside quotes; quotes may begin inside it, hold
+doubled quotes, and end with it); lines that do not fit that grammar are rejected rather than guessed at.
 Every file's header becomes one row of column positions, joined to the file's data lines, so binding
 by name costs one element lookup per column.
 """
@@ -16,13 +16,12 @@ from meteostar import schemas as S
 
 # Repeats are possessive: they never back up, so a field may be of any length.
 QUOTED = r'"(?:[^"]++|"")*+"'
-UNQUOTED = r'[^,"]*+'
-FIELD = f"(?:{QUOTED}|{UNQUOTED})"
-# A well-formed line: fields separated by commas, each quoted or free of quotes and commas.
+FIELD = f'(?:[^,"]*+(?:{QUOTED})?+)'
+# A well-formed line: fields separated by commas, nothing after a closing quote.
 PREFIX = f"^{FIELD}(?:,{FIELD})*+"
 WELL_FORMED = PREFIX + r"\z"
 # One match per field once a comma is put before the line, so no match is ever empty.
-EACH_FIELD = f",({QUOTED}|{UNQUOTED})"
+EACH_FIELD = f",({FIELD})"
 # The byte-order mark some writers put before the header.
 BOM = "﻿"
 
@@ -36,11 +35,15 @@ def strip_bom(text: str | Column) -> Column:
 
 
 def split_fields(text: str | Column) -> Column:
-    """The line's fields, surrounding quotes removed and doubled quotes made single."""
+    """The line's fields, quotes around a field removed and doubled quotes inside quotes made single."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), _c(text)), F.lit(EACH_FIELD), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"'), F.replace(F.regexp_replace(f, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
-    ).otherwise(f))
+
+    def value(f: Column) -> Column:
+        before = F.substring_index(f, '"', 1)
+        quoted = F.replace(F.regexp_extract(f, r'^[^"]*"(.*)"\z', 1), F.lit('""'), F.lit('"'))
+        return F.when(~f.contains('"'), f).when(before == "", quoted).otherwise(F.concat(before, F.lit('"'), quoted, F.lit('"')))
+
+    return F.transform(raw, value)
 
 
 def well_formed(text: str | Column) -> Column:
@@ -50,8 +53,8 @@ def well_formed(text: str | Column) -> Column:
 def split_fault(text: str | Column) -> Column:
     """Why a line cannot be split: the first fault from the left."""
     rest = F.regexp_replace(_c(text), PREFIX, "")
-    after_quote = _c(text).substr(F.lit(1), F.length(_c(text)) - F.length(rest)).endswith('"') | rest.rlike("^" + QUOTED)
-    return F.when(after_quote, F.lit("text_after_quote")).otherwise(F.lit("open_quote"))
+    split = _c(text).substr(F.lit(1), F.length(_c(text)) - F.length(rest))
+    return F.when(split.endswith('"'), F.lit("text_after_quote")).otherwise(F.lit("open_quote"))
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -74,22 +77,36 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_by_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects): every well-formed data line as the 43 snapshot columns bound by header name,
-    and the lines that could not be split, with file, line number and reason.
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty data line once, as the 43 snapshot columns bound by header name, text and reason.
+
+    reason says why a line cannot be used (its values are then NULL): the first fault that keeps it from being split, or
+    'no_header' in a file without its first line. Other lines have none.
     """
-    split = split_lines(lines)
-    head = headers(lines).drop("has_bom", "header")
-    bound = split.where("well_formed").join(head, "file_name", "inner")
+    head = headers(lines).drop("has_bom", "header").withColumn("_known", F.lit(True))
+    bound = split_lines(lines).join(head, "file_name", "left")
     values = [
         F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("fields", F.col(f"_pos_{c}"))).alias(c)
         for c in S.SNAPSHOT_COLUMNS
     ]
-    rows = bound.select("file_name", "line_no", *values)
-    rejects = split.where(~F.col("well_formed")).select(
-        "file_name", "line_no", "text", split_fault("text").alias("reason")
-    )
-    return rows, rejects
+    reason = F.when(~F.col("well_formed"), split_fault("text")).when(F.col("_known").isNull(), F.lit("no_header"))
+    return bound.select("file_name", "line_no", *values, "text", reason.alias("reason"))
+
+
+def usable(parsed: DataFrame) -> DataFrame:
+    """The snapshot rows among parsed lines."""
+    return parsed.where("reason is null").select("file_name", "line_no", *S.SNAPSHOT_COLUMNS)
+
+
+def rejects(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that cannot be used: file_name, line_no, text, reason."""
+    return parsed.where("reason is not null").select("file_name", "line_no", "text", "reason")
+
+
+def bind_by_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of a table of lines; to use both, store parsed_lines and take them from there."""
+    parsed = parsed_lines(lines)
+    return usable(parsed), rejects(parsed)
 
 
 def file_name_of(path: str | Column) -> Column:
@@ -124,29 +141,3 @@ def layout_profile(lines: DataFrame) -> DataFrame:
         "file_name", "header_columns", "layout", "has_bom",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["data_lines", "short_lines", "long_lines", "bad_lines"]],
     )
-
-
-def bind_whole_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) for files held whole, one row each (file_name, value): no join is needed because
-    the header travels in the same row as its lines, so this works on streams too."""
-    split = files.select("file_name", F.split("value", "\n", -1).alias("_lines"))
-    head = split.select(
-        "file_name", "_lines",
-        F.transform(split_fields(strip_bom(F.regexp_replace(F.col("_lines")[0], "\r$", ""))), lambda h: F.trim(h)).alias("_header"),
-    )
-    lines = head.select(
-        "file_name", "_header", F.posexplode("_lines").alias("_pos", "text")
-    ).where(F.col("_pos") > 0).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "_header",
-        F.regexp_replace("text", "\r$", "").alias("text"),
-    ).where(F.col("text") != "")
-    ok = well_formed("text")
-    parsed = lines.select("file_name", "line_no", "_header", "text", ok.alias("_ok"),
-                          F.when(ok, split_fields("text")).alias("fields"))
-    values = []
-    for c in S.SNAPSHOT_COLUMNS:
-        pos = F.array_position("_header", F.lit(c)).cast("int")
-        values.append(F.when(pos > 0, F.try_element_at("fields", pos)).alias(c))
-    rows = parsed.where("_ok").select("file_name", "line_no", *values)
-    rejects = parsed.where(~F.col("_ok")).select("file_name", "line_no", "text", split_fault("text").alias("reason"))
-    return rows, rejects

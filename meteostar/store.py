@@ -105,10 +105,10 @@ class Store:
         else:
             df.write.mode("append").parquet(path)
 
-    def replace_days(self, name: str, rows: DataFrame, days: list[dt.date], day_col: str) -> None:
+    def replace_days(self, name: str, rows: DataFrame, days: list[dt.date] | None, day_col: str) -> None:
         """Overwrite only the given day folders of a day-partitioned table with rows of those days.
 
-        Days without rows get an empty file, so a replaced day can end up empty. The rows must not be
+        Without days, those that the rows have are replaced. Days without rows get an empty file, so a replaced day can end up empty. The rows must not be
         read from the same folders (checkpoint them first when they are).
         """
         if name in self.given and self.path(name) is None:
@@ -120,6 +120,8 @@ class Store:
         else:
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(day_col).parquet(path))
+        if days is None:
+            return
         present = {r[0] for r in rows.select(day_col).distinct().collect()}
         empty = rows.limit(0).drop(day_col)
         for day in days:

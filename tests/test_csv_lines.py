@@ -1,6 +1,7 @@
 """Binding landed CSV lines by header, on small made-up files with odd lines."""
 
 from meteostar.sources.csv_lines import bind_by_header, layout_profile
+from meteostar.sources.landing_folder import move_files, read_lines
 
 HEADER = "execution_id,location_name,temp_c,condition_text"
 
@@ -50,3 +51,40 @@ def test_long_fields_and_first_faults(spark):
     assert [r.temp_c for r in bound.collect()] == ["1"]
     assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [
         (3, "open_quote"), (4, "text_after_quote"), (5, "text_after_quote"), (6, "open_quote")]
+
+
+def test_quotes_may_begin_inside_a_field(spark):
+    # Made-up lines with quotes inside, around and next to their fields.
+    rows = [("f", 1, "execution_id,location_name,temp_c"), ("f", 2, 'a,b"c",e'), ("f", 3, 'a,b"c,d""x"'), ("f", 4, '"",x"",""""'),
+            ("f", 5, 'a,b"c"d,e'), ("f", 6, 'a,b"c,e'), ("g", 2, "without,its,header")]
+    bound, rejects = bind_by_header(lines(spark, rows))
+    assert {r.line_no: (r.execution_id, r.location_name, r.temp_c) for r in bound.collect()} == {
+        2: ("a", 'b"c"', "e"), 3: ("a", 'b"c,d"x"', None), 4: ("", 'x""', '"')}
+    assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [(2, "no_header"), (5, "text_after_quote"), (6, "open_quote")]
+
+
+def test_folder_gives_the_lines_of_its_files_whatever_the_splits(spark, tmp_path):
+    # Made-up files: one of many lines that is read in several splits, one with Windows line ends, an empty one.
+    texts = {"a/weatherapi_20251101.csv": "\n".join(f"line {i} é" for i in range(5000)), "b/x.csv": "h\r\n\r\n1,2\r\n", "c/empty.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        found = read_lines(spark, f"{tmp_path}/*/*.csv")
+        assert found.rdd.getNumPartitions() > 1
+        got = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted([("a/weatherapi_20251101.csv", i + 1, f"line {i} é") for i in range(5000)]
+                         + [("b/x.csv", 1, "h"), ("b/x.csv", 2, ""), ("b/x.csv", 3, "1,2")])
+
+
+def test_moving_files_can_be_repeated(spark, tmp_path):
+    (tmp_path / "in" / "a").mkdir(parents=True)
+    for n in "12":
+        (tmp_path / "in" / "a" / n).write_text(n)
+    assert move_files(spark, ["a/1"], f"{tmp_path}/in", f"{tmp_path}/done") == 1  # stopped after the first one
+    assert move_files(spark, ["a/1", "a/2"], f"{tmp_path}/in", f"{tmp_path}/done") == 1
+    assert [(tmp_path / "done" / "a" / n).read_text() for n in "12"] == ["1", "2"]

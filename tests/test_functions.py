@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meteostar.functions.temporal import wall_time
 from meteostar.functions import (
     absolute_url, clean, concat_md5, digits_long, epoch_or_sentinel, epoch_to_wallclock, fixed_decimals,
-    flag_to_boolean, guarded_double, guarded_int, lenient_integer, sentinel_time, strict_small_int,
+    flag_to_boolean, guarded_double, guarded_int, lenient_integer, plain_decimal, sentinel_time, strict_small_int,
 )
 
 
@@ -77,14 +77,14 @@ def test_absolute_url(spark):
 
 
 def exact_half_up(x: float, n: int) -> str:
-    q = decimal.Decimal(x).quantize(decimal.Decimal(1).scaleb(-n), rounding=decimal.ROUND_HALF_UP)
+    q = decimal.Decimal(x).quantize(decimal.Decimal(1).scaleb(-n), decimal.ROUND_HALF_UP, decimal.Context(prec=60))
     text = format(q, "f")
     return text if text.startswith("-") or x >= 0 else "-" + text
 
 
 def test_fixed_decimals_rounds_exact_value_half_away_from_zero(spark):
     random.seed(7)
-    values = [0.00015, 0.00025, 10000000.35, 123456789.125, -1.5e-5, 3e20, 0.15, 0.25, 1.005, -0.04, 12.35, 1e7, 0.125, -0.05, 2.675, 1014.25, 0.0, 10.77655]
+    values = [100000000000000.05, 1e23, 2.0**80, 9.3e18, 4.7e18, 0.99999, -9.95, 999.99996, 900000000000000.25, -4503599627370495.5, 1e19, 0.00015, 0.00025, 10000000.35, 123456789.125, -1.5e-5, 3e20, 0.15, 0.25, 1.005, -0.04, 12.35, 1e7, 0.125, -0.05, 2.675, 1014.25, 0.0, 10.77655]
     values += [random.randint(-10 ** 7, 10 ** 7) / 10 ** random.randint(1, 5) for _ in range(2000)]
     df = one_col(spark, values, "double")
     rows = df.select("v", *[fixed_decimals("v", n).alias(f"f{n}") for n in (1, 2, 4)]).collect()
@@ -119,3 +119,9 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert tuple(row) == ("2025-11-24 23:00:00", "2025-03-09 02:30:00", "2025-03-09 02:30:00")
+
+
+def test_plain_decimal_has_no_exponent(spark):
+    values = [0.0005, 0.002, 10.0, -10.5, 1e7, 1.0e-7, 100.25, 0.0, None]
+    got = [r[0] for r in one_col(spark, values, "double").select(plain_decimal("v")).collect()]
+    assert got == ["0.0005", "0.002", "10", "-10.5", "10000000", "0.0000001", "100.25", "0", None]

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from meteostar.operators.keys import assign_surrogate_keys, rank_keys
-from meteostar.operators.merge import insert_missing, replace_days, upsert
+from meteostar.operators.merge import insert_missing, upsert
 
 T_DDL = "k string, temp double, humidity int, note string"
 
@@ -66,14 +66,6 @@ def test_insert_missing_keeps_existing_members(spark):
     assert out["b"]["inserted"]
 
 
-def test_replace_days_empties_a_day_the_source_lacks(spark):
-    ddl = "d date, v int"
-    t = spark.createDataFrame([(dt.date(2025, 11, 24), 1), (dt.date(2025, 11, 25), 2)], ddl)
-    s = spark.createDataFrame([(dt.date(2025, 11, 24), 3)], ddl).where("v < 0")
-    days = spark.createDataFrame([(dt.date(2025, 11, 25),)], "d date")
-    out = sorted(tuple(r) for r in replace_days(t, s, F.col("d"), days).collect())
-    assert out == [(dt.date(2025, 11, 24), 1)]
-
 
 def test_rank_keys_matches_sorted_order_on_any_partitioning(spark):
     # Made-up station names for the test, with accents, case and a trailing space.
