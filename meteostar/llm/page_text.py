@@ -105,8 +105,8 @@ class _Lines(HTMLParser):
             self.standing = FORM if self.standing <= FORM else PLAIN
         self.links += tag == "a"
         self.paragraphs += tag == "p"
-        if tag == "td" and any(t in ("article", "main") for t, _, _ in self.open):
-            self.section.append(self.section[-1])  # a table of an article belongs to the text around it
+        if tag in ("section", "div", "td") and any(t in ("article", "main") for t, _, _ in self.open):
+            self.section.append(self.section[-1])  # blocks and tables of an article belong to the text around them
         elif tag in ("article", "main", "section", "div", "td"):
             self.sections += 1
             self.section.append(self.sections)

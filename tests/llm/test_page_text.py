@@ -66,3 +66,15 @@ def test_odd_pages(spark):
     assert [r["text"] for r in found] == ["", "", "", "plain text", "x", ("a b " * 90_000).strip(), "a b"]
     assert all(r["n_chars"] == len(r["text"]) for r in found)
     assert page_texts(pages.limit(0)).count() == 0
+
+
+def test_every_block_of_an_article_stays():
+    # Made-up pages whose paragraphs are div and section elements of very different lengths.
+    long, short = ["A paragraph of the article with many words in it. " * 6 + str(i) for i in range(3)], [f"Short {i}." for i in range(8)]
+    mixed = [long[0], *short[:4], long[1], *short[4:], long[2]]
+    menu = "<nav><a href=x>Home</a> <a href=x>News</a></nav>"
+    advert = "<div class='ad-box'>Buy this now, it is the best offer of the year for everybody.</div>"
+    divs = "".join(f"<div>{t}</div>" for t in mixed)
+    assert main_text(f"<body>{menu}<main>{divs}{advert}</main><footer>Imprint</footer></body>").split("\n") == [t.strip() for t in mixed]
+    nested = "".join(f"<section><div><div>{t}</div></div></section>" for t in long) + "".join(f"<div>{t}</div>" for t in short[:3])
+    assert main_text(f"<body>{menu}<article><h1>Title</h1>{nested}{advert}</article></body>").split("\n") == ["Title", *long, *short[:3]]
