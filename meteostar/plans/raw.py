@@ -5,6 +5,8 @@ All four projections are narrow (no shuffle) over one scan of the snapshot rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,9 +106,10 @@ def raw_tables(snap: DataFrame, load_execution_id: str) -> dict[str, DataFrame]:
     return {name: project(with_payload, keep=["raw_payload"]) for name, project in RAW_TABLES.items()}
 
 
+#: The stored raw tables. Beside their own fields they keep what staging needs: coordinate texts, epoch, condition code.
 RAW_TABLES = {
-    "raw_weather_location": raw_location,
+    "raw_weather_location": partial(raw_location, with_text=True),
     "raw_weather_condition": raw_condition,
-    "raw_air_quality": raw_air_quality,
-    "raw_weather_observation": raw_observation,
+    "raw_air_quality": partial(raw_air_quality, with_epoch=True),
+    "raw_weather_observation": partial(raw_observation, with_condition=True),
 }

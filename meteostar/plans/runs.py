@@ -13,11 +13,12 @@ days; all row work runs as Spark jobs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meteostar import schemas as S
@@ -42,6 +43,7 @@ class Deployment:
         self.staging = Store(self.spark, f"{self.folder}/staging")
         self.warehouse = Store(self.spark, f"{self.folder}/warehouse")
         self.ledger = Store(self.spark, f"{self.folder}/ledger")
+        self.opened: dict[str, tuple[int, dt.datetime]] = {}
         sc = self.spark.sparkContext
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(f"{shared_root(self.spark)}/checkpoints")
@@ -82,18 +84,23 @@ class Deployment:
         opened = self.spark.createDataFrame(
             [(config_id, run_id, ledger.RUNNING, start, None, None, None, None)], S.PROCESS_LOG_DDL
         )
-        # Opening a run only adds a row; closing it rewrites the log with the outcome applied.
         self.ledger.append("process_log", opened.select(*log.columns))
+        self.opened[run_id] = (config_id, start)
         return run_id
 
     def close_run(self, run_id: str, status: str, end: dt.datetime, inserted: int, failed: int,
                   message: str | None = None) -> None:
-        outcome = self.spark.createDataFrame(
-            [(run_id, status, end, inserted, failed, message)],
-            "execution_id string, status string, end_time timestamp_ntz, records_inserted int, "
-            "records_failed int, error_message string",
-        )
-        self.ledger.write("process_log", ledger.apply_outcomes(self.ledger.read("process_log"), outcome).drop("applied"))
+        """Add the outcome of a run opened here as a further row of the log; nothing is rewritten."""
+        config_id, start = self.opened.pop(run_id)
+        row = self.spark.createDataFrame([(config_id, run_id, status, start, end, inserted, failed, message)], S.PROCESS_LOG_DDL)
+        self.ledger.append("process_log", row.select(*self.ledger.read("process_log").columns))
+
+    def run_log(self) -> DataFrame:
+        """The log with each run in its latest state: `running` rows only of runs that have no outcome yet."""
+        log, run = self.ledger.read("process_log"), ["config_process_id", "execution_id", "start_time"]
+        over = log.where(F.col("status") != ledger.RUNNING).select(*run).distinct()
+        return log.where(F.col("status") != ledger.RUNNING).unionByName(
+            log.where(F.col("status") == ledger.RUNNING).join(over, run, "left_anti").select(*log.columns))
 
     def done_days(self, stage: str) -> set[dt.date]:
         """Every day whose process of this stage has a successful run (one small query)."""
@@ -167,108 +174,84 @@ def load_raw(dep: Deployment, day_rows: DataFrame, run_id: str) -> DataFrame:
     return dep.spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
-def raw_snapshot(dep: Deployment) -> DataFrame:
-    """The clean snapshot rows behind the current raw layer, rebuilt from the observation payloads."""
-    payload = dep.staging.read("raw_weather_observation").select("raw_payload")
-    parsed = F.from_json("raw_payload", ", ".join(f"`{c}` string" for c in S.SNAPSHOT_COLUMNS))
-    return raw.clean_snapshot(payload.select(parsed.alias("_p")).select("_p.*"))
+def staged_raw(dep: Deployment, zone: str) -> dict[str, DataFrame]:
+    """The staging tables of the current raw layer."""
+    return staging.from_raw({name: dep.staging.read(name) for name in raw.RAW_TABLES}, zone)
+
 
+COUNTED = ["rows_inserted", "rows_updated", "rows_unchanged", "rows_dropped"]
 
-def _counts(merged: DataFrame, table: str, dropped: DataFrame | None = None) -> DataFrame:
-    src = merged.where("_from_source")
-    agg = src.agg(
-        F.count_if(F.col("action") == "insert").cast("bigint").alias("rows_inserted"),
-        F.count_if(F.col("action") == "update").cast("bigint").alias("rows_updated"),
-        F.count_if(F.col("action") == "unchanged").cast("bigint").alias("rows_unchanged"),
-    ).withColumn("table_name", F.lit(table))
-    if dropped is None:
-        return agg.withColumn("rows_dropped", F.lit(0).cast("bigint"))
-    return agg.join(dropped.withColumn("table_name", F.lit(table)), "table_name")
 
+def _outcomes() -> list[Column]:
+    """Rows that came from the source, by what became of them."""
+    return [F.count_if(F.col("_from_source") & (F.col("action") == action)).alias(name)
+            for name, action in zip(COUNTED, ["insert", "update", "unchanged"])]
 
-def transform(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
-              latest_batch_wins: bool = False) -> DataFrame:
-    """Raw snapshot to the four staging tables, then both dimensions, then both facts.
 
-    Facts resolve keys against the dimensions just written. Only the days the staged facts touch are
-    merged and rewritten. With latest_batch_wins, repeated weather keys from several batches keep the
-    greatest batch_id (needed when one raw layer spans many batches); otherwise they are an error.
+def transform(dep: Deployment, staged: dict[str, DataFrame], run_ts: dt.datetime, latest_batch_wins: bool = False) -> DataFrame:
+    """Staging tables (staged_raw, staging.from_snapshot) are stored, then merged into both dimensions, then into both facts.
+
+    Each staging table is computed by its one write; those of observations and air quality have a partition `rejected` for
+    keys that typing rejects, which go no further. Facts resolve keys against the dimensions just written. Only
+    the days the staged facts touch are merged and rewritten. With latest_batch_wins, repeated weather keys from several
+    batches keep the greatest batch_id (needed when one raw layer spans many batches); otherwise they are an error.
     Returns per-table counts.
     """
-    st, spark = dep.staging, dep.spark
-    snap = snap.persist()
-    staged_obs = staging.stg_observation_all(snap).persist()
-    staged_aq = staging.stg_air_quality_all(snap, zone).persist()
-    outputs = {
-        "stg_location": staging.stg_location(snap, zone),
-        "stg_weather_condition": staging.stg_condition(snap),
-        "stg_weather_observation": staging.accepted(staged_obs).drop("last_updated"),
-        "stg_air_quality": staging.accepted(staged_aq),
-        "quarantine_observation": staging.rejected(staged_obs),
-        "quarantine_air_quality": staging.rejected(staged_aq),
-    }
-    written = concurrently({name: (lambda n=name, df=df: st.write(n, df)) for name, df in outputs.items()})
-    staged_counts = {n: written[n] for n in ["stg_location", "stg_weather_condition", "stg_weather_observation",
-                                             "stg_air_quality"]}
-    for frame in (staged_obs, staged_aq, snap):
-        frame.unpersist()
-    obs, aq = st.read("stg_weather_observation"), st.read("stg_air_quality")
-
-    def merge_dimension(name, upsert, staged_name):
-        merged = upsert(dep.table(st, name), st.read(staged_name), run_ts, source_flag="_from_source").persist()
+    st = dep.staging
+
+    def store(name: str) -> tuple[DataFrame, int]:
+        table = staged[name]
+        if "reject_reason" not in table.columns:
+            return table, st.write(name, table)
+        seen = Observation(f"accepted_{name}")
+        checked = table.withColumn("rejected", F.col("reject_reason").isNotNull()).observe(seen, F.count_if(~F.col("rejected")).alias("rows"))
+        st.write(name, checked, partition_by="rejected")
+        return table, int(seen.get.get("rows", 0))
+
+    counts = {name: (n, 0, 0, 0) for name, (_, n) in concurrently({name: (lambda n=name: store(n)) for name in staged}).items()}
+
+    def merge_dimension(name: str, upsert: Callable, staged_name: str) -> tuple:
+        seen = Observation(f"merged_{name}")
+        merged = upsert(dep.table(st, name), st.read(staged_name), run_ts, source_flag="_from_source").observe(seen, *_outcomes())
         st.write(name, merged.drop("action", "_from_source"))
-        counts = _counts(merged, name).collect()
-        merged.unpersist()
-        return counts
+        return *(int(seen.get.get(c, 0)) for c in COUNTED[:3]), 0
 
-    dim_counts = concurrently({
+    counts |= concurrently({
         "dim_location": lambda: merge_dimension("dim_location", star.dim_location_upsert, "stg_location"),
-        "dim_weather_condition": lambda: merge_dimension("dim_weather_condition", star.dim_condition_upsert,
-                                                         "stg_weather_condition"),
+        "dim_weather_condition": lambda: merge_dimension("dim_weather_condition", star.dim_condition_upsert, "stg_weather_condition"),
     })
-    dims = {name: spark.createDataFrame(rows) for name, rows in dim_counts.items()}
 
     loc, cond, cal = dep.table(st, "dim_location"), dep.table(st, "dim_weather_condition"), st.read("dim_date")
-    weather_keyed = star.weather_star_lookup(obs, loc, cond, cal)
-    air_keyed = star.aq_star_lookup(aq, loc, cal)
-    weather_src = star.weather_fact_rows(weather_keyed, run_ts)
-    # Two batches of one day can report a station with the same epoch.
-    air_src = star.latest_batch_per_key(star.air_fact_rows(air_keyed, run_ts), star.AIR_MERGE["keys"])
-    if latest_batch_wins:
-        weather_src = star.latest_batch_per_key(weather_src, ["location_sk", "observation_time"])
-    def merge_facts(name, source, spec, staged_rows, keyed):
-        merged, _, days = star.merge_touched_days(dep.table(st, name), source, source_flag="_from_source", **spec)
-        merged = merged.checkpoint()
-        day_col = FACT_DAY[name]
-        day_list = [r[0] for r in days.collect()]
-        if day_col == "date_sk":
-            day_list = [int(f"{d:%Y%m%d}") for d in day_list]
-        st.replace_days(name, merged.drop("action", "_from_source"), day_list, day_col)
-        return _counts(merged, name, dropped=_difference(staged_rows, keyed)).collect()
-
-    fact_counts = concurrently({
-        "fact_weather_daily": lambda: merge_facts("fact_weather_daily", weather_src, star.WEATHER_MERGE, obs, weather_keyed),
-        "fact_air_quality_daily": lambda: merge_facts("fact_air_quality_daily", air_src, star.AIR_MERGE, aq, air_keyed),
+    obs, aq = (st.read(name).where("not rejected") for name in ("stg_weather_observation", "stg_air_quality"))
+    keyed = {"fact_weather_daily": star.weather_fact_rows(star.weather_star_lookup(obs, loc, cond, cal), run_ts),
+             "fact_air_quality_daily": star.air_fact_rows(star.aq_star_lookup(aq, loc, cal), run_ts)}
+
+    def merge_facts(name: str, rule: dict, staged_name: str, dedup: bool) -> tuple:
+        source = keyed[name].checkpoint()
+        dropped = counts[staged_name][0] - source.count()
+        if dedup:
+            source = star.latest_batch_per_key(source, rule["keys"])
+        merged, _, _ = star.merge_touched_days(dep.table(st, name), source, source_flag="_from_source", **rule)
+        merged = merged.checkpoint()  # the days that it replaces are among those it was read from
+        st.replace_days(name, merged.drop("action", "_from_source"), None, FACT_DAY[name])
+        return *merged.agg(*_outcomes()).first(), dropped
+
+    counts |= concurrently({
+        "fact_weather_daily": lambda: merge_facts("fact_weather_daily", star.WEATHER_MERGE, "stg_weather_observation", latest_batch_wins),
+        # Two batches of one day can report a station with the same epoch.
+        "fact_air_quality_daily": lambda: merge_facts("fact_air_quality_daily", star.AIR_MERGE, "stg_air_quality", True),
     })
-    facts = {name: spark.createDataFrame(rows) for name, rows in fact_counts.items()}
+    return dep.spark.createDataFrame([(name, *own) for name, own in counts.items()],
+                                     "table_name string, " + ", ".join(f"{c} bigint" for c in COUNTED))
 
-    parts = [spark.createDataFrame([(t, n, 0, 0, 0) for t, n in staged_counts.items()],
-                                   "table_name string, rows_inserted bigint, rows_updated bigint, "
-                                   "rows_unchanged bigint, rows_dropped bigint")]
-    parts += [dims["dim_location"], dims["dim_weather_condition"], facts["fact_weather_daily"],
-              facts["fact_air_quality_daily"]]
-    cols = ["table_name", "rows_inserted", "rows_updated", "rows_unchanged", "rows_dropped"]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out
 
+def transform_days(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str,
+                   committed: Callable[[dt.date, int], None] = lambda day, written: None) -> dict[dt.date, int]:
+    """Transform several days' snapshots in order, with the result of transforming them one by one.
 
-def transform_days(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone: str) -> dict[dt.date, int]:
-    """Transform several days' snapshots at once, with the result of transforming them one by one.
-
-    snap has file_date, and so have the staging tables written here. Returns the rows staged, inserted and
-    updated per day.
+    snap has file_date, and so have the staging tables written here. All days are staged, keyed and compared together;
+    then each day's state of the dimensions and facts is written by itself, and committed(day, rows written) is called
+    before the next day begins. Returns the rows staged, inserted and updated per day.
     """
     st, per = dep.staging, ["file_date"]
     staged = {
@@ -279,22 +262,23 @@ def transform_days(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone:
     }
     concurrently({name: (lambda n=name, df=df: st.write(n, df)) for name, df in staged.items()})
     staged = {name: st.read(name) for name in staged}
-    per_day = [df.groupBy("file_date").count() for df in staged.values()]
-    changes = lambda replayed: replayed.where("_changes and file_date is not null").groupBy("file_date").count().collect()
+    changes = lambda replayed: {r["file_date"]: r["count"] for r in replayed.where(
+        "_changes and file_date is not null").groupBy("file_date").count().collect()}
 
-    def merge_dimension(name: str, source: DataFrame, columns: list[str], sk: str, rule: dict) -> list:
-        replayed = star.replayed_dimension(dep.table(st, name), source, run_ts, "file_date", columns, sk, **rule).checkpoint()
-        st.write(name, final_state(replayed, columns, rule["keys"], rule["update"]))
-        return changes(replayed)
+    dimensions = {
+        "dim_location": ("stg_location", S.DIM_LOCATION_COLUMNS, "location_sk", star.LOCATION_MERGE),
+        "dim_weather_condition": ("stg_weather_condition", S.DIM_CONDITION_COLUMNS, "condition_sk", star.CONDITION_MERGE),
+    }
 
-    counts = concurrently({
-        "staged": lambda: reduce(DataFrame.unionByName, per_day).collect(),
-        "dim_location": lambda: merge_dimension(
-            "dim_location", staged["stg_location"], S.DIM_LOCATION_COLUMNS, "location_sk", star.LOCATION_MERGE),
-        "dim_weather_condition": lambda: merge_dimension(
-            "dim_weather_condition", staged["stg_weather_condition"], S.DIM_CONDITION_COLUMNS, "condition_sk", star.CONDITION_MERGE),
-    })
-    loc, cond, cal = dep.table(st, "dim_location"), dep.table(st, "dim_weather_condition"), st.read("dim_date")
+    def replay_dimension(name: str) -> tuple[DataFrame, dict]:
+        source, columns, sk, rule = dimensions[name]
+        replayed = star.replayed_dimension(dep.table(st, name), staged[source], run_ts, "file_date", columns, sk, **rule).checkpoint()
+        return replayed, changes(replayed)
+
+    merged = concurrently({name: (lambda n=name: replay_dimension(n)) for name in dimensions})
+    loc, cond = (final_state(merged[name][0], columns, rule["keys"], rule["update"]).checkpoint()
+                 for name, (_, columns, _, rule) in dimensions.items())
+    cal = st.read("dim_date")
     stamp = lambda keyed, columns: keyed.withColumn("loaded_at", wall_time(run_ts)).select(*columns, "file_date")
     air = stamp(star.aq_star_lookup(staged["stg_air_quality"], loc, cal), S.FACT_AIR_COLUMNS)
     facts = {
@@ -302,21 +286,41 @@ def transform_days(dep: Deployment, snap: DataFrame, run_ts: dt.datetime, zone:
                                      S.FACT_WEATHER_COLUMNS), star.WEATHER_MERGE),
         "fact_air_quality_daily": (star.latest_batch_per_key(air, [*star.AIR_MERGE["keys"], "file_date"]), star.AIR_MERGE),
     }
-
-    def merge_facts(name: str, source: DataFrame, rule: dict) -> list:
-        source, target, day_col = source.checkpoint(), dep.table(st, name), FACT_DAY[name]
-        days = source.select(rule["day_of"](source).alias("_day")).distinct()
-        touched = target.withColumn("_day", rule["day_of"](target)).join(F.broadcast(days), "_day", "left_semi").drop("_day")
-        replayed = replay(touched, source, rule["keys"], "file_date", rule["watch"]).checkpoint()
-        day_list = [r[0] if day_col != "date_sk" else int(f"{r[0]:%Y%m%d}") for r in days.collect()]
-        st.replace_days(name, final_state(replayed, target.columns, rule["keys"], rule["update"]), day_list, day_col)
-        return changes(replayed)
-
-    counts |= concurrently({name: (lambda n=name, source=source, rule=rule: merge_facts(n, source, rule))
-                            for name, (source, rule) in facts.items()})
+    touched: dict[str, dict[dt.date, list]] = {name: {} for name in facts}
+
+    def replay_facts(name: str) -> tuple[DataFrame, dict]:
+        (source, rule), target, day_col = facts[name], dep.table(st, name), FACT_DAY[name]
+        source = source.checkpoint()
+        days = source.select("file_date", rule["day_of"](source).alias("_day"), day_col).distinct().collect()  # days by days
+        for r in days:
+            touched[name].setdefault(r["file_date"], []).append(r[day_col])
+        marked = dep.spark.createDataFrame([(d,) for d in {r["_day"] for r in days}], "_day date")
+        old = target.withColumn("_day", rule["day_of"](target)).join(F.broadcast(marked), "_day", "left_semi").drop("_day")
+        replayed = replay(old, source, rule["keys"], "file_date", rule["watch"]).checkpoint()
+        return replayed, changes(replayed)
+
+    merged |= concurrently({name: (lambda n=name: replay_facts(n)) for name in facts})
+
+    def write_day(name: str, day: dt.date) -> None:
+        so_far = merged[name][0].where(F.col("file_date").isNull() | (F.col("file_date") <= F.lit(day)))
+        if name in dimensions:
+            _, columns, _, rule = dimensions[name]
+            st.write(name, final_state(so_far, columns, rule["keys"], rule["update"]))
+        else:
+            rule, columns = facts[name][1], S.FACT_WEATHER_COLUMNS if name == "fact_weather_daily" else S.FACT_AIR_COLUMNS
+            own = so_far.where(F.col(FACT_DAY[name]).isin(touched[name][day]))
+            st.replace_days(name, final_state(own, columns, rule["keys"], rule["update"]), None, FACT_DAY[name])
+
+    per_table = [df.groupBy("file_date").count() for df in staged.values()]
     written: dict[dt.date, int] = {}
-    for row in (r for rows in counts.values() for r in rows):
-        written[row["file_date"]] = written.get(row["file_date"], 0) + row["count"]
+    for r in reduce(DataFrame.unionByName, per_table).collect():
+        written[r["file_date"]] = written.get(r["file_date"], 0) + r["count"]
+    for day in sorted(written):
+        changed = [name for name in merged if merged[name][1].get(day)]
+        if changed:
+            concurrently({name: (lambda n=name: write_day(n, day)) for name in changed})
+        written[day] += sum(merged[name][1][day] for name in changed)
+        committed(day, written[day])
     return written
 
 
@@ -333,15 +337,6 @@ def untyped_rows(snap: DataFrame, by: str) -> DataFrame:
     return snap.groupBy(by).agg(F.count_if(~reduce(Column.__and__, oks)).alias("bad_rows"))
 
 
-def _difference(staged_rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """One-row frame: staged rows minus the rows the inner key lookups kept."""
-    n = staged_rows.agg(F.count(F.lit(1)).alias("_n"))
-    k = kept.agg(F.count(F.lit(1)).alias("_k"))
-    return n.withColumn("_one", F.lit(0)).join(k.withColumn("_one", F.lit(0)), "_one").select(
-        (F.col("_n") - F.col("_k")).cast("bigint").alias("rows_dropped")
-    )
-
-
 def publish(dep: Deployment, day: dt.date) -> DataFrame:
     """New dimension members to the warehouse, then one day of each fact replaced there.
 

@@ -49,7 +49,11 @@ def stg_location(snap: DataFrame, zone: str, per: list[str] = ()) -> DataFrame:
 
     Here and below, `per` adds grouping columns (such as the file) so that each group is staged on its own.
     """
-    loc = raw.raw_location(snap, with_text=True, keep=list(per))
+    return locations_of(raw.raw_location(snap, with_text=True, keep=list(per)), zone, per)
+
+
+def locations_of(loc: DataFrame, zone: str, per: list[str] = ()) -> DataFrame:
+    """stg_location from raw location rows with their coordinate texts."""
     win = latest_per_key(loc, [*per, "name"], [batch_desc(), *location_order()])
     epoch = F.when(F.col("localtime_epoch") >= 0, F.col("localtime_epoch"))
     return win.select(
@@ -63,7 +67,11 @@ def stg_location(snap: DataFrame, zone: str, per: list[str] = ()) -> DataFrame:
 
 def stg_condition(snap: DataFrame, per: list[str] = ()) -> DataFrame:
     """Latest raw condition per code; within a batch the smallest text, then icon, wins."""
-    cond = raw.raw_condition(snap, keep=list(per))
+    return conditions_of(raw.raw_condition(snap, keep=list(per)), per)
+
+
+def conditions_of(cond: DataFrame, per: list[str] = ()) -> DataFrame:
+    """stg_condition from raw condition rows."""
     win = latest_per_key(cond, [*per, "code"], [batch_desc(), *text_asc(["text", "icon"])])
     return win.select(
         F.col("code").alias("condition_id"), F.col("code").try_cast("int").alias("code"), "text",
@@ -78,7 +86,11 @@ OBSERVATION_HASH = ["temp_c", "humidity", "precip_mm", "uv", "wind_kph", "pressu
 
 def latest_observations(snap: DataFrame, per: list[str] = ()) -> DataFrame:
     """The winning raw observation per (station, update time): latest batch, then smallest texts."""
-    obs = raw.raw_observation(snap, with_condition=True, keep=list(per))
+    return latest_of(raw.raw_observation(snap, with_condition=True, keep=list(per)), per)
+
+
+def latest_of(obs: DataFrame, per: list[str] = ()) -> DataFrame:
+    """latest_observations from raw observation rows with their condition code."""
     keys = [*per, "location_name", "last_updated"]
     return latest_per_key(obs, keys, [batch_desc(), *text_asc(OBSERVATION_TIES)])
 
@@ -132,9 +144,12 @@ def air_quality_by_batch(snap: DataFrame, per: list[str] = ()) -> DataFrame:
     is combined in each map task before the shuffle; the station's own epoch comes from the same
     group, so readings never take another station's time.
     """
-    aq = raw.raw_air_quality(snap, with_epoch=True, keep=list(per)).where(
-        F.col("batch_id").isNotNull() & F.col("location_name").isNotNull()
-    )
+    return readings_of(raw.raw_air_quality(snap, with_epoch=True, keep=list(per)), per)
+
+
+def readings_of(aq: DataFrame, per: list[str] = ()) -> DataFrame:
+    """air_quality_by_batch from raw air-quality rows with their epoch."""
+    aq = aq.where(F.col("batch_id").isNotNull() & F.col("location_name").isNotNull())
     grouped = aq.groupBy(*per, "location_name", "batch_id").agg(
         F.min("localtime_epoch").alias("localtime_epoch"),
         F.min(_first_smallest(AIR_PICK)).alias("_pick"),
@@ -148,7 +163,11 @@ def air_quality_by_batch(snap: DataFrame, per: list[str] = ()) -> DataFrame:
 
 def stg_air_quality_all(snap: DataFrame, zone: str, per: list[str] = ()) -> DataFrame:
     """Staged air quality with reject_reason: a pollutant or index that cannot be typed rejects the key."""
-    by_batch = air_quality_by_batch(snap, per)
+    return type_readings(air_quality_by_batch(snap, per), zone, per)
+
+
+def type_readings(by_batch: DataFrame, zone: str, per: list[str] = ()) -> DataFrame:
+    """Type one reading per station and batch; a value that cannot be typed rejects the key."""
     typed, oks = {}, []
     for c in S.POLLUTANTS:
         typed[c], ok = strict_float(c)
@@ -187,3 +206,18 @@ def aq_location_join(snap: DataFrame) -> DataFrame:
     return aq.join(epochs, ["batch_id", "location_name"], "inner").select(
         "batch_id", "location_name", "localtime_epoch", "pm2_5", "co"
     )
+
+
+def from_snapshot(snap: DataFrame, zone: str) -> dict[str, DataFrame]:
+    """The four staging tables of a clean snapshot; those of observations and air quality with their reject_reason."""
+    return from_raw({name: project(snap) for name, project in raw.RAW_TABLES.items()}, zone)
+
+
+def from_raw(tables: dict[str, DataFrame], zone: str) -> dict[str, DataFrame]:
+    """The same from the four raw tables."""
+    return {
+        "stg_location": locations_of(tables["raw_weather_location"], zone),
+        "stg_weather_condition": conditions_of(tables["raw_weather_condition"]),
+        "stg_weather_observation": type_observations(latest_of(tables["raw_weather_observation"])).drop("last_updated"),
+        "stg_air_quality": type_readings(readings_of(tables["raw_air_quality"]), zone),
+    }

@@ -2,10 +2,11 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteostar.jobs import runs as jobs
-from meteostar.plans import raw, runs
+from meteostar.plans import raw, runs, staging
 from meteostar.tables import read_table
 from meteostar.workspace import run_folder
 
@@ -40,6 +41,9 @@ def test_backfill_equals_single_day_runs(spark, data_dir):
     for day in days:
         jobs._load_stage(single, jobs.day_rows(feed, day), day, jobs.RUN_TS)
         jobs._transform_stage(single, day, jobs.RUN_TS, jobs.ZONE)
+        jobs._publish(single, day)
+    for table in ["dim_location", "dim_weather_condition", "fact_weather_daily", "fact_air_quality_daily"]:
+        assert bag(together.table(together.warehouse, table)) == bag(single.table(single.warehouse, table)), table
     for table in ["dim_location", "dim_weather_condition", "fact_weather_daily", "fact_air_quality_daily"]:
         assert bag(together.table(together.staging, table)) == bag(single.table(single.staging, table)), table
 
@@ -50,8 +54,8 @@ def test_transform_rerun_changes_nothing(spark, data_dir):
     feed = read_table(spark, root, "feed_rows")
     day = jobs.feed_days(feed, None, None)[-1]
     runs.load_raw(dep, jobs.day_rows(feed, day), "LOD_STG_TEST_001")
-    runs.transform(dep, runs.raw_snapshot(dep), jobs.RUN_TS, jobs.ZONE).collect()
-    again = {r["table_name"]: r for r in runs.transform(dep, runs.raw_snapshot(dep), jobs.RUN_TS, jobs.ZONE).collect()}
+    runs.transform(dep, runs.staged_raw(dep, jobs.ZONE), jobs.RUN_TS).collect()
+    again = {r["table_name"]: r for r in runs.transform(dep, runs.staged_raw(dep, jobs.ZONE), jobs.RUN_TS).collect()}
     for table in ["dim_location", "dim_weather_condition", "fact_weather_daily", "fact_air_quality_daily"]:
         assert again[table]["rows_inserted"] == 0 and again[table]["rows_updated"] == 0, table
         assert again[table]["rows_unchanged"] > 0, table
@@ -106,3 +110,49 @@ def test_rows_with_values_that_cannot_be_typed(spark):
     rows = [tuple({**r, "file_name": name}.get(c) for c in columns) for name, own in (("bad", bad), ("fine", fine)) for r in own]
     snap = raw.clean_snapshot(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)))
     assert {r["file_name"]: r["bad_rows"] for r in runs.untyped_rows(snap, "file_name").collect()} == {"bad": len(bad), "fine": 0}
+
+
+def test_backfill_stopped_within_a_range_keeps_the_days_before(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    feed = read_table(spark, root, "feed_rows")
+    days = jobs.feed_days(feed, None, None)[:3]
+    dep, publish = jobs.deployment(spark, root, "test_backfill_broken"), runs.publish
+
+    def breaks(dep, day):
+        if day == days[1]:
+            raise OSError("stopped for the test")
+        return publish(dep, day)
+
+    monkeypatch.setattr(runs, "publish", breaks)
+    with pytest.raises(OSError):
+        jobs.backfill(dep, feed, days, jobs.RUN_TS, jobs.ZONE)
+    monkeypatch.setattr(runs, "publish", publish)
+    assert dep.done_days("LOD_DW") == {days[0]}
+    resumed = jobs.backfill(dep, feed, days, jobs.RUN_TS, jobs.ZONE)
+    assert [r["run_date"] for r in resumed if r["stage"] == "TRF_STG"] == days[1:]
+    straight = jobs.deployment(spark, root, "test_backfill_unbroken")
+    jobs.backfill(straight, feed, days, jobs.RUN_TS, jobs.ZONE)
+    assert bag(dep.table(dep.staging, "fact_weather_daily")) == bag(straight.table(straight.staging, "fact_weather_daily"))
+
+
+def test_a_closed_run_shows_its_outcome_alone(spark, data_dir):
+    dep = jobs.deployment(spark, f"{data_dir}/sf0.001", "test_run_log")
+    day = jobs.PUBLISH_DAY
+    done, left_open = (dep.open_run("EXT", day, jobs.RUN_TS) for _ in range(2))
+    dep.close_run(done, "failed", jobs.RUN_TS, 0, 3, "three answers are missing")
+    assert {(r["execution_id"], r["status"], r["records_failed"]) for r in dep.run_log().collect()} == {
+        (done, "failed", 3), (left_open, "running", None)}
+
+
+def test_transform_of_raw_tables_equals_one_of_the_snapshot(spark, data_dir):
+    root = f"{data_dir}/odd"
+    feed = read_table(spark, root, "feed_rows")
+    day = jobs.feed_days(feed, None, None)[-1]
+    rows = jobs.day_rows(feed, day)
+    stored, direct = (jobs.deployment(spark, root, f"test_transform_{n}") for n in ("stored", "direct"))
+    runs.load_raw(stored, rows, "LOD_STG_TEST_001")
+    a = runs.transform(stored, runs.staged_raw(stored, jobs.ZONE), jobs.RUN_TS)
+    b = runs.transform(direct, staging.from_snapshot(raw.clean_snapshot(rows), jobs.ZONE), jobs.RUN_TS)
+    assert bag(a) == bag(b)
+    for table in ["dim_location", "fact_weather_daily", "fact_air_quality_daily"]:
+        assert bag(stored.table(stored.staging, table)) == bag(direct.table(direct.staging, table)), table
