@@ -41,6 +41,18 @@ def csv_scan_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def salvage_broken_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The readings of lines that cannot be split but are whole outside the condition text.
+
+    The stored table `salvaged_lines` also lists the lines that cannot be saved (`saved` is false).
+    """
+    landed = lines(spark, root).unionByName(read_table(spark, root, "partner_lines"))
+    _, broken = csv_lines.bind_by_header(landed)
+    store = Store(spark, run_folder(spark, "salvage"))
+    store.write("salvaged_lines", csv_lines.salvaged(broken, landed))
+    return store.read("salvaged_lines").where("saved").select("file_name", "line_no", *csv_lines.SALVAGED)
+
+
 def select_day(all_lines: DataFrame, run_date: dt.date) -> DataFrame:
     """The lines of files named exactly weatherapi_<run_date as yyyyMMdd>.csv, in any folder.
 

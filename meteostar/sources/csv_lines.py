@@ -109,6 +109,43 @@ def bind_by_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable(parsed), rejects(parsed)
 
 
+BETWEEN = ["condition_text", "condition_icon"]
+SALVAGED = [c for c in S.SNAPSHOT_COLUMNS if c not in BETWEEN]
+
+
+def salvaged(broken: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rejected lines with the readings that broken quotes around the condition text have not touched, and `saved`.
+
+    Such a line is cut at every comma. Columns before the condition text take its first pieces, those after the icon its
+    last ones. A line is saved if a piece is left between them, no piece taken has a quote, and its condition code and
+    times are sound; otherwise its values are NULL. Columns: file_name, line_no, SALVAGED, text, reason, saved.
+    """
+    head = headers(lines).select("file_name", F.size("header").alias("_width"), *[f"_pos_{c}" for c in S.SNAPSHOT_COLUMNS])
+    first = F.col("_pos_condition_text") - 1  # columns before the condition text
+    last = F.col("_width") - F.greatest("_pos_condition_text", "_pos_condition_icon")  # columns after it and the icon
+    cut = broken.join(head, "file_name").withColumn("_p", F.split("text", ",", -1)).withColumns({"_first": first, "_last": last})
+    cut = cut.withColumn("_fits", (F.col("_pos_condition_text") > 0) & (F.size("_p") > F.col("_first") + F.col("_last")))
+
+    def piece(c: str) -> Column:
+        pos = F.col(f"_pos_{c}")
+        place = F.when(pos <= F.col("_first"), pos).otherwise(F.size("_p") - F.col("_width") + pos)
+        return F.when(F.col("_fits") & (pos > 0), F.try_element_at("_p", place))
+
+    taken = F.concat(F.slice("_p", 1, F.greatest(F.lit(0), F.col("_first"))),
+                     F.when(F.col("_last") > 0, F.slice("_p", F.size("_p") - F.col("_last") + 1, F.col("_last"))).otherwise(F.array().cast("array<string>")))
+    read = cut.select("file_name", "line_no", *[piece(c).alias(c) for c in SALVAGED], "text", "reason", "_fits",
+                      F.when(F.col("_fits"), F.exists(taken, lambda x: x.contains('"'))).alias("_quoted"))
+
+    def is_time(c: str, pattern: str) -> Column:
+        return F.col(c).rlike(pattern) & F.col(c).try_cast("timestamp_ntz").isNotNull()
+
+    minute = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}"
+    sound = (F.col("_fits") & ~F.col("_quoted") & F.col("condition_code").rlike(r"^[0-9]+\z")
+             & is_time("last_updated", minute + r"\z") & is_time("extract_time", minute + r":[0-9]{2}\z"))
+    judged = read.withColumn("saved", F.coalesce(sound, F.lit(False)))
+    return judged.select("file_name", "line_no", *[F.when(F.col("saved"), F.col(c)).alias(c) for c in SALVAGED], "text", "reason", "saved")
+
+
 def file_name_of(path: str | Column) -> Column:
     """The part of a path after its last slash."""
     return F.regexp_extract(_c(path), r"([^/]*)\z", 1)

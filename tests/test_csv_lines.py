@@ -1,6 +1,6 @@
 """Binding landed CSV lines by header, on small made-up files with odd lines."""
 
-from meteostar.sources.csv_lines import bind_by_header, layout_profile
+from meteostar.sources.csv_lines import bind_by_header, layout_profile, salvaged
 from meteostar.sources.landing_folder import move_files, read_lines
 
 HEADER = "execution_id,location_name,temp_c,condition_text"
@@ -88,3 +88,20 @@ def test_moving_files_can_be_repeated(spark, tmp_path):
     assert move_files(spark, ["a/1"], f"{tmp_path}/in", f"{tmp_path}/done") == 1  # stopped after the first one
     assert move_files(spark, ["a/1", "a/2"], f"{tmp_path}/in", f"{tmp_path}/done") == 1
     assert [(tmp_path / "done" / "a" / n).read_text() for n in "12"] == ["1", "2"]
+
+
+def test_salvaged_lines_keep_what_the_quotes_have_not_touched(spark):
+    # Made-up lines with careless quotes around the condition text, in two layouts.
+    tail = "1003,2025-11-25 10:00,2025-11-25 10:00:05"
+    rows = [("f", 1, "execution_id,temp_c,condition_text,condition_icon,condition_code,last_updated,extract_time"),
+            ("f", 2, f'E1,20.5,"Rain, "heavy", now","//i.png",{tail}'), ("f", 3, f'E1, 21,"Sunny,//i.png,{tail}'),
+            ("f", 4, f'E1,"20,"x"y,//i.png,{tail}'), ("f", 5, 'E1,20,"x"y,//i.png,code,2025-11-25 10:00,2025-11-25 10:00:05'),
+            ("f", 6, 'E1,20,"x"y,//i.png,1003,2025-02-30 10:00,2025-11-25 10:00:05'), ("f", 7, f'E1,"{tail}'), ("f", 8, f"E1,20,Sunny,//i.png,{tail}"),
+            ("g", 1, "temp_c,condition_text,condition_code,last_updated,extract_time"), ("g", 2, f'7,"a"b,{tail}')]
+    table = lines(spark, rows)
+    _, broken = bind_by_header(table)
+    found = salvaged(broken, table).collect()
+    assert {(r.file_name, r.line_no) for r in found} == {("f", n) for n in range(2, 8)} | {("g", 2)}
+    assert {(r.file_name, r.line_no, r.execution_id, r.temp_c, r.condition_code, r.extract_time) for r in found if r.saved} == {
+        ("f", 2, "E1", "20.5", "1003", "2025-11-25 10:00:05"), ("f", 3, "E1", " 21", "1003", "2025-11-25 10:00:05"),
+        ("g", 2, None, "7", "1003", "2025-11-25 10:00:05")}

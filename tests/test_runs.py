@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteostar.jobs import runs as jobs
 from meteostar.plans import raw, runs, staging
+from meteostar.sources.snapshot_csv import write_daily_csv
 from meteostar.tables import read_table
 from meteostar.workspace import run_folder
 
@@ -156,3 +157,28 @@ def test_transform_of_raw_tables_equals_one_of_the_snapshot(spark, data_dir):
     assert bag(a) == bag(b)
     for table in ["dim_location", "fact_weather_daily", "fact_air_quality_daily"]:
         assert bag(stored.table(stored.staging, table)) == bag(direct.table(direct.staging, table)), table
+
+
+def test_landing_folder_is_loaded_once_and_archived_even_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
+    root, landing = f"{data_dir}/sf0.001", tmp_path / "in"
+    feed = read_table(spark, root, "feed_rows")
+    day = jobs.feed_days(feed, None, None)[-1]
+    write_daily_csv(jobs.day_rows(feed, day), str(landing))
+    dep, name = jobs.deployment(spark, root, "test_landing"), f"weatherapi_{day:%Y%m%d}.csv"
+    load = lambda: jobs.load_landing_folder(dep, f"{landing}/*.csv", str(tmp_path / "done")).collect()
+
+    def stopped(*args):
+        raise OSError("stopped for the test")
+
+    move = jobs.move_files
+    monkeypatch.setattr(jobs, "move_files", lambda spark, names, *rest: stopped() if names else 0)
+    with pytest.raises(OSError):
+        load()
+    assert (landing / name).exists()  # loaded and logged, but not moved
+    monkeypatch.setattr(jobs, "move_files", move)
+    assert load() == []
+    assert not (landing / name).exists() and (tmp_path / "done" / name).exists()
+    facts = lambda d: bag(d.table(d.staging, "fact_weather_daily"))
+    same = jobs.deployment(spark, root, "test_landing_snapshot")
+    runs.transform(same, staging.from_snapshot(raw.clean_snapshot(jobs.day_rows(feed, day)), jobs.ZONE), jobs.RUN_TS)
+    assert facts(dep) == facts(same)
