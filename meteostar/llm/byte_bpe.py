@@ -2,7 +2,7 @@
 
 A pre-token (one match of the split pattern) starts as single bytes in a linked list. The pair of neighbours whose
 joined bytes have the lowest rank merges first, the leftmost one among equals. Waiting pairs lie in one bucket per
-rank; a hierarchical bitmap marks the buckets in use, so that finding the lowest rank takes one find-first-set a
+rank; a bitmap of two levels marks the buckets in use, so that finding the lowest rank takes one find-first-set a
 level, and a merge costs the same in a word and in a pre-token of millions of bytes. Pairs that an earlier merge has
 broken up stay in their bucket and are skipped when they come up.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How texts are split before merging: contractions, words, numbers and signs with the blank before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_BITS = 64
 LONGEST_KEPT = 64  # characters of a pre-token whose ids are remembered
 MOST_KEPT = 500_000  # pre-tokens remembered by one worker; then it starts anew
 
@@ -41,46 +41,26 @@ def codec(path: str, pattern: str = SPLIT_PATTERN) -> ByteBPE:
     return _codecs[path, pattern]
 
 
-class RankQueue:
-    """Positions by rank; pop gives the lowest rank's smallest position."""
+class Words(dict):
+    """Maps a word to the ids of a blank and the word, which may be several pre-tokens.
 
-    def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
-        self.levels = []
-        while True:
-            ranks = -(-ranks // WORD_BITS)
-            self.levels.append([0] * ranks)
-            if ranks == 1:
-                break
+    No match of the split pattern goes on over a blank that stands between two other characters, so a text can be cut
+    there. Words that are empty or have white space at an end mean that the text was cut elsewhere: a KeyError.
+    """
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        for words in self.levels:
-            rank, bit = divmod(rank, WORD_BITS)
-            words[rank] |= 1 << bit
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.levels[-1][0]:
-            return None
-        rank = 0
-        for words in reversed(self.levels):
-            word = words[rank]
-            rank = rank * WORD_BITS + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            at = rank
-            for words in self.levels:
-                at, bit = divmod(at, WORD_BITS)
-                words[at] &= ~(1 << bit)
-                if words[at]:
-                    break
-        return rank, position
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise KeyError(word)
+        ids = self.encode(" " + word)
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= MOST_KEPT:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class ByteBPE(dict):
@@ -94,36 +74,56 @@ class ByteBPE(dict):
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
         self.tokens = dict(zip(self.ranks.values(), self.ranks))
         self.split = regex.compile(pattern).findall
-        self.queue = RankQueue(max(self.tokens) + 1)
+        self.shift = (max(self.tokens).bit_length() + 1) // 2  # a word of the bitmap has 2^shift bits, and so has the word over them
+        self.words = Words(self._matches)
+        self.bits = [0] * (1 << self.shift)
 
     def merged(self, data: bytes) -> list[int]:
         """The ids of one pre-token."""
-        ranks, queue, n = self.ranks, self.queue, len(data)
+        ranks, n = self.ranks, len(data)
         if data in ranks:
             return [ranks[data]]
-        # The token that starts at a byte ends where `after` says; `before` is the start of the one on its left.
-        after, before = np.arange(1, n + 1).tolist(), np.arange(-1, n - 1).tolist()
-        for at, pair in enumerate(zip(data, data[1:])):
-            rank = ranks.get(bytes(pair))
-            if rank is not None:
-                queue.push(rank, at)
-        while (lowest := queue.pop()) is not None:
-            rank, at = lowest
+        rank_of, shift, mask, words, used = ranks.get, self.shift, (1 << self.shift) - 1, self.bits, 0
+        buckets: dict[int, list[int]] = {}
+        # after: where the token that starts at a byte ends; before: where the one on its left starts; pairs: the rank
+        # of the token joined with the next one, None if there is none.
+        after, before, pairs = list(range(1, n + 1)), list(range(-1, n - 1)), [None] * n
+        changed = range(n - 1)
+        while True:
+            for at in changed:
+                middle = after[at]
+                rank = pairs[at] = rank_of(data[at:after[middle]]) if middle < n else None
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], at)
+                    continue
+                buckets[rank] = [at]
+                word = rank >> shift
+                used |= 1 << word
+                words[word] |= 1 << (rank & mask)
+            if not used:
+                break
+            word = (used & -used).bit_length() - 1
+            bits = words[word]
+            rank = (word << shift) + (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            at = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                words[word] = bits = bits & bits - 1
+                if not bits:
+                    used &= used - 1
+            if pairs[at] != rank:  # broken up since
+                changed = ()
+                continue
             middle = after[at]
-            if not middle or middle == n or ranks.get(data[at:after[middle]]) != rank:
-                continue  # broken up since
             end = after[at] = after[middle]
-            after[middle] = 0  # no token starts there any more
+            pairs[middle] = None
             if end < n:
                 before[end] = at
-                rank = ranks.get(data[at:after[end]])
-                if rank is not None:
-                    queue.push(rank, at)
             left = before[at]
-            if left >= 0:
-                rank = ranks.get(data[left:end])
-                if rank is not None:
-                    queue.push(rank, left)
+            changed = (at, left) if left >= 0 else (at,)
         ids, at = [], 0
         while at < n:
             ids.append(ranks[data[at:after[at]]])
@@ -131,15 +131,25 @@ class ByteBPE(dict):
         return ids
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.merged(piece.encode("utf-8", "replace")), dtype="<u4").tobytes()
+        found = self.merged(piece.encode("utf-8", "replace"))
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(piece) <= LONGEST_KEPT:
             if len(self) >= MOST_KEPT:
                 self.clear()
             self[piece] = ids
         return ids
 
+    def _matches(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self.split(text)))
+
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text))) if text else b""
+        first, *others = (text or "").split(" ")
+        if first[-1:].isspace():
+            return self._matches(text)
+        try:
+            return self._matches(first) + b"".join(map(self.words.__getitem__, others))
+        except KeyError:
+            return self._matches(text)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from meteostar.llm.byte_bpe import SPLIT_PATTERN, RankQueue, codec, decoded, default_ranks, encoded, encoding_report
+from meteostar.llm.byte_bpe import SPLIT_PATTERN, codec, decoded, default_ranks, encoded, encoding_report
 
 ODD = [
     "", " ", "\n\n  \t x", "don't we'LL I'm", "a" * 5000, "abc" * 3000, "é" * 700, "한국어 문장입니다.", "ไม่มีช่องว่างในประโยคนี้", "🙂🙃" * 50,
@@ -45,17 +45,6 @@ def test_merges_follow_ranks_that_lead_back_to_lower_ones(tmp_path):
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == library.encode_ordinary(text), text
 
 
-def test_queue_gives_lowest_rank_then_smallest_position():
-    rng, queue, held = random.Random(2), RankQueue(300_000), []
-    for _ in range(5000):
-        if held and rng.random() < 0.5:
-            assert queue.pop() == held.pop(held.index(min(held)))
-        else:
-            held.append((rng.choice([rng.randrange(300_000), 7, 64, 4096]), rng.randrange(1000)))
-            queue.push(*held[-1])
-    assert [queue.pop() for _ in range(len(held) + 1)] == [*sorted(held), None]
-
-
 def test_tables_with_odd_rows(spark, library):
     import hashlib
     rows = [(i, t, "x") for i, t in enumerate(ODD)] + [(None, "no id", "x"), (1000, None, "x"), (3, ODD[3], "x")]
