@@ -24,7 +24,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How texts are split before merging: contractions, words, numbers and signs with the blank before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST_KEPT = 64  # characters of a pre-token whose ids are remembered
-MOST_KEPT = 500_000  # pre-tokens remembered by one worker; then it starts anew
+MOST_WORDS = 400_000  # words remembered by one worker, and other pre-tokens; then it starts anew
+MOST_PIECES = 100_000
 
 _codecs: dict[tuple[str, str], ByteBPE] = {}
 
@@ -48,16 +49,21 @@ class Words(dict):
     there. Words that are empty or have white space at an end mean that the text was cut elsewhere: a KeyError.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, matches: Callable[[str], bytes], match: Callable[[str], bytes], mark: Callable[[str], bytes]):
         super().__init__()
-        self.encode = encode
+        self.matches, self.match, self.mark = matches, match, mark
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise KeyError(word)
-        ids = self.encode(" " + word)
+        if word.isalpha():
+            ids = self.match(" " + word)
+        elif word[-1] in ".,;:!?" and word[-2:-1].isalnum():  # a mark after a letter or digit is a match of its own
+            return self[word[:-1]] + self.mark(word[-1])
+        else:
+            ids = self.matches(" " + word)
         if len(word) <= LONGEST_KEPT:
-            if len(self) >= MOST_KEPT:
+            if len(self) >= MOST_WORDS:
                 self.clear()
             self[word] = ids
         return ids
@@ -72,10 +78,11 @@ class ByteBPE(dict):
 
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
-        self.tokens = dict(zip(self.ranks.values(), self.ranks))
+        tokens = dict(zip(self.ranks.values(), self.ranks))
+        self.tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.split = regex.compile(pattern).findall
-        self.shift = (max(self.tokens).bit_length() + 1) // 2  # a word of the bitmap has 2^shift bits, and so has the word over them
-        self.words = Words(self._matches)
+        self.shift = (len(self.tokens).bit_length() + 1) // 2  # a word of the bitmap has 2^shift bits, and so has the word over them
+        self.words = Words(self._matches, self._ids, self.__getitem__)
         self.bits = [0] * (1 << self.shift)
 
     def merged(self, data: bytes) -> list[int]:
@@ -84,32 +91,39 @@ class ByteBPE(dict):
         if data in ranks:
             return [ranks[data]]
         rank_of, shift, mask, words, used = ranks.get, self.shift, (1 << self.shift) - 1, self.bits, 0
-        buckets: dict[int, list[int]] = {}
+        buckets: dict[int, int | list[int]] = {}  # a position, or a heap of several
         # after: where the token that starts at a byte ends; before: where the one on its left starts; pairs: the rank
         # of the token joined with the next one, None if there is none.
         after, before, pairs = list(range(1, n + 1)), list(range(-1, n - 1)), [None] * n
-        changed = range(n - 1)
+        changed, get_held = range(n - 1), buckets.get
         while True:
             for at in changed:
                 middle = after[at]
                 rank = pairs[at] = rank_of(data[at:after[middle]]) if middle < n else None
                 if rank is None:
                     continue
-                if rank in buckets:
-                    heappush(buckets[rank], at)
-                    continue
-                buckets[rank] = [at]
-                word = rank >> shift
-                used |= 1 << word
-                words[word] |= 1 << (rank & mask)
+                held = get_held(rank)
+                if held is None:
+                    buckets[rank] = at
+                    word = rank >> shift
+                    used |= 1 << word
+                    words[word] |= 1 << (rank & mask)
+                elif held.__class__ is int:
+                    buckets[rank] = [held, at] if held < at else [at, held]
+                else:
+                    heappush(held, at)
             if not used:
                 break
             word = (used & -used).bit_length() - 1
             bits = words[word]
             rank = (word << shift) + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            at = heappop(bucket)
-            if not bucket:
+            at = buckets[rank]
+            if at.__class__ is not int:
+                held = at
+                at = heappop(held)
+                if len(held) == 1:
+                    buckets[rank] = held[0]
+            else:
                 del buckets[rank]
                 words[word] = bits = bits & bits - 1
                 if not bits:
@@ -130,11 +144,14 @@ class ByteBPE(dict):
             at = after[at]
         return ids
 
-    def __missing__(self, piece: str) -> bytes:
+    def _ids(self, piece: str) -> bytes:
         found = self.merged(piece.encode("utf-8", "replace"))
-        ids = struct.pack(f"<{len(found)}I", *found)
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._ids(piece)
         if len(piece) <= LONGEST_KEPT:
-            if len(self) >= MOST_KEPT:
+            if len(self) >= MOST_PIECES:
                 self.clear()
             self[piece] = ids
         return ids
