@@ -3,6 +3,7 @@
 import pytest
 
 from meteostar.jobs import feed, reports, star
+from meteostar.plans import staging
 
 
 def plan_text(df) -> str:
@@ -18,7 +19,7 @@ def test_no_cartesian_or_python(spark, data_dir, job):
 
 
 def test_latest_per_key_limits_before_the_shuffle(spark, data_dir):
-    text = plan_text(feed.stg_observation(spark, f"{data_dir}/sf0.001"))
+    text = plan_text(staging.stg_observation(feed.snapshot(spark, f"{data_dir}/sf0.001")))
     assert text.count("WindowGroupLimit") >= 2
 
 
