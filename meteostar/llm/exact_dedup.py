@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteostar.llm.stored import stored, with_place
+from meteostar.llm.stored import free_name, stored, with_place
 from meteostar.workspace import run_folder
 
 #: State on disk, without space reserved ahead: there are as many stores as shuffle partitions.
@@ -122,7 +122,11 @@ def _by_full_text(base: DataFrame, digests: DataFrame, digest: Callable[[Column]
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """docs without all but one row of each group of equal texts; its columns are unchanged."""
-    placed = with_place(spark, docs, "_dedup_place")
-    stays = exact_duplicates(spark, placed, text, id_col).filter("kept").select(F.col("place").alias("_dedup_place"))
-    return placed.join(stays, "_dedup_place", "left_semi").select(*[placed[f"`{c}`"] for c in docs.columns])
+    """docs without all but one row of each group of equal texts; its columns are unchanged.
+
+    NULL and empty texts are equal; repeated rows are copies; no rows give none.
+    """
+    place = free_name(docs, "_dedup_place")
+    placed = with_place(spark, docs, place)
+    stays = exact_duplicates(spark, placed, text, id_col).filter("kept").select(F.col("place").alias(place))
+    return placed.join(stays, place, "left_semi").select(*[placed[f"`{c}`"] for c in docs.columns])

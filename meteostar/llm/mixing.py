@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteostar.llm.stored import stored, with_place
+from meteostar.llm.stored import free_name, stored, with_place
 
 HALVINGS = 5  # of the interval, decided by one aggregation over the sources
 ROUNDS = 8
@@ -118,7 +118,11 @@ def mixture(
 
 
 def mixed(spark: SparkSession, docs: DataFrame, **options: object) -> DataFrame:
-    """docs with each row as often as the mixture uses it; its columns are unchanged."""
-    placed = with_place(spark, docs, "_mix_place")
-    uses = mixture(spark, placed, **options).select(F.col("place").alias("_mix_place"))
-    return placed.join(uses, "_mix_place").select(*[placed[f"`{c}`"] for c in docs.columns])
+    """docs with each row as often as the mixture uses it; its columns are unchanged.
+
+    NULL texts and sources take part like any other; repeated rows are separate documents; no rows give none.
+    """
+    place = free_name(docs, "_mix_place")
+    placed = with_place(spark, docs, place)
+    uses = mixture(spark, placed, **options).select(F.col("place").alias(place))
+    return placed.join(uses, place).select(*[placed[f"`{c}`"] for c in docs.columns])

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,10 +78,10 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         schema = f"blob string, findings map<string, {SPANS}>"
-        try:
-            return self.spark.read.schema(schema).parquet(self.folder)
-        except AnalysisException:  # nothing scanned yet
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):  # nothing scanned yet
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.folder)
 
     def scan(self, texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> None:
         """Scan the rows (blob, text) for all rules that have not seen the blob yet."""

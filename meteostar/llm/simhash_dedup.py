@@ -4,13 +4,15 @@ A fingerprint is the bitwise majority of the hashes of a text's word shingles. T
 differ in at most `max_bits` bits agree in all but `max_bits` of `max_bits` + 2 equal parts, so every
 such pair meets in a shard of fingerprints that share two parts. Each shard holds its fingerprints in
 one BK-tree, whose children are keyed by their integer distance to the parent; a search follows only
-the edges that can lead to a fingerprint within the radius.
+the edges that can lead to a fingerprint within the radius. A shard with very many fingerprints, such as
+those of texts made from one template, is cut into blocks, and each pair of blocks is searched in a task of
+its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteostar.llm.components import components
-from meteostar.llm.stored import stored, with_place
+from meteostar.llm.stored import free_name, stored, with_place
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 SLICE = 1 << 16  # shingles turned into bits at a time
+BLOCK = 1 << 12  # fingerprints of a shard that share a tree
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -77,31 +80,40 @@ class BKTree:
                     waiting.append(children[d])
 
 
-def _forest(values: list[int], radius: int) -> Iterator[tuple[int, int]]:
-    """Pairs within the radius that connect all values which any chain of such pairs connects."""
-    if len(values) == 2:
+def _forest(values: list[int], others: list[int], radius: int) -> Iterator[tuple[int, int]]:
+    """Pairs within the radius that connect all values which any chain of such pairs connects.
+
+    With others, only pairs of one of the values and one of the others count.
+    """
+    if len(values) == 2 and not others:
         if (values[0] ^ values[1]).bit_count() <= radius:
             yield values[0], values[1]
         return
-    tree, parent = BKTree(), {}
+    tree, parent = BKTree(), {value: value for value in chain(values, others)}
+    if others:
+        for value in values:
+            tree.add(value)
 
     def top(x: int) -> int:
         while parent[x] != x:
             parent[x] = x = parent[parent[x]]
         return x
 
-    for value in values:
-        parent[value] = value
+    for value in others or values:
         for near in tree.within(value, radius):
             a, b = top(value), top(near)
             if a != b:
                 parent[a] = b
                 yield value, near
-        tree.add(value)
+        if not others:
+            tree.add(value)
 
 
-def near_links(spark: SparkSession, prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) between the distinct values of prints.fp that connect all within max_bits bits."""
+def near_links(spark: SparkSession, prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) between the distinct values of prints.fp that connect all within max_bits bits.
+
+    No task holds more than about two blocks of fingerprints, however many a shard has.
+    """
     parts = max_bits + 2
     edges = np.linspace(0, 64, parts + 1).astype(int)
     masks = []
@@ -112,35 +124,47 @@ def near_links(spark: SparkSession, prints: DataFrame, max_bits: int = MAX_BITS)
         F.struct(F.lit(i).alias("kind"), F.col("fp").bitwiseAND(F.lit(m)).alias("part")) for i, m in enumerate(masks)
     ])).alias("shard")).select("shard.kind", "shard.part", "fp")
 
+    crowded = stored(spark, shards.groupBy("kind", "part").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+                     .filter("blocks > 1"), "crowded_shards")
+    # A fingerprint goes to every pair of blocks that its own block is part of; `later` says that it is the pair's second.
+    own, each = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = (shards.join(crowded, ["kind", "part"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .select("kind", "part", "fp", own.alias("own"), each.alias("other"))
+             .select("kind", "part", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+                     (F.col("own") > F.col("other")).alias("later"), "fp"))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: tuple | None = None
+        kept: list | None = None
         values: list[int] = []
+        others: list[int] = []
 
         def made(found: list[tuple[int, int]]) -> pa.RecordBatch:
             pairs = np.array(found, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
         for batch in batches:
-            kind, part, fp = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            if not len(fp):
+            if not batch.num_rows:
                 continue
-            cuts = np.flatnonzero((np.diff(kind) != 0) | (np.diff(part) != 0)) + 1
-            begins = np.concatenate(([0], cuts, [len(fp)]))
-            found: list[tuple[int, int]] = []
-            fp = fp.view(np.uint64)
-            for a, b in zip(begins[:-1].tolist(), begins[1:].tolist()):
-                shard = (kind[a], part[a])
-                if shard != kept:
-                    if len(values) > 1:
-                        found.extend(_forest(values, max_bits))
-                    kept, values = shard, []
-                values.extend(fp[a:b].tolist())
+            *cell, later, fp = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            cell = np.stack([c.astype(np.int64) for c in cell])
+            cuts = np.flatnonzero((np.diff(cell) != 0).any(axis=0)) + 1
+            begins = [0, *cuts.tolist(), batch.num_rows]
+            names, seconds = cell[:, begins[:-1]].T.tolist(), np.concatenate(([0], np.cumsum(later)))[begins].tolist()
+            fp, found = fp.view(np.uint64).tolist(), []
+            for i, name in enumerate(names):
+                if name != kept:
+                    if len(values) + len(others) > 1:
+                        found.extend(_forest(values, others, max_bits))
+                    kept, values, others = name, [], []
+                middle = begins[i + 1] - (seconds[i + 1] - seconds[i])
+                values.extend(fp[begins[i]:middle])
+                others.extend(fp[middle:begins[i + 1]])
             yield made(found)
-        if len(values) > 1:
-            yield made(list(_forest(values, max_bits)))
+        if len(values) + len(others) > 1:
+            yield made(list(_forest(values, others, max_bits)))
 
-    return (shards.repartition("kind", "part").sortWithinPartitions("kind", "part")
-            .mapInArrow(search, "a long, b long"))
+    cell = ["kind", "part", "first", "second"]
+    return cells.repartition(*cell).sortWithinPartitions(*cell, "later").mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(
@@ -173,7 +197,11 @@ def near_duplicates(
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """docs with one row of each group of near duplicates; its columns are unchanged."""
-    placed = with_place(spark, docs, "_near_place")
-    stays = near_duplicates(spark, placed, text, id_col).filter("kept").select(F.col("place").alias("_near_place"))
-    return placed.join(stays, "_near_place", "left_semi").select(*[placed[f"`{c}`"] for c in docs.columns])
+    """docs with one row of each group of near duplicates; its columns are unchanged.
+
+    NULL texts count as empty, and all texts without words are alike; repeated rows are copies; no rows give none.
+    """
+    place = free_name(docs, "_near_place")
+    placed = with_place(spark, docs, place)
+    stays = near_duplicates(spark, placed, text, id_col).filter("kept").select(F.col("place").alias(place))
+    return placed.join(stays, place, "left_semi").select(*[placed[f"`{c}`"] for c in docs.columns])

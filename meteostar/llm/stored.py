@@ -19,6 +19,14 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """name, with as many underscores before it as no column of df needs."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_place(spark: SparkSession, df: DataFrame, name: str = "_place") -> DataFrame:
     """Add a struct (file, row) that says where each row is stored, unique and the same on every read.
 

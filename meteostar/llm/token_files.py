@@ -112,6 +112,19 @@ def write_token_files(
      .mapInArrow(segments, SEGMENT).write.parquet(folder))
 
 
+def _segment_starts(files: DataFrame) -> DataFrame:
+    """Per segment: part, segment, and first, the number of ids before it in the corpus."""
+    spark = files.sparkSession
+    sizes = {r["part"]: r["n"] for r in files.groupBy("part").agg(F.sum("n").alias("n")).collect()}
+    parts = sorted(sizes)  # as many as there were write tasks
+    firsts = dict(zip(parts, accumulate((sizes[p] for p in parts), initial=0)))
+    before = spark.createDataFrame([(p, firsts[p]) for p in parts], "part int, part_start long")
+    order = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    segments = files.select("part", "segment", "n", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
+    return segments.join(F.broadcast(before), "part").select(
+        "part", "segment", "n", (F.col("part_start") + F.col("before")).alias("first"))
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, from the files alone: doc_id, start, n_tokens, ids_crc32.
 
@@ -119,10 +132,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     little-endian unsigned 32-bit integers.
     """
     files = spark.read.schema(SEGMENT).parquet(folder)
-    sizes = {r["part"]: r["n"] for r in files.groupBy("part").agg(F.sum("n").alias("n")).collect()}
-    parts = sorted(sizes)  # as many as there were write tasks
-    firsts = dict(zip(parts, accumulate((sizes[p] for p in parts), initial=0)))
-    before = spark.createDataFrame([(p, firsts[p]) for p in parts], "part int, part_start long")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,12 +146,39 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                      pa.array(doc_ids, pa.int64()), pa.array(starts), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())],
                     ["part", "segment", "doc_id", "at", "n_tokens", "ids_crc32"])
 
-    order = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    segments = files.select("part", "segment", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
     docs = files.select("part", "segment", "doc_ids", "lengths", "chunks", "more").mapInArrow(
         decoded, "part int, segment int, doc_id long, at long, n_tokens long, ids_crc32 long")
-    return (docs.join(segments, ["part", "segment"]).join(F.broadcast(before), "part")
-            .select("doc_id", (F.col("part_start") + F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32"))
+    return docs.join(_segment_starts(files), ["part", "segment"]).select(
+        "doc_id", (F.col("first") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def ids_at(positions: DataFrame, folder: str) -> DataFrame:
+    """The ids at the given places of the corpus: one row (position, id) per distinct positions.position.
+
+    Positions count from 0 over all documents in file order; NULL and those outside the corpus have a NULL id. Only
+    segments that are asked for are read, and in them only the ids asked for.
+    """
+    files = positions.sparkSession.read.schema(SEGMENT).parquet(folder)
+    asked = positions.select(F.col("position").cast("long").alias("position")).distinct()
+    # Segments and positions meet in stretches of SEGMENT_IDS positions, since a join on a range alone compares all pairs.
+    stretch = lambda c: F.floor(c / SEGMENT_IDS)
+    spans = _segment_starts(files).withColumn(
+        "stretch", F.explode(F.sequence(stretch(F.col("first")), stretch(F.col("first") + F.col("n") - 1))))
+    wanted = (asked.withColumn("stretch", stretch(F.col("position"))).join(spans, "stretch")
+              .filter("position >= first and position < first + n")
+              .groupBy("part", "segment", "first").agg(F.collect_list(F.col("position") - F.col("first")).alias("places")))
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                first, places, chunks, more, ranks = (c[row].as_py() for c in batch.columns)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([first + p for p in places], pa.int64()),
+                     pa.array([id_at(chunks, more, ranks, p) for p in places], pa.int64())], ["position", "id"])
+
+    found = files.join(wanted, ["part", "segment"]).select("first", "places", "chunks", "more", "ranks").mapInArrow(
+        looked_up, "position long, id long")
+    return asked.join(found, "position", "left")
 
 
 def encoded_round_trip(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

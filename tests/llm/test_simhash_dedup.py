@@ -59,6 +59,22 @@ def test_links_connect_what_brute_force_connects(spark):
     assert {v: found.get(v, v) for v in signed} == want
 
 
+def test_crowded_shards_are_searched_in_blocks_without_losing_links(spark):
+    draw = random.Random(4)
+    centre = draw.getrandbits(63)
+    values = sorted({centre ^ sum(1 << b for b in draw.sample(range(20), draw.randint(0, 5))) for _ in range(250)})
+    prints = spark.createDataFrame([(v,) for v in values], "fp long")
+    want = closure(values, lambda a, b: (a ^ b).bit_count() <= 2)
+    for block in (10, 100):
+        found = {r["node"]: r["root"] for r in components(spark, near_links(spark, prints, block=block)).collect()}
+        assert {v: found.get(v, v) for v in values} == want
+
+
+def test_a_column_named_like_the_helper_is_kept(spark):
+    rows = spark.createDataFrame([(1, "a b c", "x"), (2, "a b c", "y")], "doc_id long, text string, _near_place string")
+    assert [tuple(r) for r in drop_near_duplicates(spark, rows).collect()] == [(1, "a b c", "x")]
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(100, 130)] + [(7, i) for i in range(200, 260)] + [(5, 5), (300, 7)]
     found = {r["node"]: r["root"] for r in components(spark, spark.createDataFrame(links, "a long, b long")).collect()}

@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from meteostar.llm.packing import packed, plan
-from meteostar.llm.token_files import encoded_round_trip, id_at, pack, unpack
+from meteostar.llm.token_files import encoded_round_trip, id_at, ids_at, pack, unpack, write_token_files
 from meteostar.llm.token_lengths import context_limits, length_histogram
 from meteostar.llm.words import default_tokenizer, encoder
 
@@ -60,6 +60,17 @@ def test_token_files_hold_all_documents_in_order(spark, docs, whole):
     assert encoded_round_trip(spark, docs([(None, "a", "s"), (1, "a", "s"), (1, "a", "s")])).count() == 3
 
 
+def test_ids_are_read_by_their_place_in_the_corpus(spark, docs, whole, tmp_path, monkeypatch):
+    monkeypatch.setattr("meteostar.llm.token_files.SEGMENT_IDS", 1000)  # several segments and stretches
+    write_token_files(docs([(i, t, "s") for i, t in enumerate(TEXTS)]), f"{tmp_path}/ids")
+    corpus = [i for t in TEXTS for i in (*whole(t), 2)]
+    asked = [*range(0, len(corpus), 97), len(corpus) - 1, len(corpus), -1, None, 0]
+    found = ids_at(spark.createDataFrame([(p,) for p in asked], "position long"), f"{tmp_path}/ids").collect()
+    assert {r["position"]: r["id"] for r in found} == {
+        p: corpus[p] if p is not None and 0 <= p < len(corpus) else None for p in asked}
+    assert len(found) == len(set(asked))
+
+
 def test_packing_places_every_token_once(spark, docs, whole):
     rows = [(i, t, "s") for i, t in enumerate(TEXTS * 3)] + [(None, "x", None)]
     found = packed(spark, docs(rows)).collect()
