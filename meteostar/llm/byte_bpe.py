@@ -24,8 +24,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How texts are split before merging: contractions, words, numbers and signs with the blank before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST_KEPT = 64  # characters of a pre-token whose ids are remembered
-MOST_WORDS = 400_000  # words remembered by one worker, and other pre-tokens; then it starts anew
+MOST_WORDS = 400_000  # words remembered by one worker, and other pre-tokens
 MOST_PIECES = 100_000
+MARKS = frozenset(".,;:!?")
 
 _codecs: dict[tuple[str, str], ByteBPE] = {}
 
@@ -47,26 +48,33 @@ class Words(dict):
 
     No match of the split pattern goes on over a blank that stands between two other characters, so a text can be cut
     there. Words that are empty or have white space at an end mean that the text was cut elsewhere: a KeyError.
+    Once it holds half of MOST_WORDS, it starts anew and takes over what is still used from the `older` half.
     """
 
     def __init__(self, matches: Callable[[str], bytes], match: Callable[[str], bytes], mark: Callable[[str], bytes]):
         super().__init__()
         self.matches, self.match, self.mark = matches, match, mark
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._made(word)
+        if len(word) <= LONGEST_KEPT and (word[-1] not in MARKS or not word[-2:-1].isalnum()):
+            if len(self) >= MOST_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def _made(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise KeyError(word)
         if word.isalpha():
-            ids = self.match(" " + word)
-        elif word[-1] in ".,;:!?" and word[-2:-1].isalnum():  # a mark after a letter or digit is a match of its own
+            return self.match(" " + word)
+        if word[-1] in MARKS and word[-2:-1].isalnum():  # a mark after a letter or digit is a match of its own
             return self[word[:-1]] + self.mark(word[-1])
-        else:
-            ids = self.matches(" " + word)
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= MOST_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        return self.matches(" " + word)
 
 
 class ByteBPE(dict):
@@ -78,6 +86,7 @@ class ByteBPE(dict):
 
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+        self.singles = [self.ranks[bytes([byte])] for byte in range(256)]
         tokens = dict(zip(self.ranks.values(), self.ranks))
         self.tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.split = regex.compile(pattern).findall
@@ -92,14 +101,15 @@ class ByteBPE(dict):
             return [ranks[data]]
         rank_of, shift, mask, words, used = ranks.get, self.shift, (1 << self.shift) - 1, self.bits, 0
         buckets: dict[int, int | list[int]] = {}  # a position, or a heap of several
-        # after: where the token that starts at a byte ends; before: where the one on its left starts; pairs: the rank
-        # of the token joined with the next one, None if there is none.
-        after, before, pairs = list(range(1, n + 1)), list(range(-1, n - 1)), [None] * n
+        # own: the token that starts at a byte; after: where it ends; before: where the one on its left starts; pairs: the
+        # rank of the token joined with the next one, None if there is none.
+        own, after, before = [*map(self.singles.__getitem__, data)], [*range(1, n + 1)], [*range(-1, n - 1)]
+        pairs = [rank_of(data[at:at + 2]) for at in range(n - 1)]
+        pairs.append(None)
         changed, get_held = range(n - 1), buckets.get
         while True:
             for at in changed:
-                middle = after[at]
-                rank = pairs[at] = rank_of(data[at:after[middle]]) if middle < n else None
+                rank = pairs[at]
                 if rank is None:
                     continue
                 held = get_held(rank)
@@ -133,14 +143,21 @@ class ByteBPE(dict):
                 continue
             middle = after[at]
             end = after[at] = after[middle]
-            pairs[middle] = None
+            own[at], pairs[middle] = rank, None
             if end < n:
                 before[end] = at
+                pairs[at] = rank_of(data[at:after[end]])
+            else:
+                pairs[at] = None
             left = before[at]
-            changed = (at, left) if left >= 0 else (at,)
+            if left >= 0:
+                pairs[left] = rank_of(data[left:end])
+                changed = (at, left)
+            else:
+                changed = (at,)
         ids, at = [], 0
         while at < n:
-            ids.append(ranks[data[at:after[at]]])
+            ids.append(own[at])
             at = after[at]
         return ids
 
