@@ -972,3 +972,42 @@ k AS (SELECT *, CASE WHEN asked IS NOT NULL THEN 2 * 6371 * asin(least(1, sqrt(p
 SELECT location_code, country, lat, lon, country <> 'Vietnam' AS wrong_country, distance_km, batches
 FROM k WHERE country <> 'Vietnam' OR distance_km > 25
 """
+
+REPAIR_LOCATION_DIMENSION_SQL = f"""
+WITH r AS (
+  SELECT {_clean('location_name')} AS n, {_clean('execution_id')} AS b, {_clean('tz_id')} AS tz, {_clean('country')} AS c FROM feed_rows
+), t AS (
+  SELECT n, tz, row_number() OVER (PARTITION BY n ORDER BY b DESC NULLS FIRST, tz) AS k FROM r WHERE tz IS NOT NULL
+), o AS (
+  SELECT n, c, row_number() OVER (PARTITION BY n ORDER BY b DESC NULLS FIRST, c) AS k FROM r WHERE c IS NOT NULL
+), m AS (
+  SELECT d.*, coalesce(o.c, d.country) AS new_country, CASE WHEN t.tz IS NOT NULL THEN t.tz
+         WHEN regexp_full_match(d.tz_id, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}') THEN NULL ELSE d.tz_id END AS new_tz
+  FROM dim_location d LEFT JOIN t ON t.n = d.location_id AND t.k = 1 LEFT JOIN o ON o.n = d.location_id AND o.k = 1
+), f AS (SELECT *, new_country IS DISTINCT FROM country OR new_tz IS DISTINCT FROM tz_id AS corrected FROM m)
+SELECT location_sk, location_id, new_country AS country, new_tz AS tz_id,
+       CASE WHEN corrected THEN TIMESTAMP '2025-12-01 00:00:00' ELSE updated_at END AS updated_at, corrected
+FROM f
+"""
+
+RECOVER_AIR_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT {_clean('location_name')} AS n, {_clean('execution_id')} AS b, {_clean('"localtime"')} AS l, {_clean('extract_time')} AS e
+  FROM feed_rows
+), t AS (
+  SELECT n, b, coalesce(
+    min(CASE WHEN regexp_full_match(l, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST(l || ':00' AS TIMESTAMP) END),
+    min(CASE WHEN regexp_full_match(e, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST(e AS TIMESTAMP) END)) AS at
+  FROM r GROUP BY n, b
+), w AS (
+  SELECT d.location_sk, c.date_sk, t.at AS observation_time, s.* EXCLUDE (observation_time),
+         row_number() OVER (PARTITION BY d.location_sk, t.at ORDER BY s.batch_id DESC, s.aq_id) AS k
+  FROM ({STG_AIR_QUALITY_SQL}) s JOIN t ON t.n = s.location_id AND t.b = s.batch_id
+  JOIN dim_location d ON d.location_id = s.location_id JOIN dim_date c ON c.full_date = CAST(t.at AS DATE)
+  WHERE NOT EXISTS (SELECT 1 FROM dim_date x WHERE x.full_date = CAST(s.observation_time AS DATE))
+    AND NOT EXISTS (SELECT 1 FROM fact_air_quality_daily f WHERE f.location_sk = d.location_sk AND f.observation_time = t.at)
+)
+SELECT location_sk, date_sk, observation_time, co, no2, o3, so2, pm2_5, pm10, us_epa_index, gb_defra_index, source_system, batch_id,
+       TIMESTAMP '2025-12-01 00:00:00' AS loaded_at
+FROM w WHERE k = 1
+"""

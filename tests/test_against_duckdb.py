@@ -2,7 +2,7 @@
 
 import pytest
 
-from meteostar.jobs import extract, feed, landing, ledger, reports, runs, star, statements as Q, warehouse
+from meteostar.jobs import corrections, extract, feed, landing, ledger, reports, runs, star, statements as Q, warehouse
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -76,6 +76,8 @@ CASES = {
     "region_day_summary": (warehouse.region_day_summary, Q.REGION_DAY_SUMMARY_SQL),
     "air_with_weather": (warehouse.air_with_weather, Q.AIR_WITH_WEATHER_SQL),
     "publish_history": (warehouse.publish_history, Q.PUBLISH_HISTORY_SQL),
+    "repair_location_dimension": (corrections.repair_location_dimension, Q.REPAIR_LOCATION_DIMENSION_SQL),
+    "recover_air_history": (corrections.recover_air_history, Q.RECOVER_AIR_HISTORY_SQL),
     "weather_fact_audit": (warehouse.weather_fact_audit, Q.WEATHER_FACT_AUDIT_SQL),
 }
 
