@@ -96,3 +96,17 @@ def test_ranks_are_distinct_without_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert (low, high, n) == (1, 400_000, 400_000)
+
+
+def test_each_day_of_a_replay_is_a_filter_of_its_states(spark):
+    from meteostar.operators.merge import replay, state_on
+
+    target = spark.createDataFrame([("a", 1, "first")], "k string, v int, note string")
+    source = spark.createDataFrame([("a", 1, "same", 1), ("a", 2, "later", 2), ("b", 5, "new", 2), ("b", 6, "newer", 3)],
+                                   "k string, v int, note string, day int")
+    states = replay(target, source, ["k"], "day", ["v"], ["v"]).localCheckpoint()
+    on = lambda day: {tuple(r) for r in state_on(states, "day", day).select("k", "v", "note").collect()}
+    assert on(F.lit(1)) == {("a", 1, "first")}
+    assert on(F.lit(2)) == {("a", 2, "first"), ("b", 5, "new")}
+    assert on(F.lit(3)) == on(None) == {("a", 2, "first"), ("b", 6, "new")}
+    assert "Aggregate" not in state_on(states, "day", F.lit(2))._jdf.queryExecution().optimizedPlan().toString()
