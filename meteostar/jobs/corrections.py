@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meteostar import schemas as S
 from meteostar.functions import parse_minute_time
-from meteostar.functions.temporal import wall_time
+from meteostar.functions.temporal import sentinel_time, wall_time
 from meteostar.jobs.feed import RUN_TS, ZONE, snapshot
 from meteostar.jobs.runs import deployment, rebuilt
 from meteostar.plans import runs, staging, star
@@ -97,6 +97,11 @@ def withdraw_batch(spark: SparkSession, root: str, batch: str = BAD_BATCH, run_t
     return withdraw(rebuilt(spark, root, "withdraw_batch", run_ts, zone), snapshot(spark, root), batch, run_ts, zone)
 
 
+def observed_on(snap: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The snapshot rows whose observation lies on one of the days."""
+    return snap.where(F.to_date(sentinel_time("last_updated")).isin(days))
+
+
 def withdraw(dep: runs.Deployment, snap: DataFrame, batch: str, run_ts: dt.datetime, zone: str) -> DataFrame:
     """Replace each fact of the batch by what the other batches say for its station and time, or remove it.
 
@@ -105,15 +110,18 @@ def withdraw(dep: runs.Deployment, snap: DataFrame, batch: str, run_ts: dt.datet
     """
     st, rest = dep.staging, snap.where(~F.col("execution_id").eqNullSafe(F.lit(batch)))
     loc, cond, cal = dep.table(st, "dim_location"), dep.table(st, "dim_weather_condition"), st.read("dim_date")
+    of_batch = F.col("batch_id").eqNullSafe(F.lit(batch))
+    # Of the other batches' observations only those of the days that the batch has facts on can replace any.
+    weather = dep.table(st, "fact_weather_daily").where(of_batch).select(F.to_date("observation_time").alias("day"))
+    weather_days = [r["day"] for r in weather.distinct().collect()]  # no more than the calendar has
     told = {
-        "fact_weather_daily": (star.weather_star_lookup(staging.stg_observation(rest), loc, cond, cal), "observation_id", star.weather_fact_rows),
+        "fact_weather_daily": (star.weather_star_lookup(staging.stg_observation(observed_on(rest, weather_days)), loc, cond, cal), "observation_id", star.weather_fact_rows),
         "fact_air_quality_daily": (star.aq_star_lookup(staging.stg_air_quality(rest, zone), loc, cal), "aq_id", star.air_fact_rows),
     }
 
     def replaced(name: str) -> DataFrame:
         source, tie, as_facts = told[name]
         keys, facts, day = star.WEATHER_MERGE["keys"], dep.table(st, name), runs.FACT_DAY[name]
-        of_batch = F.col("batch_id").eqNullSafe(F.lit(batch))
         affected = facts.where(of_batch).select(*keys, F.col(day).alias("_day"))
         own = as_facts(star.latest_batch_per_key(source.join(affected, keys, "left_semi"), keys, [tie]), run_ts)
         found = affected.join(own.select(*keys, F.struct(*own.columns).alias("now")), keys, "left").checkpoint()
